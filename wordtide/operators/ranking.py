@@ -14,7 +14,9 @@ from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.functions.text import ordered_concat, report_line
 from wordtide.operators.scan import global_row_number
 
-RANK_ORDER = [F.col("cnt").desc(), F.col("word").asc()]
+def rank_order() -> list:
+    """Count descending, then word ascending."""
+    return [F.col("cnt").desc(), F.col("word").asc()]
 
 
 def peak_per_word(counts: DataFrame, groups: list[str] | None = None, with_windows: bool = False) -> DataFrame:
@@ -39,7 +41,7 @@ def rank_all(peaks: DataFrame) -> DataFrame:
     The numbering is a distributed scan over range-sorted segments, so no
     single task holds the whole vocabulary.
     """
-    return global_row_number(peaks, RANK_ORDER, "rank").select("rank", "word", "cnt")
+    return global_row_number(peaks, rank_order(), "rank").select("rank", "word", "cnt")
 
 
 def top_k(peaks: DataFrame, settings: KeywordSettings = DEFAULTS, extra: list[str] | None = None) -> DataFrame:
@@ -48,9 +50,9 @@ def top_k(peaks: DataFrame, settings: KeywordSettings = DEFAULTS, extra: list[st
     ``orderBy(...).limit(k)`` plans as a per-task top-k followed by a merge of
     at most ``k`` rows per task; numbering runs on those ``k`` rows only.
     """
-    best = peaks.orderBy(*RANK_ORDER).limit(settings.top_k)
+    best = peaks.orderBy(*rank_order()).limit(settings.top_k)
     return best.select(
-        F.row_number().over(Window.orderBy(*RANK_ORDER)).cast("bigint").alias("rank"),
+        F.row_number().over(Window.orderBy(*rank_order())).cast("bigint").alias("rank"),
         "word",
         "cnt",
         *(extra or []),
@@ -66,7 +68,7 @@ def top_k_per_group(
     before the shuffle, so even a hot group moves at most ``k`` rows per task.
     """
     ranked = peaks.withColumn(
-        "rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*RANK_ORDER)).cast("bigint")
+        "rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*rank_order())).cast("bigint")
     ).filter(F.col("rank") <= settings.top_k)
     return ranked.select(*groups, "rank", "word", "cnt", *(extra or []))
 

@@ -16,6 +16,12 @@ Here the scan runs in two levels instead:
 Because segments hold contiguous ranges sorted by key first, only the first
 key of a segment can continue from earlier segments, so the carry table has
 at most one row per segment and is broadcast with a proven size bound.
+
+The segmented rows are read twice (scan and totals).  Range bounds come from
+sampling, and two evaluations could sample differently, so the segmented
+rows are written once with a reliable ``checkpoint()`` to the session's
+checkpoint folder; both reads see the same segments, and the checkpoint also
+cuts the lineage, so a lost executor does not recompute the range shuffle.
 """
 
 from __future__ import annotations
@@ -55,7 +61,8 @@ def running_aggregate(
 ) -> DataFrame:
     """Add ``out`` = running ``op`` of ``value`` per ``keys`` along ``order``.
 
-    ``order`` must be a total order within each key (ties make the result
+    Needs a checkpoint folder (``spark.checkpoint.dir``).  ``order`` must be a
+    total order within each key (ties make the result
     depend on tie-breaking, as with any window).  With ``inclusive=False`` the
     current row is left out (null before the first row of a key, or 0 for
     sums).  ``op`` is "sum", "max" or "min".
@@ -70,6 +77,7 @@ def running_aggregate(
         df.withColumn("_scan_value", value_col)
         .repartitionByRange(n, *key_cols, *order_cols)
         .withColumn(_SEG, F.spark_partition_id())
+        .checkpoint(eager=True)
     )
 
     frame = Window.partitionBy(*keys, _SEG).orderBy(*order_cols)
