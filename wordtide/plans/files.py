@@ -91,19 +91,20 @@ def file_corpus_keywords(spark: SparkSession, tables_dir: str, settings: Keyword
     return ranking.top_k(peaks, settings, extra=["files"])
 
 
-def answer_requests(requests: DataFrame, files: DataFrame, settings: KeywordSettings = DEFAULTS) -> DataFrame:
-    """Reply to each request with the named file's report or a failure status.
+def file_answers(files: DataFrame, settings: KeywordSettings = DEFAULTS) -> DataFrame:
+    """Per file: whether it is unreadable, and its report (null if unreadable)."""
+    reports = reports_of_files(files, settings)
+    return files.select("path", F.col("content").isNull().alias("unreadable")).join(reports, "path", "left")
+
 
-    The file must match ``path`` exactly.  Requests are joined to one row per
-    file (its readability and report); popular files make the request side
-    skewed, which adaptive execution splits, and a small file side is
-    broadcast at run time from its measured size.
+def reply(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Join requests to per-file answers on the exact path; works on streams.
+
+    Popular files make the request side skewed, which adaptive execution
+    splits; a small answer side is broadcast at run time from its measured
+    size.  A request never depends on other requests.
     """
-    reports = reports_of_files(files, settings)
-    per_file = files.select("path", F.col("content").isNull().alias("unreadable")).join(
-        reports, "path", "left"
-    )
-    joined = requests.join(per_file, requests["file_name"] == per_file["path"], "left")
+    joined = requests.join(answers, requests["file_name"] == answers["path"], "left")
     status = (
         F.when(F.col("path").isNull(), F.lit("missing"))
         .when(F.col("unreadable"), F.lit("unreadable"))
@@ -116,6 +117,11 @@ def answer_requests(requests: DataFrame, files: DataFrame, settings: KeywordSett
     )
 
 
+def answer_requests(requests: DataFrame, files: DataFrame, settings: KeywordSettings = DEFAULTS) -> DataFrame:
+    """Reply to each request with the named file's report or a failure status."""
+    return reply(requests, file_answers(files, settings))
+
+
 def keyword_request_replies(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
     """Answer every logged keyword request."""
     requests = read_table(spark, tables_dir, "keyword_requests")

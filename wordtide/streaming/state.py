@@ -1,0 +1,65 @@
+"""Per-batch tables of a streaming job, written idempotently.
+
+``foreachBatch`` bodies write their outputs and their state under
+``<run folder>/<table>/batch=<id>``.  Writing a batch again (a replay after
+a restart: Spark re-runs the last uncommitted batch with the same id)
+overwrites the same folder, so a replay changes nothing.  State for batch
+``k`` is read from version ``k - 1``.  Reading a table across all batches
+gives the published output.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class BatchTables:
+    """Outputs and state versions of one streaming run below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root
+
+    def path(self, name: str, batch_id: int | None = None) -> str:
+        base = os.path.join(self.root, name)
+        return base if batch_id is None else os.path.join(base, f"batch={batch_id}")
+
+    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(name, batch_id))
+
+    def version(self, name: str, batch_id: int, schema: StructType | str) -> DataFrame:
+        """The table as written by ``batch_id``; empty before the first batch."""
+        if batch_id < 0:
+            return self.spark.createDataFrame([], schema)
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name, batch_id))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
+    def all_batches(self, name: str, schema: StructType | str) -> DataFrame:
+        """Every batch's rows of an output table (without the batch column)."""
+        try:
+            df = self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        return df.select(*[f.name for f in self.spark.createDataFrame([], schema).schema.fields])
+
+    def last_batch(self, name: str) -> int | None:
+        """Id of the newest batch that wrote ``name`` (one small aggregate)."""
+        try:
+            df = self.spark.read.parquet(self.path(name))
+        except AnalysisException:
+            return None
+        if "batch" not in df.columns:
+            return None
+        return df.select(F.max("batch")).first()[0]
+
+    def latest(self, name: str, schema: StructType | str) -> DataFrame:
+        """The version written by the newest batch of ``name``."""
+        last = self.last_batch(name)
+        return self.version(name, last, schema) if last is not None else self.spark.createDataFrame([], schema)
