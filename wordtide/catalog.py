@@ -13,7 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.plans import counts, feed, files, late
+from wordtide.plans import approx, counts, feed, files, late
+from wordtide.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -66,6 +67,36 @@ JOBS: dict[str, Job] = {
     "late_record_audit": late.late_record_audit,
     "tap_metrics": late.tap_metrics,
     "trending_keywords_replay": late.trending_keywords_replay,
+    # approximate and pane-based leaderboards
+    "approx_cumulative_top_words": approx.approx_cumulative_top_words,
+    "approx_trending_keywords": approx.approx_trending_keywords,
+    # streaming jobs (run until caught up, then return what they published)
+    "trending_keywords_stream": streams.trending_keywords_stream,
+    "closed_window_counts_stream": streams.closed_window_counts,
+    "tap_metrics_stream": streams.tap_metrics,
+    "late_record_audit_stream": streams.late_record_audit,
+    "trending_keywords_live": streams.trending_keywords_live,
+    "stamp_processing_time": streams.stamp_processing_time,
+    "cumulative_keywords_stream": streams.cumulative_keywords_stream,
+    "running_max_count_stream": streams.running_max_count_stream,
+    "word_count_changelog_stream": streams.word_count_changelog_stream,
+    "scan_text_files_stream": streams.scan_text_files_stream,
+    "document_keywords_stream": streams.document_keywords_stream,
+    "keyword_request_replies_stream": streams.keyword_request_replies_stream,
+}
+
+# jobs whose result equals another job's reference SQL
+SAME_RESULT = {
+    "approx_trending_keywords": "trending_keywords",
+    "trending_keywords_stream": "trending_keywords_replay",
+    "closed_window_counts_stream": "closed_window_counts",
+    "tap_metrics_stream": "tap_metrics",
+    "late_record_audit_stream": "late_record_audit",
+    "cumulative_keywords_stream": "cumulative_keywords",
+    "word_count_changelog_stream": "word_count_changelog",
+    "scan_text_files_stream": "scan_text_files",
+    "document_keywords_stream": "document_keywords",
+    "keyword_request_replies_stream": "keyword_request_replies",
 }
 
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "plans", "sql")
@@ -73,7 +104,7 @@ _SQL_DIR = os.path.join(os.path.dirname(__file__), "plans", "sql")
 
 def reference_sql(job: str) -> str | None:
     """DuckDB SQL stating the job's result, or None when there is none."""
-    path = os.path.join(_SQL_DIR, f"{job}.sql")
+    path = os.path.join(_SQL_DIR, f"{SAME_RESULT.get(job, job)}.sql")
     if not os.path.exists(path):
         return None
     with open(path, encoding="utf-8") as fh:

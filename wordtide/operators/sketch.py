@@ -1,0 +1,65 @@
+"""Frequent words with a bounded error (mergeable Misra-Gries summaries).
+
+Each task keeps at most ``k`` counters for the words it reads: when a
+(k+1)-th distinct word would need a counter, the (k+1)-th largest count is
+subtracted from every counter and the non-positive ones are dropped.  The
+summaries of all tasks are summed by word (a shuffle of at most ``k`` rows per
+task instead of one row per distinct word) and pruned once more the same way.
+
+Every estimate is a lower bound, short of the true count by at most
+``N / (k + 1)`` where ``N`` is the number of words read; a word whose true
+count exceeds that bound always keeps a counter.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def counters_for(relative_error: float) -> int:
+    """Counters needed so that the error stays within ``relative_error * N``."""
+    return max(1, math.ceil(1.0 / relative_error) - 1)
+
+
+def _prune(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def _summarise(k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            step = batch["word"].value_counts()
+            counts = _prune(counts.add(step, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({"word": counts.index.astype(str), "cnt": counts.values.astype("int64")})
+
+    return summarise
+
+
+def frequent_words(occurrences: DataFrame, relative_error: float, word: str = "word") -> DataFrame:
+    """Estimated counts (lower bounds) of the frequent words of ``occurrences``.
+
+    Columns: word, cnt.  Error per word at most ``relative_error`` times the
+    number of occurrences.
+    """
+    k = counters_for(relative_error)
+    summaries = occurrences.select(F.col(word).alias("word")).mapInPandas(
+        _summarise(k), "word string, cnt bigint"
+    )
+    merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt"))
+    # the (k+1)-th largest merged counter (0 if there are fewer), found with a
+    # bounded top-(k+1) selection, is subtracted from every counter
+    top = merged.orderBy(F.col("cnt").desc()).limit(k + 1)
+    cut = top.agg(F.when(F.count(F.lit(1)) > k, F.min("cnt")).otherwise(F.lit(0)).alias("cut"))
+    offset = cut.scalar()
+    pruned = merged.select("word", (F.col("cnt") - offset).alias("cnt"))
+    return pruned.filter(F.col("cnt") > 0)

@@ -22,17 +22,20 @@ def table_stream(
     name: str,
     pattern: str | None = None,
     files_per_batch: int = 1,
+    **options: str,
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder``.
 
     ``pattern`` selects the files (default ``<name>.parquet``, the landed
     table itself); the schema is taken from the table so the stream has a
-    fixed schema.  ``files_per_batch`` bounds each micro-batch.
+    fixed schema.  ``files_per_batch`` bounds each micro-batch; ``options``
+    go to the reader (for example ``recursiveFileLookup``).
     """
     glob = pattern or f"{name}.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
+    schema = spark.read.options(**options).option("pathGlobFilter", glob).parquet(folder).schema
     return (
         spark.readStream.schema(schema)
+        .options(**options)
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)

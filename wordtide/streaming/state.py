@@ -49,6 +49,17 @@ class BatchTables:
             return self.spark.createDataFrame([], schema)
         return df.select(*[f.name for f in self.spark.createDataFrame([], schema).schema.fields])
 
+    def before(self, name: str, batch_id: int, schema: StructType | str) -> DataFrame:
+        """Rows of ``name`` written by batches before ``batch_id``."""
+        try:
+            df = self.spark.read.parquet(self.path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        if "batch" not in df.columns:
+            return self.spark.createDataFrame([], schema)
+        cols = [f.name for f in self.spark.createDataFrame([], schema).schema.fields]
+        return df.filter(F.col("batch") < batch_id).select(*cols)
+
     def last_batch(self, name: str) -> int | None:
         """Id of the newest batch that wrote ``name`` (one small aggregate)."""
         try:
