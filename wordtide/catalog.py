@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "document_reports": files.document_reports,
     "file_corpus_keywords": files.file_corpus_keywords,
     "keyword_request_replies": files.keyword_request_replies,
+    "unreadable_files": files.unreadable_files,
     # replays of the streaming count
     "late_data_grace": late.late_data_grace,
     "closed_window_counts": late.closed_window_counts,

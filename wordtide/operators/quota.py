@@ -7,19 +7,20 @@ is reached; the rest are dropped.  Arrival order decides.
 
 With ``soft = soft limit`` and ``extra = capacity - soft`` this means: the
 first ``soft`` records of an interval are admitted, and of the later ones the
-first ``extra`` records with ``cnt > 1``.  Both are "first k rows per group"
-selections, which Spark evaluates with a per-task group limit before the
-shuffle, so a flooded interval never gathers all its rows in one task.
+first ``extra`` records with ``cnt > 1``.  Both are positions along the
+arrival order, computed with the balanced running count, so a flooded
+interval is numbered by many tasks, never gathered into one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.config import DEFAULTS, KeywordSettings
+from wordtide.operators.scan import running_aggregate
 
 
 def admit_with_reserve(
@@ -32,20 +33,8 @@ def admit_with_reserve(
     """Records admitted per ``group`` in ``arrival`` order (total order)."""
     soft = settings.queue_soft_limit
     extra = settings.queue_capacity - soft
-    order = [F.col(c) if isinstance(c, str) else c for c in arrival]
-    by_arrival = Window.partitionBy(group).orderBy(*order)
-
-    head = records.withColumn("_n", F.row_number().over(by_arrival)).filter(F.col("_n") <= soft)
-    # last admitted arrival key of a full head, one row per group
-    last = (
-        head.filter(F.col("_n") == soft)
-        .select(F.col(group).alias("_g"), F.struct(*order).alias("_last"))
-    )
-    later = (
-        records.join(last, records[group] == last["_g"], "inner")
-        .filter(F.struct(*order) > F.col("_last"))
-        .filter(F.col(cnt) > 1)
-        .drop("_g", "_last")
-    )
-    reserve = later.withColumn("_n", F.row_number().over(by_arrival)).filter(F.col("_n") <= extra)
-    return head.drop("_n").unionByName(reserve.drop("_n"))
+    numbered = running_aggregate(records, [group], arrival, F.lit(1), "_n", op="sum")
+    head = numbered.filter(F.col("_n") <= soft)
+    eligible = numbered.filter((F.col("_n") > soft) & (F.col(cnt) > 1))
+    reserve = running_aggregate(eligible, [group], arrival, F.lit(1), "_e", op="sum").filter(F.col("_e") <= extra)
+    return head.drop("_n").unionByName(reserve.drop("_n", "_e"))
