@@ -29,10 +29,12 @@ def peak_per_word(counts: DataFrame, groups: list[str] | None = None, with_windo
     if not with_windows:
         return counts.groupBy(*keys).agg(F.max("cnt").alias("cnt"))
     # rows per distinct count first (pre-aggregated before the shuffle), then
-    # the largest count and its number of rows in one struct maximum
+    # per word the largest count and the rows at that count; both buffers are
+    # fixed-width longs, so this stays a hash aggregate
     per_count = counts.groupBy(*keys, "cnt").agg(F.count(F.lit(1)).alias("windows"))
-    best = per_count.groupBy(*keys).agg(F.max(F.struct("cnt", "windows")).alias("best"))
-    return best.select(*keys, "best.cnt", "best.windows")
+    return per_count.groupBy(*keys).agg(
+        F.max("cnt").alias("cnt"), F.max_by("windows", "cnt").alias("windows")
+    )
 
 
 def rank_all(peaks: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.codec import decode_count, encode_count, encode_word
 from wordtide.functions.text import decode_utf8
-from wordtide.session import parallelism
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -34,12 +33,11 @@ def distinct_records(records: DataFrame, columns: list[str] | None = None) -> Da
     de-duplication, spreads a hot topic partition evenly before the heavy
     text work, and leaves the rows clustered by record for any later
     per-message aggregation, which then needs no shuffle of its own.  The
-    partition count is the session's shuffle parallelism, fixed so that the
-    few but heavy text rows are not coalesced into a handful of tasks.
+    number of partitions is left to the session (``spark.sql.shuffle.partitions``
+    and adaptive execution), so it follows the size of the input.
     """
     cols = list(dict.fromkeys(RECORD_KEY + (columns or [c for c in records.columns])))
-    spread = parallelism(records.sparkSession)
-    return records.select(*cols).repartition(spread, *RECORD_KEY).distinct()
+    return records.select(*cols).repartition(*RECORD_KEY).distinct()
 
 
 def decoded_messages(feed: DataFrame) -> DataFrame:
