@@ -108,3 +108,19 @@ def test_increment_replays_are_harmless(spark, tmp_path):
     folder = write_table(topic_frame(spark, rows), str(tmp_path / "table"), "feed_messages")
     from wordtide.plans.feed import cumulative_word_count
     assert rows_of(table.current()) == rows_of(cumulative_word_count(spark, folder))
+
+
+def test_interval_leaderboards_stream(spark, data_dir, tmp_path):
+    from wordtide.plans.counts import periodic_leaderboard
+    from wordtide.streaming import leaderboards
+
+    tables = os.path.join(data_dir, "sf0.01")
+    records = spark.read.parquet(os.path.join(tables, "count_records.parquet"))
+    staged = str(tmp_path / "in")
+    # three files cut by offset, so late records land in later batches
+    sliced = records.withColumn("slice", F.col("offset") % 3)
+    for i in range(3):
+        sliced.filter(F.col("slice") == i).drop("slice").coalesce(1).write.parquet(os.path.join(staged, f"step={i}"))
+    stream = table_stream(spark, staged, "count_records", "*.parquet", recursiveFileLookup="true")
+    job = leaderboards.run(spark, stream, str(tmp_path / "run"))
+    assert rows_of(job.leaderboards()) == rows_of(periodic_leaderboard(spark, tables))

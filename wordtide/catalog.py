@@ -84,6 +84,7 @@ JOBS: dict[str, Job] = {
     "scan_text_files_stream": streams.scan_text_files_stream,
     "document_keywords_stream": streams.document_keywords_stream,
     "keyword_request_replies_stream": streams.keyword_request_replies_stream,
+    "periodic_leaderboard_stream": streams.periodic_leaderboard_stream,
 }
 
 # jobs whose result equals another job's reference SQL
@@ -98,6 +99,7 @@ SAME_RESULT = {
     "scan_text_files_stream": "scan_text_files",
     "document_keywords_stream": "document_keywords",
     "keyword_request_replies_stream": "keyword_request_replies",
+    "periodic_leaderboard_stream": "periodic_leaderboard",
 }
 
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "plans", "sql")

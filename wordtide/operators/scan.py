@@ -31,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.session import parallelism
+from wordtide.session import ensure_checkpoint_dir, parallelism
 
 _SEG = "_scan_segment"
 _LOCAL = "_scan_local"
@@ -72,6 +72,7 @@ def running_aggregate(
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     key_cols = [F.col(k) for k in keys]
     n = segments or parallelism(df.sparkSession)
+    ensure_checkpoint_dir(df.sparkSession)
 
     ranged = (
         df.withColumn("_scan_value", value_col)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.operators import ranking
@@ -73,9 +74,11 @@ def publish_cumulative(
 def publish_interval_leaderboards(
     spark: SparkSession, tables_dir: str, out: str, settings: KeywordSettings = DEFAULTS
 ) -> None:
-    """One leaderboard per report interval, each interval its own partition."""
+    """One leaderboard per report interval, partitioned by hour: rewriting
+    an hour replaces its intervals' leaderboards, never duplicates them."""
     boards = feed.trending_keywords_per_interval(spark, tables_dir, settings)
-    write_table(boards, os.path.join(out, "interval_leaderboards"), ["interval_start"])
+    hourly = boards.withColumn("hour", F.date_trunc("hour", F.col("interval_start")))
+    write_table(hourly, os.path.join(out, "interval_leaderboards"), ["hour"])
 
 
 def publish_documents(

@@ -35,6 +35,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the cluster's checkpoint folder.
+
+    Spark applies ``spark.checkpoint.dir`` when the context starts; a value
+    set later in the session is applied here.  Returns the folder root.
+    """
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of ``job`` below the shared checkpoint folder.
 

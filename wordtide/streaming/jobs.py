@@ -23,7 +23,7 @@ from wordtide.plans import files as file_jobs
 from wordtide.session import read_table, run_folder
 from wordtide.sources import files as file_source
 from wordtide.sources import topics
-from wordtide.streaming import trending
+from wordtide.streaming import leaderboards, trending
 from wordtide.streaming.sources import for_each_batch, run_until_caught_up, table_stream
 from wordtide.streaming.state import BatchTables
 
@@ -70,6 +70,16 @@ def trending_keywords_live(spark: SparkSession, tables_dir: str, settings: Keywo
     return keyword_stream(spark, tables_dir, settings, processing_time=True).leaderboard()
 
 
+def periodic_leaderboard_stream(
+    spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS, run_id: str | None = None,
+    pattern: str | None = None,
+) -> DataFrame:
+    """Per-interval leaderboards of the count topic, kept current by a stream."""
+    root = run_folder(spark, "periodic_leaderboard_stream", run_id)
+    records = table_stream(spark, tables_dir, "count_records", pattern)
+    return leaderboards.run(spark, records, root, settings).leaderboards()
+
+
 # ----------------------------------------------------------- record streams
 def stamp_processing_time(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Distinct feed records stamped with the time their batch was read."""

@@ -37,12 +37,14 @@ the new top-k is the top-k of the old board and the batch's kept counts.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.operators import lateness, ranking, tokens, windows
+from wordtide.session import ensure_checkpoint_dir
 from wordtide.sources import topics
 from wordtide.streaming.sources import for_each_batch
 from wordtide.streaming.state import BatchTables
@@ -70,6 +72,8 @@ class TrendingStream:
         self.settings = settings
         self.tables = BatchTables(spark, run_root)
         self.run_root = run_root
+        self.publish: Callable[[DataFrame], None] | None = None
+        ensure_checkpoint_dir(spark)
 
     # ------------------------------------------------------------ one batch
     def _fresh_records(self, batch: DataFrame, progress: DataFrame) -> DataFrame:
@@ -100,6 +104,8 @@ class TrendingStream:
         kept = tokens.drop_stop_words(windows.min_count_filter(closed, self.settings), self.settings)
         self.tables.write("closed", closed, batch_id)
         self.tables.write("emitted", kept, batch_id)
+        if self.publish is not None:
+            self.publish(self.tables.version("emitted", batch_id, OPEN))
         metrics = kept.groupBy("window_start").agg(
             F.count(F.lit(1)).alias("pairs"), F.max("cnt").alias("max_cnt")
         )
@@ -194,15 +200,18 @@ def run(
     settings: KeywordSettings = DEFAULTS,
     flush: bool = True,
     processing_time: bool = False,
+    publish: Callable[[DataFrame], None] | None = None,
 ) -> TrendingStream:
     """Run the keyword stream over ``feed`` (a streaming DataFrame of topic
     records) until it has caught up; with ``flush`` finish it as a replay.
 
     With ``processing_time`` records are stamped with the time their batch is
     read instead of their own timestamp (the live service), and the flush
-    drains every pending window.
+    drains every pending window.  ``publish`` receives each batch's emitted
+    counts (for example to send them to the count topic).
     """
     job = TrendingStream(spark, run_root, settings, processing_time)
+    job.publish = publish
     for_each_batch(feed, job.process, run_root)
     if flush:
         job.flush(drain=processing_time)
