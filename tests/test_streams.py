@@ -124,3 +124,39 @@ def test_interval_leaderboards_stream(spark, data_dir, tmp_path):
     stream = table_stream(spark, staged, "count_records", "*.parquet", recursiveFileLookup="true")
     job = leaderboards.run(spark, stream, str(tmp_path / "run"))
     assert rows_of(job.leaderboards()) == rows_of(periodic_leaderboard(spark, tables))
+
+
+def test_one_message_per_batch_late_data(spark, tmp_path):
+    """Windows close exactly at end + grace; late records miss only the
+    windows they are late for; 'flush' itself is never emitted."""
+    messages = [(100.5, "spark spark spark"), (102.0, "tick"), (103.0, "tick"),
+                (100.6, "spark"), (90.0, "spark"), (120.0, "flush")]
+    staged = str(tmp_path / "in")
+    for i, (seconds, text) in enumerate(messages):
+        topic_frame(spark, feed_rows([(0, i, seconds, text)])).coalesce(1).write.parquet(
+            os.path.join(staged, f"step={i}"))
+    stream = table_stream(spark, staged, "feed_messages", "*.parquet", recursiveFileLookup="true")
+    job = trending.run(spark, stream, str(tmp_path / "run"), flush=False)
+    closed = spark.read.parquet(str(tmp_path / "run" / "closed")).collect()
+    by_batch = {}
+    for r in closed:
+        by_batch.setdefault(r.batch, set()).add((int(r.window_start.timestamp()), r.word, r.cnt))
+    assert by_batch.get(0, set()) == set()
+    assert by_batch[1] == {(97, "spark", 3)}
+    assert by_batch[2] == {(98, "spark", 3)}
+    assert by_batch.get(3, set()) == set() and by_batch.get(4, set()) == set()
+    assert by_batch[5] == {(99, "spark", 4), (100, "spark", 4), (99, "tick", 1), (100, "tick", 2),
+                           (101, "tick", 2), (102, "tick", 2), (103, "tick", 1)}
+    assert rows_of(job.leaderboard()) == Counter({(1, "spark", 4): 1})
+
+
+def test_processing_time_stamps(spark, data_dir):
+    import datetime as dt
+    from wordtide.streaming.jobs import stamp_processing_time
+    start = dt.datetime.now(dt.timezone.utc)
+    rows = stamp_processing_time(spark, os.path.join(data_dir, "sf0.001")).collect()
+    end = dt.datetime.now(dt.timezone.utc)
+    stamps = {r.ts.replace(tzinfo=dt.timezone.utc) if r.ts.tzinfo is None else r.ts for r in rows}
+    assert len(stamps) == 1
+    assert all(start - dt.timedelta(seconds=1) <= t <= end for t in stamps)
+    assert len({(r.topic, r.partition, r.offset) for r in rows}) == len(rows)

@@ -66,9 +66,11 @@ class TrendingStream:
         run_root: str,
         settings: KeywordSettings = DEFAULTS,
         processing_time: bool = False,
+        idle_after: int | None = None,
     ) -> None:
         self.spark = spark
         self.processing_time = processing_time
+        self.idle_after = idle_after
         self.settings = settings
         self.tables = BatchTables(spark, run_root)
         self.run_root = run_root
@@ -139,8 +141,17 @@ class TrendingStream:
         self.tables.write("late", audit.filter(F.col("missed") > 0), batch_id)
 
         # every partition has passed this time: no record can add to a window
-        # that ends (plus grace) at or before it
-        settled = progress_next.select(F.min("max_ts")).scalar()
+        # that ends (plus grace) at or before it.  With ``idle_after``,
+        # partitions lagging the newest record by more than that many seconds
+        # count as idle and do not hold windows open (their later records may
+        # then miss windows already emitted).
+        active = progress_next
+        if self.idle_after is not None:
+            newest = progress_next.select(F.max("max_ts")).scalar()
+            active = progress_next.filter(
+                F.col("max_ts") >= newest - F.make_dt_interval(secs=F.lit(self.idle_after))
+            )
+        settled = active.select(F.min("max_ts")).scalar()
         windows_now = (
             open_prev.unionByName(step)
             .groupBy("window_start", "window_end", "word")
@@ -201,6 +212,7 @@ def run(
     flush: bool = True,
     processing_time: bool = False,
     publish: Callable[[DataFrame], None] | None = None,
+    idle_after: int | None = None,
 ) -> TrendingStream:
     """Run the keyword stream over ``feed`` (a streaming DataFrame of topic
     records) until it has caught up; with ``flush`` finish it as a replay.
@@ -210,7 +222,7 @@ def run(
     drains every pending window.  ``publish`` receives each batch's emitted
     counts (for example to send them to the count topic).
     """
-    job = TrendingStream(spark, run_root, settings, processing_time)
+    job = TrendingStream(spark, run_root, settings, processing_time, idle_after)
     job.publish = publish
     for_each_batch(feed, job.process, run_root)
     if flush:
