@@ -23,15 +23,40 @@ from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.functions.text import normalize, words
 from wordtide.operators.scan import running_aggregate
 from wordtide.operators.windows import window_starts
+from wordtide.sources.topics import RECORD_KEY
 
 MICROS = 1_000_000
 
 
+def stream_times(keys: DataFrame, ts: str = "ts", out: str = "stream_time") -> DataFrame:
+    """Stream time per record from (topic, partition, offset, ts) rows.
+
+    Redelivered copies share offset and timestamp, so the rows need not be
+    de-duplicated first; only these four small columns go through the
+    balanced scan.  Returns topic, partition, offset and ``out``.
+    """
+    distinct = keys.select(*RECORD_KEY, ts).distinct()
+    timed = running_aggregate(distinct, ["topic", "partition"], ["offset"], ts, out, op="max", inclusive=False)
+    return timed.select(*RECORD_KEY, out)
+
+
+def join_stream_times(records: DataFrame, times: DataFrame) -> DataFrame:
+    """Attach stream times to records partitioned by record key.
+
+    A shuffle-hash join that builds on the times: the records (with their
+    text) stay where the de-duplication put them, only the small rows move,
+    and neither side is broadcast whatever its size.
+    """
+    return records.join(times.hint("shuffle_hash"), RECORD_KEY)
+
+
 def with_stream_time(records: DataFrame, ts: str = "ts", out: str = "stream_time") -> DataFrame:
-    """Add the stream time each record sees (null for a partition's first)."""
-    return running_aggregate(
-        records, ["topic", "partition"], ["offset"], ts, out, op="max", inclusive=False
-    )
+    """Add the stream time each record sees (null for a partition's first).
+
+    ``records`` should be materialised or cheap to recompute: it is read once
+    for the keys and once for the join.
+    """
+    return join_stream_times(records, stream_times(records, ts, out))
 
 
 def _late_bound(start_micros: Column, settings: KeywordSettings) -> Column:
@@ -61,19 +86,20 @@ def on_time_window_counts(
     """Per (window, word) counts of occurrences that were not late.
 
     ``timed`` holds one row per record with ``ts``, ``stream_time`` and the
-    text ``value``.  Each word is paired with the windows its record was on
-    time for; the count is pre-aggregated before the shuffle.
+    text ``value``.  Spark's ``window`` expands each occurrence into its
+    windows; the lateness test is then a filter on the window end, applied
+    per window before the pre-aggregated count.
     """
-    pairs = timed.select(
-        F.explode(words(normalize(F.col(value)))).alias("word"),
-        open_window_starts(F.col(ts), F.col("stream_time"), settings).alias("starts"),
-    ).select(F.explode("starts").alias("start"), "word")
-    counts = pairs.groupBy("start", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    occurrences = timed.select(
+        ts, "stream_time", F.explode(words(normalize(F.col(value)))).alias("word")
+    )
+    win = F.window(F.col(ts), f"{settings.window_size} seconds", f"{settings.window_hop} seconds")
+    expanded = occurrences.select(win.alias("w"), "word", "stream_time")
+    grace = F.make_dt_interval(secs=F.lit(settings.grace))
+    on_time = expanded.filter(F.col("stream_time").isNull() | (F.col("stream_time") < F.col("w.end") + grace))
+    counts = on_time.groupBy("w", "word").agg(F.count(F.lit(1)).alias("cnt"))
     return counts.select(
-        F.timestamp_micros("start").alias("window_start"),
-        F.timestamp_micros(F.col("start") + settings.window_size * MICROS).alias("window_end"),
-        "word",
-        "cnt",
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "cnt"
     )
 
 

@@ -26,9 +26,16 @@ from wordtide.sources import topics
 
 
 def timed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct input records with the stream time each one saw."""
-    feed = topics.decoded_messages(read_table(spark, tables_dir, "feed_messages")).drop("key")
-    return lateness.with_stream_time(feed)
+    """Distinct input records with the stream time each one saw.
+
+    Stream times come from the raw key columns; the de-duplicated records
+    (partitioned by record key) then take them in a join that moves only
+    the small side.
+    """
+    raw = read_table(spark, tables_dir, "feed_messages")
+    times = lateness.stream_times(raw.select(*topics.RECORD_KEY, F.col("timestamp").alias("ts")))
+    feed = topics.decoded_messages(raw).drop("key")
+    return lateness.join_stream_times(feed, times)
 
 
 def newest_timestamp(spark: SparkSession, tables_dir: str):

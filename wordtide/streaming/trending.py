@@ -39,6 +39,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,7 +127,8 @@ class TrendingStream:
         open_prev = self.tables.version("open", batch_id - 1, OPEN)
         board = self.tables.version("board", batch_id - 1, BOARD)
 
-        timed = self._timed(self._fresh_records(batch, progress))
+        fresh = self._fresh_records(batch, progress).persist(StorageLevel.MEMORY_AND_DISK)
+        timed = self._timed(fresh)
         step = lateness.on_time_window_counts(timed, s)
         progress_next = self._next_progress(progress, timed)
         self.tables.write("progress", progress_next, batch_id)
@@ -163,6 +165,7 @@ class TrendingStream:
         )
         self.tables.write("open", windows_now.filter(~done), batch_id)
         self._emit(windows_now.filter(done), board, batch_id)
+        fresh.unpersist()
 
     # ------------------------------------------------------------ end of replay
     def flush(self, drain: bool = False) -> None:
