@@ -160,3 +160,22 @@ def test_processing_time_stamps(spark, data_dir):
     assert len(stamps) == 1
     assert all(start - dt.timedelta(seconds=1) <= t <= end for t in stamps)
     assert len({(r.topic, r.partition, r.offset) for r in rows}) == len(rows)
+
+
+def test_latest_count_table_with_deletes(spark, tmp_path):
+    from tests.tables import count_rows
+    from wordtide.streaming.upsert import upsert_latest_counts
+
+    # made-up count records: a delete, an older record after the delete, a
+    # newest record of the wrong length (which hides the word)
+    batches = [
+        [(0, 1, 10.0, "a", 3), (0, 2, 11.0, "b", 4)],
+        [(0, 3, 12.0, "a", None), (1, 1, 9.0, "b", 9)],
+        [(1, 2, 11.5, "a", 7), (0, 4, 13.0, "b", bytes(4)), (0, 5, 14.0, "c", 5)],
+    ]
+    staged = str(tmp_path / "in")
+    for i, rows in enumerate(batches):
+        topic_frame(spark, count_rows(rows)).coalesce(1).write.parquet(os.path.join(staged, f"step={i}"))
+    stream = table_stream(spark, staged, "count_records", "*.parquet", recursiveFileLookup="true")
+    table = upsert_latest_counts(spark, stream, str(tmp_path / "run"))
+    assert sorted((r.word, r.cnt) for r in table.current().collect()) == [("c", 5)]

@@ -85,6 +85,7 @@ JOBS: dict[str, Job] = {
     "document_keywords_stream": streams.document_keywords_stream,
     "keyword_request_replies_stream": streams.keyword_request_replies_stream,
     "periodic_leaderboard_stream": streams.periodic_leaderboard_stream,
+    "latest_count_per_word_stream": streams.latest_count_per_word_stream,
 }
 
 # jobs whose result equals another job's reference SQL
@@ -100,6 +101,7 @@ SAME_RESULT = {
     "document_keywords_stream": "document_keywords",
     "keyword_request_replies_stream": "keyword_request_replies",
     "periodic_leaderboard_stream": "periodic_leaderboard",
+    "latest_count_per_word_stream": "latest_count_per_word",
 }
 
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "plans", "sql")

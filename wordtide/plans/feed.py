@@ -60,9 +60,23 @@ def keyword_peaks(spark: SparkSession, tables_dir: str, settings: KeywordSetting
 
 
 # ----------------------------------------------------------------- per-step jobs
-def read_text_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The input topic decoded as text, one row per distinct record."""
-    return messages(spark, tables_dir).select(*MESSAGE, "ts", "key", "value")
+def read_text_topic(
+    spark: SparkSession, tables_dir: str, start_offsets: dict[int, int] | None = None
+) -> DataFrame:
+    """The input topic decoded as text, one row per distinct record.
+
+    ``start_offsets`` maps a partition to the first offset to read; other
+    partitions are read from the earliest offset.  The filter sits on the
+    scan, so Parquet statistics skip what lies before it.
+    """
+    feed_table = read_table(spark, tables_dir, "feed_messages")
+    if start_offsets:
+        start = F.coalesce(
+            F.element_at(F.create_map(*[F.lit(x) for kv in start_offsets.items() for x in kv]), F.col("partition")),
+            F.lit(None).cast("bigint"),
+        )
+        feed_table = feed_table.filter(start.isNull() | (F.col("offset") >= start))
+    return topics.decoded_messages(feed_table).select(*MESSAGE, "ts", "key", "value")
 
 
 def quarantine_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.operators import ranking
-from wordtide.plans import feed, files
+from wordtide.plans import counts, feed, files
 from wordtide.sources import topics
 
 
@@ -71,14 +71,29 @@ def publish_cumulative(
                     out, count_topic, brokers)
 
 
+def write_leaderboards(boards: DataFrame, path: str) -> None:
+    """Per-interval leaderboards partitioned by hour: rewriting an hour
+    replaces its intervals' leaderboards, never duplicates them."""
+    hourly = boards.withColumn("hour", F.date_trunc("hour", F.col("interval_start")))
+    write_table(hourly, path, ["hour"])
+
+
 def publish_interval_leaderboards(
     spark: SparkSession, tables_dir: str, out: str, settings: KeywordSettings = DEFAULTS
 ) -> None:
-    """One leaderboard per report interval, partitioned by hour: rewriting
-    an hour replaces its intervals' leaderboards, never duplicates them."""
-    boards = feed.trending_keywords_per_interval(spark, tables_dir, settings)
-    hourly = boards.withColumn("hour", F.date_trunc("hour", F.col("interval_start")))
-    write_table(hourly, os.path.join(out, "interval_leaderboards"), ["hour"])
+    """The trending chain's leaderboard per report interval."""
+    write_leaderboards(feed.trending_keywords_per_interval(spark, tables_dir, settings),
+                       os.path.join(out, "interval_leaderboards"))
+
+
+def publish_count_topic_leaderboards(
+    spark: SparkSession, tables_dir: str, out: str, settings: KeywordSettings = DEFAULTS
+) -> None:
+    """The consumer's leaderboards per interval, and the records it could
+    not decode in a quarantine table."""
+    write_leaderboards(counts.count_topic_leaderboard(spark, tables_dir, settings),
+                       os.path.join(out, "count_topic_leaderboards"))
+    write_table(counts.quarantine_count_records(spark, tables_dir), os.path.join(out, "quarantine"))
 
 
 def publish_documents(

@@ -23,7 +23,7 @@ from wordtide.plans import files as file_jobs
 from wordtide.session import read_table, run_folder
 from wordtide.sources import files as file_source
 from wordtide.sources import topics
-from wordtide.streaming import leaderboards, trending
+from wordtide.streaming import leaderboards, trending, upsert
 from wordtide.streaming.sources import for_each_batch, run_until_caught_up, table_stream
 from wordtide.streaming.state import BatchTables
 
@@ -80,6 +80,15 @@ def periodic_leaderboard_stream(
     return leaderboards.run(spark, records, root, settings).leaderboards()
 
 
+def latest_count_per_word_stream(
+    spark: SparkSession, tables_dir: str, run_id: str | None = None, pattern: str | None = None
+) -> DataFrame:
+    """The count topic upserted into a table keyed by word, deletes applied."""
+    root = run_folder(spark, "latest_count_per_word_stream", run_id)
+    records = table_stream(spark, tables_dir, "count_records", pattern)
+    return upsert.upsert_latest_counts(spark, records, root).current()
+
+
 # ----------------------------------------------------------- record streams
 def stamp_processing_time(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Distinct feed records stamped with the time their batch was read."""

@@ -14,9 +14,10 @@ records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordtide.functions.codec import decode_count
 from wordtide.functions.text import decode_utf8
 from wordtide.operators import tokens
 from wordtide.sources import topics
@@ -50,6 +51,55 @@ class WordCountTable:
         return self.tables.latest("table", TABLE)
 
 
+LATEST = "word string, cnt bigint, timestamp timestamp, partition int, offset bigint, deleted boolean"
+
+
+class LatestCountTable:
+    """The count topic as a table: each word's most recent count.
+
+    Each batch's records are reduced to the newest per word (by timestamp,
+    partition, offset) and merged with the previous version, newest wins.
+    A null value is a delete: the word is kept as a tombstone, so an older
+    record arriving later cannot bring it back, and readers skip it.  A
+    value of the wrong length cannot be read: when it is the newest record
+    the word shows no count, like a delete.  Merging is a "newest row per
+    word" selection with a per-task limit, so a hot word moves one row per
+    task.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.tables = BatchTables(spark, root)
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        order = [F.col(c).desc() for c in ("timestamp", "partition", "offset")]
+        ranked = rows.withColumn("_n", F.row_number().over(Window.partitionBy("word").orderBy(*order)))
+        return ranked.filter(F.col("_n") == 1).drop("_n")
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.filter(F.col("key").isNotNull()).select(
+            decode_utf8(F.col("key")).alias("word"),
+            decode_count(F.col("value")).alias("cnt"),
+            "timestamp",
+            "partition",
+            "offset",
+            decode_count(F.col("value")).isNull().alias("deleted"),
+        )
+        previous = self.tables.version("latest", batch_id - 1, LATEST)
+        self.tables.write("latest", self._newest(previous.unionByName(keyed)), batch_id)
+
+    def current(self) -> DataFrame:
+        latest = self.tables.latest("latest", LATEST)
+        return latest.filter(~F.col("deleted")).select("word", "cnt", "timestamp")
+
+
+def upsert_latest_counts(spark: SparkSession, count_topic: DataFrame, run_root: str) -> LatestCountTable:
+    """Keep the latest-count table of a count-topic stream (one version per batch)."""
+    table = LatestCountTable(spark, run_root)
+    for_each_batch(count_topic, table.merge, run_root)
+    return table
+
+
 def merge_increments(spark: SparkSession, increments: DataFrame, run_root: str) -> WordCountTable:
     """Merge every increment of the ``increments`` stream (one batch each)."""
     table = WordCountTable(spark, run_root)
