@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.tables import at, count_rows, feed_rows, topic_frame, write_table
+from tests.tables import count_rows, feed_rows, topic_frame, write_table
 from wordtide.config import KeywordSettings
 from wordtide.operators.quota import admit_with_reserve
 from wordtide.operators.scan import running_aggregate
