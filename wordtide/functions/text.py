@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters a keyword may keep: ASCII letters and the plain space.
-NOT_KEYWORD_CHAR = "[^a-zA-Z ]"
+# Runs of characters a keyword may not keep: anything but ASCII letters and the
+# plain space.  In Java regular expressions \p{Alpha} is the ASCII letter class
+# [a-zA-Z] (Unicode classes are off by default); it is matched far faster than
+# the spelled-out ranges, and deleting whole runs at once needs fewer
+# replacements than deleting character by character, with the same result.
+NOT_KEYWORD_RUN = "[^\\p{Alpha} ]+"
 
 
 def decode_utf8(data: Column) -> Column:
@@ -28,7 +32,7 @@ def normalize(text: Column) -> Column:
     Characters are deleted, not replaced: line breaks and tabs vanish, so the
     words on either side fuse ("end\\nStart" gives "endstart").
     """
-    return F.lower(F.regexp_replace(text, NOT_KEYWORD_CHAR, ""))
+    return F.lower(F.regexp_replace(text, NOT_KEYWORD_RUN, ""))
 
 
 def words(normalized: Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.functions.text import normalize, words
 from wordtide.operators.scan import running_aggregate
-from wordtide.operators.windows import window_starts
+from wordtide.operators.windows import aligned_window_starts, window_starts
 from wordtide.sources.topics import RECORD_KEY
 
 MICROS = 1_000_000
@@ -86,14 +86,28 @@ def on_time_window_counts(
     """Per (window, word) counts of occurrences that were not late.
 
     ``timed`` holds one row per record with ``ts``, ``stream_time`` and the
-    text ``value``.  Spark's ``window`` expands each occurrence into its
-    windows; the lateness test is then a filter on the window end, applied
-    per window before the pre-aggregated count.
+    text ``value``.  Each occurrence is expanded into its windows (as in
+    :func:`~wordtide.operators.windows.window_counts`); the lateness test is
+    a filter on each window's end, applied before the pre-aggregated count.
     """
     occurrences = timed.select(
         ts, "stream_time", F.explode(words(normalize(F.col(value)))).alias("word")
     )
-    win = F.window(F.col(ts), f"{settings.window_size} seconds", f"{settings.window_hop} seconds")
+    size, hop = settings.window_size, settings.window_hop
+    if size % hop == 0:
+        expanded = occurrences.select(
+            F.explode(aligned_window_starts(F.col(ts), size, hop)).alias("_start"), "word", "stream_time"
+        )
+        late_from = (F.col("_start") + (size + settings.grace)) * MICROS
+        on_time = expanded.filter(F.col("stream_time").isNull() | (F.unix_micros("stream_time") < late_from))
+        counts = on_time.groupBy("_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
+        return counts.select(
+            F.timestamp_seconds("_start").alias("window_start"),
+            F.timestamp_seconds(F.col("_start") + size).alias("window_end"),
+            "word",
+            "cnt",
+        )
+    win = F.window(F.col(ts), f"{size} seconds", f"{hop} seconds")
     expanded = occurrences.select(win.alias("w"), "word", "stream_time")
     grace = F.make_dt_interval(secs=F.lit(settings.grace))
     on_time = expanded.filter(F.col("stream_time").isNull() | (F.col("stream_time") < F.col("w.end") + grace))

@@ -2,10 +2,13 @@
 
 Windows are epoch-aligned ``[start, end)`` intervals of whole seconds.  With
 the defaults (4 s hopping by 1 s) an occurrence at time ``t`` counts in the
-four windows whose start ``s`` satisfies ``t - 4 s < s <= t``.  Spark's
-``window`` expression assigns them with an ``Expand`` and the count runs as
-a hash aggregate with map-side combining, so a hot word is pre-aggregated
-before the shuffle.
+four windows whose start ``s`` satisfies ``t - 4 s < s <= t``.  When the
+size is a multiple of the hop, the window starts are the ``size / hop``
+hop-aligned seconds ending at ``t``: an ``explode(sequence(...))`` of plain
+epoch seconds, which the hash aggregate groups on faster than Spark's
+``window`` struct (timestamps are rebuilt after the count).  Otherwise
+Spark's ``window`` expression assigns them.  The count is a hash aggregate
+with map-side combining, so a hot word is pre-aggregated before the shuffle.
 """
 
 from __future__ import annotations
@@ -20,6 +23,12 @@ def _seconds(n: int) -> str:
     return f"{n} seconds"
 
 
+def aligned_window_starts(ts: Column, size: int, hop: int) -> Column:
+    """Starts (epoch seconds) of the windows holding ``ts``; ``size % hop == 0``."""
+    newest = F.floor(F.unix_micros(ts) / (hop * 1_000_000)) * hop
+    return F.sequence(newest - (size - hop), newest, F.lit(hop).cast("bigint"))
+
+
 def window_counts(
     tokens: DataFrame,
     settings: KeywordSettings = DEFAULTS,
@@ -32,7 +41,17 @@ def window_counts(
     tumbling windows.
     """
     hop = settings.window_hop if hop is None else hop
-    win = F.window(F.col(ts), _seconds(settings.window_size), _seconds(hop))
+    size = settings.window_size
+    if size % hop == 0:
+        starts = tokens.select(F.explode(aligned_window_starts(F.col(ts), size, hop)).alias("_start"), "word")
+        counted = starts.groupBy("_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
+        return counted.select(
+            F.timestamp_seconds("_start").alias("window_start"),
+            F.timestamp_seconds(F.col("_start") + size).alias("window_end"),
+            "word",
+            "cnt",
+        )
+    win = F.window(F.col(ts), _seconds(size), _seconds(hop))
     return (
         tokens.groupBy(win.alias("w"), "word")
         .agg(F.count(F.lit(1)).alias("cnt"))
