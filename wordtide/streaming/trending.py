@@ -104,11 +104,13 @@ class TrendingStream:
         )
 
     def _emit(self, closed: DataFrame, board: DataFrame, batch_id: int) -> None:
-        kept = tokens.drop_stop_words(windows.min_count_filter(closed, self.settings), self.settings)
         self.tables.write("closed", closed, batch_id)
+        closed = self.tables.version("closed", batch_id, OPEN)
+        kept = tokens.drop_stop_words(windows.min_count_filter(closed, self.settings), self.settings)
         self.tables.write("emitted", kept, batch_id)
+        kept = self.tables.version("emitted", batch_id, OPEN)
         if self.publish is not None:
-            self.publish(self.tables.version("emitted", batch_id, OPEN))
+            self.publish(kept)
         metrics = kept.groupBy("window_start").agg(
             F.count(F.lit(1)).alias("pairs"), F.max("cnt").alias("max_cnt")
         )
@@ -154,12 +156,14 @@ class TrendingStream:
                 F.col("max_ts") >= newest - F.make_dt_interval(secs=F.lit(self.idle_after))
             )
         settled = active.select(F.min("max_ts")).scalar()
-        windows_now = (
+        merged = (
             open_prev.unionByName(step)
             .groupBy("window_start", "window_end", "word")
             .agg(F.sum("cnt").alias("cnt"))
-            .checkpoint(eager=True)
         )
+        # written once, read twice (open and closed parts) as a columnar table
+        self.tables.write("windows", merged, batch_id)
+        windows_now = self.tables.version("windows", batch_id, OPEN)
         done = F.coalesce(
             F.col("window_end") + F.make_dt_interval(secs=F.lit(s.grace)) <= settled, F.lit(False)
         )
