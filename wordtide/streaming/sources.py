@@ -26,17 +26,31 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder``.
 
-    ``pattern`` selects the files (default ``<name>.parquet``, the landed
-    table itself); the schema is taken from the table so the stream has a
-    fixed schema.  ``files_per_batch`` bounds each micro-batch; ``options``
-    go to the reader (for example ``recursiveFileLookup``).
+    The table is ``<folder>/<name>.parquet``, either one file or a folder of
+    part files; ``pattern`` instead selects files of ``folder`` by name (for
+    example ``*.parquet`` with ``recursiveFileLookup``).  The schema is taken
+    from the table, so the stream has a fixed schema.  ``files_per_batch``
+    bounds each micro-batch; ``options`` go to the reader.
     """
-    glob = pattern or f"{name}.parquet"
-    schema = spark.read.options(**options).option("pathGlobFilter", glob).parquet(folder).schema
+    if pattern is None:
+        table = os.path.join(folder, f"{name}.parquet")
+        found = spark.read.options(**options).parquet(table)
+        files = found.inputFiles()
+        single = len(files) == 1 and files[0].rstrip("/").endswith(table.rstrip("/"))
+        if not single:
+            # a folder of part files: stream the folder itself
+            return (
+                spark.readStream.schema(found.schema)
+                .options(**options)
+                .option("maxFilesPerTrigger", files_per_batch)
+                .parquet(table)
+            )
+        pattern = f"{name}.parquet"
+    schema = spark.read.options(**options).option("pathGlobFilter", pattern).parquet(folder).schema
     return (
         spark.readStream.schema(schema)
         .options(**options)
-        .option("pathGlobFilter", glob)
+        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
