@@ -179,3 +179,13 @@ def test_latest_count_table_with_deletes(spark, tmp_path):
     stream = table_stream(spark, staged, "count_records", "*.parquet", recursiveFileLookup="true")
     table = upsert_latest_counts(spark, stream, str(tmp_path / "run"))
     assert sorted((r.word, r.cnt) for r in table.current().collect()) == [("c", 5)]
+
+
+def test_live_trigger_then_stop(spark, tmp_path, replay):
+    staged = stage(spark, feed_rows(made_up_feed()), str(tmp_path / "in"), 3)
+    stream = table_stream(spark, staged, "feed_messages", "*.parquet", recursiveFileLookup="true")
+    job = trending.run(spark, stream, str(tmp_path / "run"), every="1 second")
+    job.query.processAllAvailable()
+    job.query.stop()
+    job.flush()
+    assert rows_of(job.leaderboard()) == replay["board"]

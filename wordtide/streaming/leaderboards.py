@@ -84,7 +84,18 @@ class IntervalLeaderboards:
             return self.spark.createDataFrame([], BOARDS)
 
 
-def run(spark: SparkSession, count_topic: DataFrame, run_root: str, settings: KeywordSettings = DEFAULTS) -> IntervalLeaderboards:
+def run(
+    spark: SparkSession,
+    count_topic: DataFrame,
+    run_root: str,
+    settings: KeywordSettings = DEFAULTS,
+    every: str | None = None,
+) -> IntervalLeaderboards:
+    """Maintain the leaderboards over a count-topic stream.
+
+    With ``every`` (for example "4 seconds", the report period) the query
+    keeps running as ``job.query``; without it, it stops once caught up.
+    """
     job = IntervalLeaderboards(spark, run_root, settings)
-    for_each_batch(count_topic, job.process, run_root)
+    job.query = for_each_batch(count_topic, job.process, run_root, every)
     return job

@@ -66,6 +66,28 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, name: str | N
     return started
 
 
-def for_each_batch(stream: DataFrame, body: Callable[[DataFrame, int], None], run_root: str) -> StreamingQuery:
-    """Run ``body(batch, batch_id)`` over every micro-batch until caught up."""
-    return run_until_caught_up(stream.writeStream.foreachBatch(body), os.path.join(run_root, "_checkpoint"))
+def start_live(writer: DataStreamWriter, checkpoint: str, every: str = "4 seconds", name: str | None = None) -> StreamingQuery:
+    """Start a query that runs a micro-batch every ``every`` until stopped."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(processingTime=every)
+    if name:
+        query = query.queryName(name)
+    return query.start()
+
+
+def for_each_batch(
+    stream: DataFrame,
+    body: Callable[[DataFrame, int], None],
+    run_root: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Run ``body(batch, batch_id)`` over every micro-batch.
+
+    Without ``every`` the query processes what is available and stops; with
+    ``every`` (for example "4 seconds") it keeps running and the caller stops
+    it.
+    """
+    writer = stream.writeStream.foreachBatch(body)
+    checkpoint = os.path.join(run_root, "_checkpoint")
+    if every is None:
+        return run_until_caught_up(writer, checkpoint)
+    return start_live(writer, checkpoint, every)

@@ -41,6 +41,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from wordtide.config import DEFAULTS, KeywordSettings
@@ -76,6 +77,7 @@ class TrendingStream:
         self.tables = BatchTables(spark, run_root)
         self.run_root = run_root
         self.publish: Callable[[DataFrame], None] | None = None
+        self.query: StreamingQuery | None = None
         ensure_checkpoint_dir(spark)
 
     # ------------------------------------------------------------ one batch
@@ -220,6 +222,7 @@ def run(
     processing_time: bool = False,
     publish: Callable[[DataFrame], None] | None = None,
     idle_after: int | None = None,
+    every: str | None = None,
 ) -> TrendingStream:
     """Run the keyword stream over ``feed`` (a streaming DataFrame of topic
     records) until it has caught up; with ``flush`` finish it as a replay.
@@ -227,11 +230,15 @@ def run(
     With ``processing_time`` records are stamped with the time their batch is
     read instead of their own timestamp (the live service), and the flush
     drains every pending window.  ``publish`` receives each batch's emitted
-    counts (for example to send them to the count topic).
+    counts (for example to send them to the count topic).  With ``every``
+    (for example "4 seconds") the stream keeps running: the started query is
+    ``job.query`` and no flush happens.
     """
     job = TrendingStream(spark, run_root, settings, processing_time, idle_after)
     job.publish = publish
-    for_each_batch(feed, job.process, run_root)
+    job.query = for_each_batch(feed, job.process, run_root, every)
+    if every is not None:
+        return job
     if flush:
         job.flush(drain=processing_time)
     return job
