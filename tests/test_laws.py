@@ -60,3 +60,13 @@ def test_results_do_not_depend_on_partitioning(spark, tables, job):
         results.append(Counter(tuple(r) for r in job(spark, tables).collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("chunk_seconds", [4, 5, 7, 3600])
+def test_pane_peaks_equal_window_peaks(spark, data_dir, chunk_seconds):
+    from wordtide.operators import ranking, tokens, windows
+
+    occurrences = tokens.drop_stop_words(feed.feed_tokens(spark, os.path.join(data_dir, "sf0.01")))
+    via_windows = ranking.peak_per_word(windows.min_count_filter(windows.window_counts(occurrences)))
+    via_panes = windows.peak_window_counts(occurrences, chunk_seconds=chunk_seconds)
+    assert Counter(tuple(r) for r in via_panes.collect()) == Counter(tuple(r) for r in via_windows.collect())

@@ -13,7 +13,7 @@ with map-side combining, so a hot word is pre-aggregated before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.config import DEFAULTS, KeywordSettings
@@ -64,6 +64,52 @@ def window_counts(
     )
 
 
+def peak_window_counts(
+    occurrences: DataFrame,
+    settings: KeywordSettings = DEFAULTS,
+    ts: str = "ts",
+    chunk_seconds: int = 3600,
+) -> DataFrame:
+    """Each word's peak count over its windows, kept only if >= min_count.
+
+    Counts each word once per hop-aligned pane (one second by default)
+    instead of once per window: the hash aggregate sees every occurrence
+    once, not ``size / hop`` times, and the shuffle carries pane counts.  A
+    window's count is the sum of its ``size / hop`` panes, and a word's
+    largest window count is reached by a window that starts on one of its
+    non-empty panes (moving a window's start forward to its first non-empty
+    pane loses nothing and may gain), so the peak is the largest sum over
+    the word's panes starting at each of them.
+
+    The sums are a range window over the word's panes ordered by time.  To
+    bound each window partition whatever the time span, panes are cut into
+    chunks of ``chunk_seconds``; the first ``size / hop - 1`` panes of each
+    chunk are also copied into the previous chunk, so windows that start
+    near a chunk's end still see all their panes.  Needs ``size % hop == 0``.
+    """
+    hop, size = settings.window_hop, settings.window_size
+    if size % hop:
+        raise ValueError("pane peaks need the window size to be a multiple of the hop")
+    width = size // hop
+    chunk = max(chunk_seconds // hop, width)
+    panes = occurrences.groupBy(
+        F.floor(F.unix_micros(F.col(ts)) / (hop * 1_000_000)).alias("pane"), "word"
+    ).agg(F.count(F.lit(1)).alias("cnt"))
+    home = F.floor(F.col("pane") / chunk)
+    copies = F.when(
+        F.col("pane") - home * chunk < width - 1,
+        F.array(F.struct(home.alias("chunk"), F.lit(True).alias("own")),
+                F.struct((home - 1).alias("chunk"), F.lit(False).alias("own"))),
+    ).otherwise(F.array(F.struct(home.alias("chunk"), F.lit(True).alias("own"))))
+    placed = panes.select("pane", "word", "cnt", F.explode(copies).alias("at")).select(
+        "pane", "word", "cnt", "at.chunk", "at.own"
+    )
+    ahead = Window.partitionBy("word", "chunk").orderBy("pane").rangeBetween(0, width - 1)
+    sums = placed.select("word", "own", F.sum("cnt").over(ahead).alias("cnt"))
+    kept = sums.filter(F.col("own") & (F.col("cnt") >= settings.min_count))
+    return kept.groupBy("word").agg(F.max("cnt").alias("cnt"))
+
+
 def tumbling_counts(tokens: DataFrame, settings: KeywordSettings = DEFAULTS, ts: str = "ts") -> DataFrame:
     """Occurrences per non-overlapping window of the configured size."""
     return window_counts(tokens, settings, ts, hop=settings.window_size)

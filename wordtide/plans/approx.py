@@ -6,24 +6,19 @@ whatever the vocabulary; counts are within ``0.0005 N`` of the truth (``N``
 = words counted), which is enough for a top-100 whose boundary errors stay
 within ``0.002 N``.
 
-``approx_trending_keywords`` counts each word once per second (a pane)
-instead of once per window, so occurrences are not copied into the four
-overlapping windows before the shuffle.  A window's count is the sum of its
-four panes, and a word's peak is reached at a window that starts on one of
-its non-empty panes, so the peak is the largest 4-pane sum per word: a
-window over the word's panes ordered by second.  A word has at most one pane
-per second of the span, so even the hottest word's window partition is
-bounded by the time span, not by the data volume.  The result is exact; its
-error bound is therefore met trivially.
+``approx_trending_keywords`` uses the pane method of
+:func:`~wordtide.operators.windows.peak_window_counts`, the same one the
+exact leaderboard uses; its result is exact, so its error bound is met
+trivially.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.config import DEFAULTS, KeywordSettings
-from wordtide.operators import ranking, tokens
+from wordtide.operators import ranking, tokens, windows
 from wordtide.operators.sketch import frequent_words
 from wordtide.plans.feed import feed_tokens
 
@@ -40,21 +35,7 @@ def approx_cumulative_top_words(
     return ranking.top_k(estimates, KeywordSettings(top_k=TOP_WORDS))
 
 
-def pane_peaks(occurrences: DataFrame, settings: KeywordSettings = DEFAULTS, ts: str = "ts") -> DataFrame:
-    """Each word's peak hopping-window count (of at least min_count), from
-    per-second panes.  Needs ``window_size`` to be a multiple of ``window_hop``
-    and windows aligned to the hop."""
-    hop = settings.window_hop
-    panes = occurrences.groupBy(
-        F.floor(F.unix_micros(F.col(ts)) / (hop * 1_000_000)).alias("pane"), "word"
-    ).agg(F.count(F.lit(1)).alias("cnt"))
-    width = settings.window_size // hop
-    ahead = Window.partitionBy("word").orderBy("pane").rangeBetween(0, width - 1)
-    sums = panes.select("word", F.sum("cnt").over(ahead).alias("cnt"))
-    return sums.filter(F.col("cnt") >= settings.min_count).groupBy("word").agg(F.max("cnt").alias("cnt"))
-
-
 def approx_trending_keywords(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
     """Top trending keywords from per-second panes (see the module notes)."""
     occurrences = tokens.drop_stop_words(feed_tokens(spark, tables_dir), settings)
-    return ranking.top_k(pane_peaks(occurrences, settings), settings)
+    return ranking.top_k(windows.peak_window_counts(occurrences, settings), settings)

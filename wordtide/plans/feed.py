@@ -163,8 +163,18 @@ def rank_keywords(spark: SparkSession, tables_dir: str, settings: KeywordSetting
 
 
 def trending_keywords(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
-    """Top trending keywords: each word's peak count in any hopping window."""
-    peaks = ranking.peak_per_word(kept_window_counts(spark, tables_dir, settings))
+    """Top trending keywords: each word's peak count in any hopping window.
+
+    The peaks come from per-second pane counts (see
+    :func:`~wordtide.operators.windows.peak_window_counts`), which count each
+    occurrence once instead of once per overlapping window; when the window
+    size is not a multiple of the hop, the window counts are used directly.
+    """
+    if settings.window_size % settings.window_hop:
+        peaks = ranking.peak_per_word(kept_window_counts(spark, tables_dir, settings))
+    else:
+        occurrences = tokens.drop_stop_words(feed_tokens(spark, tables_dir), settings)
+        peaks = windows.peak_window_counts(occurrences, settings)
     return ranking.top_k(peaks, settings)
 
 
