@@ -137,7 +137,7 @@ def test_one_message_per_batch_late_data(spark, tmp_path):
             os.path.join(staged, f"step={i}"))
     stream = table_stream(spark, staged, "feed_messages", "*.parquet", recursiveFileLookup="true")
     job = trending.run(spark, stream, str(tmp_path / "run"), flush=False)
-    closed = spark.read.parquet(str(tmp_path / "run" / "closed")).collect()
+    closed = spark.read.parquet(str(tmp_path / "run" / "windows")).filter("closed").collect()
     by_batch = {}
     for r in closed:
         by_batch.setdefault(r.batch, set()).add((int(r.window_start.timestamp()), r.word, r.cnt))

@@ -11,7 +11,9 @@ job therefore keeps its own state in per-batch tables (see
 :class:`~wordtide.streaming.state.BatchTables`):
 
 ``progress``  per topic partition: the largest offset and timestamp seen
-``open``      per (window, word): the on-time count of windows not yet final
+``windows``   per (window, word) touched so far and not yet emitted: the
+              on-time count, flagged ``closed`` once emitted (the unflagged
+              rows are the open state the next batch continues from)
 ``board``     the current leaderboard (at most top-k rows)
 
 Every micro-batch drops already-seen records (redelivered copies), computes
@@ -20,9 +22,9 @@ is split across tasks), adds the on-time occurrences to the open windows and
 emits a window once no partition can still add to it: when every partition's
 stream time has passed its end plus the grace period.  It publishes:
 
-``closed``    every emitted (window, word, cnt), once
-``emitted``   the kept ones (count >= min_count, no stop words): the
-              records for the count topic
+closed windows every emitted (window, word, cnt), once (``closed`` rows)
+emitted       the kept ones (count >= min_count, no stop words): the
+              records for the count topic, handed to ``publish``
 ``metrics``   per emitted window: number of kept pairs and largest count
 ``late``      the audit of records that were late for some of their windows
 
@@ -53,6 +55,7 @@ from wordtide.streaming.state import BatchTables
 
 PROGRESS = "topic string, partition int, max_offset bigint, max_ts timestamp"
 OPEN = "window_start timestamp, window_end timestamp, word string, cnt bigint"
+WINDOWS = OPEN + ", closed boolean"
 BOARD = "rank bigint, word string, cnt bigint"
 METRICS = "window_start timestamp, pairs bigint, max_cnt bigint"
 LATE = "topic string, partition int, offset bigint, timestamp timestamp, stream_time timestamp, missed int"
@@ -105,12 +108,14 @@ class TrendingStream:
             .agg(F.max("max_offset").alias("max_offset"), F.max("max_ts").alias("max_ts"))
         )
 
-    def _emit(self, closed: DataFrame, board: DataFrame, batch_id: int) -> None:
-        self.tables.write("closed", closed, batch_id)
-        closed = self.tables.version("closed", batch_id, OPEN)
-        kept = tokens.drop_stop_words(windows.min_count_filter(closed, self.settings), self.settings)
-        self.tables.write("emitted", kept, batch_id)
-        kept = self.tables.version("emitted", batch_id, OPEN)
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        return tokens.drop_stop_words(windows.min_count_filter(rows, self.settings), self.settings)
+
+    def _emit(self, flagged: DataFrame, board: DataFrame, batch_id: int) -> None:
+        """Write the batch's windows (closed ones flagged) and what they emit."""
+        self.tables.write("windows", flagged, batch_id)
+        closed = self.tables.version("windows", batch_id, WINDOWS).filter("closed").drop("closed")
+        kept = self._kept(closed)
         if self.publish is not None:
             self.publish(kept)
         metrics = kept.groupBy("window_start").agg(
@@ -120,6 +125,10 @@ class TrendingStream:
         candidates = board.select("word", "cnt").unionByName(kept.select("word", "cnt"))
         self.tables.write("board", ranking.top_k(ranking.peak_per_word(candidates), self.settings), batch_id)
 
+    def _open(self, batch_id: int) -> DataFrame:
+        """Windows left open by ``batch_id``."""
+        return self.tables.version("windows", batch_id, WINDOWS).filter(~F.col("closed")).drop("closed")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Body of ``foreachBatch``: idempotent for a given ``batch_id``."""
         s = self.settings
@@ -128,7 +137,7 @@ class TrendingStream:
             read_at = datetime.datetime.now(datetime.timezone.utc)
             batch = batch.withColumn("timestamp", F.lit(read_at).cast("timestamp"))
         progress = self.tables.version("progress", batch_id - 1, PROGRESS)
-        open_prev = self.tables.version("open", batch_id - 1, OPEN)
+        open_prev = self._open(batch_id - 1)
         board = self.tables.version("board", batch_id - 1, BOARD)
 
         fresh = self._fresh_records(batch, progress).persist(StorageLevel.MEMORY_AND_DISK)
@@ -163,14 +172,10 @@ class TrendingStream:
             .groupBy("window_start", "window_end", "word")
             .agg(F.sum("cnt").alias("cnt"))
         )
-        # written once, read twice (open and closed parts) as a columnar table
-        self.tables.write("windows", merged, batch_id)
-        windows_now = self.tables.version("windows", batch_id, OPEN)
         done = F.coalesce(
             F.col("window_end") + F.make_dt_interval(secs=F.lit(s.grace)) <= settled, F.lit(False)
         )
-        self.tables.write("open", windows_now.filter(~done), batch_id)
-        self._emit(windows_now.filter(done), board, batch_id)
+        self._emit(merged.withColumn("closed", done), board, batch_id)
         fresh.unpersist()
 
     # ------------------------------------------------------------ end of replay
@@ -185,26 +190,26 @@ class TrendingStream:
             return
         progress = self.tables.version("progress", last, PROGRESS)
         newest = progress.select(F.max("max_ts")).scalar()
-        pending = self.tables.version("open", last, OPEN)
+        pending = self._open(last)
         done = F.lit(True) if drain else F.coalesce(
             F.col("window_end") + F.make_dt_interval(secs=F.lit(self.settings.grace)) <= newest, F.lit(False)
         )
-        self.tables.write("final_open", pending.filter(~done), FLUSH_BATCH)
-        self._emit(pending.filter(done), self.tables.version("board", last, BOARD), FLUSH_BATCH)
+        self._emit(pending.withColumn("closed", done), self.tables.version("board", last, BOARD), FLUSH_BATCH)
 
     # ------------------------------------------------------------ results
     def leaderboard(self) -> DataFrame:
         return self.tables.latest("board", BOARD)
 
     def closed_windows(self) -> DataFrame:
-        return self.tables.all_batches("closed", OPEN)
+        return self.tables.all_batches("windows", WINDOWS).filter("closed").drop("closed")
 
     def emitted(self) -> DataFrame:
-        return self.tables.all_batches("emitted", OPEN)
+        return self._kept(self.closed_windows())
 
     def all_windows(self) -> DataFrame:
         """Closed windows plus the ones still open after the flush."""
-        return self.closed_windows().unionByName(self.tables.latest("final_open", OPEN))
+        still_open = self.tables.version("windows", FLUSH_BATCH, WINDOWS).filter(~F.col("closed")).drop("closed")
+        return self.closed_windows().unionByName(still_open)
 
     def metrics(self) -> DataFrame:
         return self.tables.all_batches("metrics", METRICS)
