@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from wordtide.plans import feed, publish
@@ -21,8 +23,10 @@ def test_read_folder_whole_files(spark, tmp_path):
 def test_publish_trending_is_idempotent(spark, data_dir, tmp_path):
     tables = os.path.join(data_dir, "sf0.001")
     out = str(tmp_path / "out")
-    for _ in range(2):
+    publish.publish_trending(spark, tables, out)
+    with pytest.raises(Exception):
         publish.publish_trending(spark, tables, out)
+    publish.publish_trending(spark, tables, out, replace=True)
     board = spark.read.parquet(os.path.join(out, "leaderboard"))
     records = spark.read.parquet(os.path.join(out, "word-counts"))
     assert sorted(tuple(r) for r in board.collect()) == sorted(tuple(r) for r in feed.trending_keywords(spark, tables).collect())
@@ -33,7 +37,7 @@ def test_interval_leaderboards_rewrite_in_place(spark, data_dir, tmp_path):
     tables = os.path.join(data_dir, "sf0.001")
     out = str(tmp_path / "out")
     publish.publish_interval_leaderboards(spark, tables, out)
-    publish.publish_interval_leaderboards(spark, tables, out)
+    publish.publish_interval_leaderboards(spark, tables, out, replace=True)
     written = spark.read.parquet(os.path.join(out, "interval_leaderboards"))
     want = feed.trending_keywords_per_interval(spark, tables)
     assert written.count() == want.count()

@@ -1,9 +1,10 @@
 """Command line: run a named job over a folder of tables.
 
     python -m wordtide list
-    python -m wordtide run JOB TABLES_DIR OUT_DIR [--master local[8]]
+    python -m wordtide run JOB TABLES_DIR OUT_DIR [--master local[8]] [--replace]
 
-``run`` writes the job's result as Parquet to OUT_DIR.  Streaming jobs keep
+``run`` writes the job's result as Parquet to OUT_DIR; an existing OUT_DIR
+is replaced only with ``--replace``.  Streaming jobs keep
 their checkpoints below ``spark.checkpoint.dir``, which must be set (for
 example with ``--conf spark.checkpoint.dir=...`` under spark-submit).
 """
@@ -26,6 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("tables_dir")
     run.add_argument("out_dir")
     run.add_argument("--master", default=None)
+    run.add_argument("--replace", action="store_true")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
@@ -36,7 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    JOBS[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.out_dir)
+    mode = "overwrite" if args.replace else "errorifexists"
+    JOBS[args.job](spark, args.tables_dir).write.mode(mode).parquet(args.out_dir)
 
 
 if __name__ == "__main__":

@@ -1,8 +1,10 @@
 """Publishing: write job results to tables and topics, idempotently.
 
-A published table is overwritten as a whole, or, for leaderboards kept per
-report interval, partition by partition (dynamic partition overwrite), so
-rewriting an interval replaces its leaderboard and never duplicates it.
+Writing to an output that already exists fails unless the caller passes
+``replace=True``; then the table is replaced as a whole, or, for
+leaderboards kept per report interval, partition by partition (dynamic
+partition overwrite), so rewriting an interval replaces its leaderboard and
+never duplicates it.
 Records for a topic go to the broker when one is named, else to a table of
 ``key``/``value`` records that a loader can ship later.
 """
@@ -20,20 +22,25 @@ from wordtide.plans import counts, feed, files
 from wordtide.sources import topics
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a table; with ``partition_by`` only the partitions written."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, replace: bool = False) -> None:
+    """Write a table; an existing one is replaced only with ``replace`` (with
+    ``partition_by``, only the partitions written are replaced)."""
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by)
+        if replace:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
-def publish_records(records: DataFrame, out: str, topic: str, brokers: str | None = None) -> None:
+def publish_records(
+    records: DataFrame, out: str, topic: str, brokers: str | None = None, replace: bool = False
+) -> None:
     """Send (key, value) records to ``topic``, or land them under ``out``."""
     if brokers:
         topics.write_topic(records, brokers, topic)
     else:
-        write_table(records, os.path.join(out, topic))
+        write_table(records, os.path.join(out, topic), replace=replace)
 
 
 def publish_trending(
@@ -43,6 +50,7 @@ def publish_trending(
     settings: KeywordSettings = DEFAULTS,
     brokers: str | None = None,
     count_topic: str = "word-counts",
+    replace: bool = False,
 ) -> None:
     """The batch flagship with its outputs: every kept (window, word, cnt) to
     the count topic, then the ranked leaderboard table.
@@ -51,11 +59,11 @@ def publish_trending(
     not recompute the windowed count.
     """
     kept_path = os.path.join(out, "window_counts")
-    write_table(feed.kept_window_counts(spark, tables_dir, settings), kept_path)
+    write_table(feed.kept_window_counts(spark, tables_dir, settings), kept_path, replace=replace)
     kept = spark.read.parquet(kept_path)
-    publish_records(topics.count_topic_records(kept), out, count_topic, brokers)
+    publish_records(topics.count_topic_records(kept), out, count_topic, brokers, replace)
     board = ranking.top_k(ranking.peak_per_word(kept), settings)
-    write_table(board, os.path.join(out, "leaderboard"))
+    write_table(board, os.path.join(out, "leaderboard"), replace=replace)
 
 
 def publish_cumulative(
@@ -65,41 +73,46 @@ def publish_cumulative(
     settings: KeywordSettings = DEFAULTS,
     brokers: str | None = None,
     count_topic: str = "word-counts",
+    replace: bool = False,
 ) -> None:
     """Cumulative keyword counts published as count-topic records."""
     publish_records(topics.count_topic_records(feed.cumulative_keywords(spark, tables_dir, settings)),
-                    out, count_topic, brokers)
+                    out, count_topic, brokers, replace)
 
 
-def write_leaderboards(boards: DataFrame, path: str) -> None:
-    """Per-interval leaderboards partitioned by hour: rewriting an hour
-    replaces its intervals' leaderboards, never duplicates them."""
+def write_leaderboards(boards: DataFrame, path: str, replace: bool = False) -> None:
+    """Per-interval leaderboards partitioned by hour: with ``replace``,
+    rewriting an hour replaces its intervals' leaderboards, never duplicates
+    them."""
     hourly = boards.withColumn("hour", F.date_trunc("hour", F.col("interval_start")))
-    write_table(hourly, path, ["hour"])
+    write_table(hourly, path, ["hour"], replace)
 
 
 def publish_interval_leaderboards(
-    spark: SparkSession, tables_dir: str, out: str, settings: KeywordSettings = DEFAULTS
+    spark: SparkSession, tables_dir: str, out: str, settings: KeywordSettings = DEFAULTS,
+    replace: bool = False,
 ) -> None:
     """The trending chain's leaderboard per report interval."""
     write_leaderboards(feed.trending_keywords_per_interval(spark, tables_dir, settings),
-                       os.path.join(out, "interval_leaderboards"))
+                       os.path.join(out, "interval_leaderboards"), replace)
 
 
 def publish_count_topic_leaderboards(
-    spark: SparkSession, tables_dir: str, out: str, settings: KeywordSettings = DEFAULTS
+    spark: SparkSession, tables_dir: str, out: str, settings: KeywordSettings = DEFAULTS,
+    replace: bool = False,
 ) -> None:
     """The consumer's leaderboards per interval, and the records it could
     not decode in a quarantine table."""
     write_leaderboards(counts.count_topic_leaderboard(spark, tables_dir, settings),
-                       os.path.join(out, "count_topic_leaderboards"))
-    write_table(counts.quarantine_count_records(spark, tables_dir), os.path.join(out, "quarantine"))
+                       os.path.join(out, "count_topic_leaderboards"), replace)
+    write_table(counts.quarantine_count_records(spark, tables_dir), os.path.join(out, "quarantine"), replace=replace)
 
 
 def publish_documents(
-    spark: SparkSession, tables_dir: str, out: str, brokers: str | None = None, input_topic: str = "docs-in"
+    spark: SparkSession, tables_dir: str, out: str, brokers: str | None = None, input_topic: str = "docs-in",
+    replace: bool = False,
 ) -> None:
     """Bulk load: every readable file as one keyless record on the input
     topic; unreadable files listed in a reject table."""
-    publish_records(files.publish_documents(spark, tables_dir), out, input_topic, brokers)
-    write_table(files.unreadable_files(spark, tables_dir), os.path.join(out, "rejected_files"))
+    publish_records(files.publish_documents(spark, tables_dir), out, input_topic, brokers, replace)
+    write_table(files.unreadable_files(spark, tables_dir), os.path.join(out, "rejected_files"), replace=replace)

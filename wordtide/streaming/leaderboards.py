@@ -73,9 +73,11 @@ class IntervalLeaderboards:
             .agg(F.max("cnt").alias("cnt"))
             .checkpoint(eager=True)
         )
-        write_table(merged, self.peaks_path, ["hour"])
+        # both tables live in this run's own folder; only the touched hours
+        # are replaced
+        write_table(merged, self.peaks_path, ["hour"], replace=True)
         boards = ranking.top_k_per_group(merged, ["interval_start"], s, extra=["hour"])
-        write_table(boards, self.boards_path, ["hour"])
+        write_table(boards, self.boards_path, ["hour"], replace=True)
 
     def leaderboards(self) -> DataFrame:
         try:
