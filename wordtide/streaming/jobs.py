@@ -10,6 +10,7 @@ not read again and published batches are not repeated.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,10 +110,15 @@ def _changes_to_final(tables: BatchTables, name: str, schema: str, key: str, val
 
 
 def cumulative_keywords_stream(
-    spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS, run_id: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    settings: KeywordSettings = DEFAULTS,
+    run_id: str | None = None,
+    publish_changes: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Cumulative keyword counts kept in checkpointed state; each batch
-    publishes the counts that changed."""
+    publishes the counts that changed (to ``publish_changes`` too, for
+    example the count topic)."""
     root = run_folder(spark, "cumulative_keywords_stream", run_id)
     tables = BatchTables(spark, root)
     feed = table_stream(spark, tables_dir, "feed_messages")
@@ -125,6 +131,8 @@ def cumulative_keywords_stream(
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         tables.write("changes", changed, batch_id)
+        if publish_changes is not None:
+            publish_changes(tables.version("changes", batch_id, "word string, cnt bigint"))
 
     run_until_caught_up(
         counts.writeStream.outputMode("update").foreachBatch(publish), os.path.join(root, "_checkpoint")
@@ -132,7 +140,12 @@ def cumulative_keywords_stream(
     return _changes_to_final(tables, "changes", "word string, cnt bigint", "word", "cnt")
 
 
-def running_max_count_stream(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+def running_max_count_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    run_id: str | None = None,
+    publish_changes: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
     """Largest count per word of the count topic, published when it rises."""
     root = run_folder(spark, "running_max_count_stream", run_id)
     tables = BatchTables(spark, root)
@@ -144,6 +157,8 @@ def running_max_count_stream(spark: SparkSession, tables_dir: str, run_id: str |
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         tables.write("changes", changed, batch_id)
+        if publish_changes is not None:
+            publish_changes(tables.version("changes", batch_id, "word string, max_cnt bigint"))
 
     run_until_caught_up(
         maxima.writeStream.outputMode("update").foreachBatch(publish), os.path.join(root, "_checkpoint")
