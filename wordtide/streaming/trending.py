@@ -11,9 +11,10 @@ job therefore keeps its own state in per-batch tables (see
 :class:`~wordtide.streaming.state.BatchTables`):
 
 ``progress``  per topic partition: the largest offset and timestamp seen
-``windows``   per (window, word) touched so far and not yet emitted: the
-              on-time count, flagged ``closed`` once emitted (the unflagged
-              rows are the open state the next batch continues from)
+``windows``   per (window, word) still open before the batch or counted in
+              it: the on-time count, with ``closed`` set on the rows the
+              batch emits; the other rows are the open state the next
+              batch continues from
 ``board``     the current leaderboard (at most top-k rows)
 
 Every micro-batch drops already-seen records (redelivered copies), computes
@@ -22,9 +23,9 @@ is split across tasks), adds the on-time occurrences to the open windows and
 emits a window once no partition can still add to it: when every partition's
 stream time has passed its end plus the grace period.  It publishes:
 
-closed windows every emitted (window, word, cnt), once (``closed`` rows)
-emitted       the kept ones (count >= min_count, no stop words): the
-              records for the count topic, handed to ``publish``
+closed rows   every emitted (window, word, cnt), once
+kept rows     those with count >= min_count and no stop word: the records
+              for the count topic, handed to ``publish``
 ``metrics``   per emitted window: number of kept pairs and largest count
 ``late``      the audit of records that were late for some of their windows
 
@@ -43,8 +44,8 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.operators import lateness, ranking, tokens, windows
