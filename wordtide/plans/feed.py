@@ -33,9 +33,15 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.decoded_messages(read_table(spark, tables_dir, "feed_messages"))
 
 
+def texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct input records without the producer key: topic, partition,
+    offset, ts, value."""
+    return topics.decoded_messages(read_table(spark, tables_dir, "feed_messages"), with_key=False)
+
+
 def feed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word occurrences: topic, partition, offset, ts, pos, word."""
-    return tokens.tokenize(messages(spark, tables_dir).drop("key"))
+    return tokens.tokenize(texts(spark, tables_dir))
 
 
 def feed_window_counts(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
@@ -86,7 +92,7 @@ def quarantine_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message's text reduced to lower-case ASCII letters and spaces."""
-    return messages(spark, tables_dir).select(*MESSAGE, normalize(F.col("value")).alias("text"))
+    return texts(spark, tables_dir).select(*MESSAGE, normalize(F.col("value")).alias("text"))
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +102,7 @@ def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenize_keep_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of a regex split on non-word runs, empty tokens kept."""
-    return tokens.tokenize_keep_empty(messages(spark, tables_dir), keep=MESSAGE).select(
+    return tokens.tokenize_keep_empty(texts(spark, tables_dir), keep=MESSAGE).select(
         *MESSAGE, "pos", "word"
     )
 

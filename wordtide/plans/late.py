@@ -34,7 +34,7 @@ def timed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     raw = read_table(spark, tables_dir, "feed_messages")
     times = lateness.stream_times(raw.select(*topics.RECORD_KEY, F.col("timestamp").alias("ts")))
-    feed = topics.decoded_messages(raw).drop("key")
+    feed = topics.decoded_messages(raw, with_key=False)
     return lateness.join_stream_times(feed, times)
 
 

@@ -40,15 +40,19 @@ def distinct_records(records: DataFrame, columns: list[str] | None = None) -> Da
     return records.select(*cols).repartition(*RECORD_KEY).distinct()
 
 
-def decoded_messages(feed: DataFrame) -> DataFrame:
+def decoded_messages(feed: DataFrame, with_key: bool = True) -> DataFrame:
     """Distinct input-topic records with key and value decoded as text.
 
-    Columns: topic, partition, offset, ts, key, value.
+    Columns: topic, partition, offset, ts, key (unless ``with_key`` is
+    false: jobs that only read the text leave the key out of the scan and
+    the shuffle), value.
     """
-    return distinct_records(feed, ["timestamp", "key", "value"]).select(
+    columns = ["timestamp", "key", "value"] if with_key else ["timestamp", "value"]
+    decoded = [decode_utf8(F.col("key")).alias("key")] if with_key else []
+    return distinct_records(feed, columns).select(
         *RECORD_KEY,
         F.col("timestamp").alias("ts"),
-        decode_utf8(F.col("key")).alias("key"),
+        *decoded,
         decode_utf8(F.col("value")).alias("value"),
     )
 
