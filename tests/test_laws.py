@@ -70,3 +70,25 @@ def test_pane_peaks_equal_window_peaks(spark, data_dir, chunk_seconds):
     via_windows = ranking.peak_per_word(windows.min_count_filter(windows.window_counts(occurrences)))
     via_panes = windows.peak_window_counts(occurrences, chunk_seconds=chunk_seconds)
     assert Counter(tuple(r) for r in via_panes.collect()) == Counter(tuple(r) for r in via_windows.collect())
+
+
+@pytest.mark.parametrize("size,hop,min_count", [(10, 5, 2), (4, 3, 3), (6, 2, 4)])
+def test_other_window_settings(spark, data_dir, size, hop, min_count):
+    from wordtide.config import KeywordSettings
+    from wordtide.operators import ranking, tokens, windows
+
+    settings = KeywordSettings(window_size=size, window_hop=hop, min_count=min_count, top_k=50)
+    occurrences = tokens.drop_stop_words(feed.feed_tokens(spark, os.path.join(data_dir, "sf0.001")), settings)
+    counted = windows.window_counts(occurrences, settings)
+    # every occurrence lands in ceil(size / hop) windows, fewer only when the
+    # size is not a multiple of the hop
+    per_token = -(-size // hop)
+    total = counted.agg(F.sum("cnt")).first()[0]
+    n = occurrences.count()
+    assert total == per_token * n if size % hop == 0 else n * (size // hop) <= total <= n * per_token
+    via_windows = ranking.peak_per_word(windows.min_count_filter(counted, settings))
+    board = feed.trending_keywords(spark, os.path.join(data_dir, "sf0.001"), settings)
+    assert board.count() <= 50
+    if size % hop == 0:
+        via_panes = windows.peak_window_counts(occurrences, settings)
+        assert Counter(tuple(r) for r in via_panes.collect()) == Counter(tuple(r) for r in via_windows.collect())
