@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.session import ensure_checkpoint_dir
+
 
 def counters_for(relative_error: float) -> int:
     """Counters needed so that the error stays within ``relative_error * N``."""
@@ -38,24 +40,30 @@ def _summarise(k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         for batch in batches:
-            step = batch["word"].value_counts()
+            step = batch.groupby("word", sort=False)["cnt"].sum()
             counts = _prune(counts.add(step, fill_value=0).astype("int64"), k)
         yield pd.DataFrame({"word": counts.index.astype(str), "cnt": counts.values.astype("int64")})
 
     return summarise
 
 
-def frequent_words(occurrences: DataFrame, relative_error: float, word: str = "word") -> DataFrame:
+def frequent_words(
+    occurrences: DataFrame, relative_error: float, word: str = "word", weight: str | None = None
+) -> DataFrame:
     """Estimated counts (lower bounds) of the frequent words of ``occurrences``.
 
     Columns: word, cnt.  Error per word at most ``relative_error`` times the
-    number of occurrences.
+    number of occurrences (the sum of ``weight`` when rows carry counts).
     """
     k = counters_for(relative_error)
-    summaries = occurrences.select(F.col(word).alias("word")).mapInPandas(
+    counted = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    summaries = occurrences.select(F.col(word).alias("word"), counted.alias("cnt")).mapInPandas(
         _summarise(k), "word string, cnt bigint"
     )
-    merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt"))
+    # at most k rows per task: materialised once, so the cut below and the
+    # final subtraction do not each recompute the summaries
+    ensure_checkpoint_dir(occurrences.sparkSession)
+    merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt")).checkpoint(eager=True)
     # the (k+1)-th largest merged counter (0 if there are fewer), found with a
     # bounded top-(k+1) selection, is subtracted from every counter
     top = merged.orderBy(F.col("cnt").desc()).limit(k + 1)

@@ -15,6 +15,7 @@ trivially.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.operators import ranking, tokens, windows
@@ -28,9 +29,15 @@ WORD_ERROR = 0.0005
 def approx_cumulative_top_words(
     spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS
 ) -> DataFrame:
-    """Approximate top 100 non-stop words by cumulative count."""
+    """Approximate top 100 non-stop words by cumulative count.
+
+    Words are first counted per message, which needs no shuffle (rows are
+    clustered by record after de-duplication), so the summaries receive
+    weighted (word, count) rows instead of every occurrence.
+    """
     occurrences = tokens.drop_stop_words(feed_tokens(spark, tables_dir), settings)
-    estimates = frequent_words(occurrences, WORD_ERROR)
+    per_message = occurrences.groupBy("topic", "partition", "offset", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    estimates = frequent_words(per_message, WORD_ERROR, weight="cnt")
     return ranking.top_k(estimates, KeywordSettings(top_k=TOP_WORDS))
 
 
