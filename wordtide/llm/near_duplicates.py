@@ -21,6 +21,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ SKETCH = 64
 SHARED_SHARE = 36 / 64
 MIN_ESTIMATE = 0.6
 LONG_LIST = 48
+LIST_BLOCK = 4096
 
 
 def shingle_sets(chunk: Chunk, words: int) -> Iterator[np.ndarray]:
@@ -76,15 +78,17 @@ def _rare_postings(sketches: DataFrame) -> DataFrame:
     Values that one document alone retains can't link anything and are left out after they have
     counted as its rarest.
     """
-    postings = sketches.select("id", F.explode("sketch").alias("value"), F.size("sketch").alias("retained"))
+    # a set this small is retained whole, as is any set similar to it: then the bound is exact
+    needed = F.when(F.col("n_shingles") * 100 <= SKETCH * SIMILAR_PERCENT, SIMILAR_PERCENT / 100).otherwise(SHARED_SHARE)
+    prefix = (F.size("sketch") - F.ceil(F.size("sketch") * needed) + 1).alias("prefix")
+    postings = sketches.select("id", F.explode("sketch").alias("value"), F.size("sketch").alias("retained"), prefix)
     counts = postings.groupBy("value").agg(F.count(F.lit(1)).alias("documents")).filter("documents > 1")
     shared = postings.join(counts, "value")
     rarest = Window.partitionBy("id").orderBy("documents", "value")
     alone = F.col("retained") - F.count(F.lit(1)).over(Window.partitionBy("id"))
-    prefix = F.col("retained") - F.ceil(F.col("retained") * SHARED_SHARE) + 1
     return (
         shared.withColumns({"alone": alone, "nth": F.row_number().over(rarest)})
-        .filter(F.col("nth") + F.col("alone") <= prefix)
+        .filter(F.col("nth") + F.col("alone") <= F.col("prefix"))
         .select("value", "id", "documents")
     )
 
@@ -120,6 +124,33 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: int
     return written(sides.mapInArrow(compare, sides.select("a", "b").schema), "near-duplicates")
 
 
+def _stray_pairs(strays: DataFrame, crowded: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Likely pairs of a stray and any member of a long list that it stands in.
+
+    Lists are cut into blocks, and every stray is held against each block of
+    its lists.  Sketches are compared inside the task, so only likely pairs become rows.
+    """
+    blocks = F.ceil(F.col("documents") / LIST_BLOCK)
+    side = sketches.select("id", "sketch")
+    asked = strays.join(side, "id").select("value", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"), "id", "sketch")
+    members = crowded.join(strays.select("value").distinct(), "value", "left_semi").join(side, "id")
+    members = members.select("value", F.pmod(F.xxhash64("id"), blocks).alias("block"), "id", "sketch")
+
+    def compare(asked: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
+        if len(asked) and len(members):
+            ids, sizes = members["id"].to_numpy(), members["sketch"].map(len).to_numpy()
+            values, begins = np.concatenate(members["sketch"].to_list()), np.cumsum(sizes) - sizes
+            for one, sketch in zip(asked["id"], asked["sketch"], strict=True):
+                both = np.add.reduceat(np.isin(values, sketch), begins, dtype=np.int64)
+                likely = ids[both >= MIN_ESTIMATE * np.minimum(SKETCH, sizes + len(sketch) - both)]
+                found.append(pd.DataFrame({"a": np.minimum(one, likely), "b": np.maximum(one, likely)}))
+        return pd.concat(found)
+
+    grouped = asked.groupBy("value", "block").cogroup(members.groupBy("value", "block"))
+    return grouped.applyInPandas(compare, "a bigint, b bigint").filter("a != b").distinct()
+
+
 def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs whose sketches estimate a similarity of at least ``MIN_ESTIMATE``.
 
@@ -160,10 +191,8 @@ def link_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     stars = crowded.join(typical, "value").select(F.col("leader").alias("a"), F.col("id").alias("b")).filter("a != b").distinct()
     starred = _confirm(stars, classes, texts, words)
     settled = starred.select("b").union(typical.select("leader")).distinct().toDF("id")
-    strays = crowded.join(settled, "id", "left_anti").select("value", F.col("id").alias("a"))
-    others = crowded.select("value", F.col("id").alias("b"))
-    rest = strays.join(others, "value").filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.union(starred).union(_confirm(rest, classes, texts, words))
+    strays = crowded.join(settled, "id", "left_anti")
+    links = links.union(starred).union(_confirm(_stray_pairs(strays, crowded, classes), classes, texts, words))
 
     groups = connected_components(links)
     named = classes.select("digest", F.col("id").alias("node")).join(groups, "node", "left")
