@@ -134,20 +134,20 @@ def _stray_pairs(strays: DataFrame, crowded: DataFrame, sketches: DataFrame) ->
     side = sketches.select("id", "sketch")
     asked = strays.join(side, "id").select("value", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"), "id", "sketch")
     members = crowded.join(strays.select("value").distinct(), "value", "left_semi").join(side, "id")
-    members = members.select("value", F.pmod(F.xxhash64("id"), blocks).alias("block"), "id", "sketch")
+    members = members.select("value", F.pmod(F.xxhash64("id"), blocks), "id", "sketch").toDF("list", "part", "member", "values")
 
     def compare(asked: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
         if len(asked) and len(members):
-            ids, sizes = members["id"].to_numpy(), members["sketch"].map(len).to_numpy()
-            values, begins = np.concatenate(members["sketch"].to_list()), np.cumsum(sizes) - sizes
+            ids, sizes = members["member"].to_numpy(), members["values"].map(len).to_numpy()
+            values, begins = np.concatenate(members["values"].to_list()), np.cumsum(sizes) - sizes
             for one, sketch in zip(asked["id"], asked["sketch"], strict=True):
                 both = np.add.reduceat(np.isin(values, sketch), begins, dtype=np.int64)
                 likely = ids[both >= MIN_ESTIMATE * np.minimum(SKETCH, sizes + len(sketch) - both)]
                 found.append(pd.DataFrame({"a": np.minimum(one, likely), "b": np.maximum(one, likely)}))
         return pd.concat(found)
 
-    grouped = asked.groupBy("value", "block").cogroup(members.groupBy("value", "block"))
+    grouped = asked.groupBy("value", "block").cogroup(members.groupBy("list", "part"))
     return grouped.applyInPandas(compare, "a bigint, b bigint").filter("a != b").distinct()
 
 
