@@ -69,7 +69,7 @@ def replay(spark, tmp_path_factory):
 @pytest.mark.parametrize("slices", [1, 3, 7])
 def test_stream_matches_replay(spark, tmp_path, replay, slices):
     staged = stage(spark, feed_rows(made_up_feed()), str(tmp_path / "in"), slices)
-    stream = table_stream(spark, staged, "feed_messages", "*.parquet", recursiveFileLookup="true")
+    stream = table_stream(spark, staged, "feed_messages", "*.parquet", files_per_batch=1, recursiveFileLookup="true")
     job = trending.run(spark, stream, str(tmp_path / "run"))
     assert rows_of(job.leaderboard()) == replay["board"]
     assert rows_of(job.closed_windows()) == replay["closed"]
@@ -77,6 +77,19 @@ def test_stream_matches_replay(spark, tmp_path, replay, slices):
     assert rows_of(job.late_records()) == replay["late"]
 
 
+@pytest.mark.parametrize("layout", ["hash", "partition"])
+def test_stream_reads_any_file_layout(spark, tmp_path, replay, layout):
+    """Offsets of one partition lie in several files, or a partition appears in the last file only."""
+    records = topic_frame(spark, feed_rows(made_up_feed()))
+    key = F.pmod(F.hash("offset"), F.lit(4)) if layout == "hash" else F.col("partition")
+    for i in range(4):
+        records.filter(key == i).coalesce(1).write.mode("append").parquet(str(tmp_path / "in" / "feed_messages.parquet"))
+    job = trending.run(spark, table_stream(spark, str(tmp_path / "in"), "feed_messages"), str(tmp_path / "run"))
+    assert rows_of(job.leaderboard()) == replay["board"]
+    assert rows_of(job.closed_windows()) == replay["closed"]
+    assert rows_of(job.late_records()) == replay["late"]
+
+
 def test_stream_resumes_without_loss_or_repeats(spark, tmp_path, replay):
     rows = feed_rows(made_up_feed())
     staged = str(tmp_path / "in")
@@ -86,11 +99,11 @@ def test_stream_resumes_without_loss_or_repeats(spark, tmp_path, replay):
     for i in range(2):
         os.symlink(str(tmp_path / "all" / f"step={i:03d}"), os.path.join(staged, f"step={i:03d}"))
     run = str(tmp_path / "run")
-    trending.run(spark, table_stream(spark, staged, "feed_messages", "*.parquet", recursiveFileLookup="true"),
+    trending.run(spark, table_stream(spark, staged, "feed_messages", "*.parquet", files_per_batch=1, recursiveFileLookup="true"),
                  run, flush=False)
     for i in range(2, 4):
         os.symlink(str(tmp_path / "all" / f"step={i:03d}"), os.path.join(staged, f"step={i:03d}"))
-    job = trending.run(spark, table_stream(spark, staged, "feed_messages", "*.parquet", recursiveFileLookup="true"),
+    job = trending.run(spark, table_stream(spark, staged, "feed_messages", "*.parquet", files_per_batch=1, recursiveFileLookup="true"),
                        run)
     assert rows_of(job.leaderboard()) == replay["board"]
     assert rows_of(job.closed_windows()) == replay["closed"]
@@ -103,7 +116,7 @@ def test_increment_replays_are_harmless(spark, tmp_path):
     for n, i in enumerate([2, 0, 1, 0, 2]):
         df.filter(F.col("slice") == i).drop("slice").coalesce(1).write.parquet(os.path.join(staged, f"step={n:03d}"))
     table = merge_increments(
-        spark, table_stream(spark, staged, "feed_messages", "*.parquet", recursiveFileLookup="true"),
+        spark, table_stream(spark, staged, "feed_messages", "*.parquet", files_per_batch=1, recursiveFileLookup="true"),
         str(tmp_path / "run"))
     folder = write_table(topic_frame(spark, rows), str(tmp_path / "table"), "feed_messages")
     from wordtide.plans.feed import cumulative_word_count
@@ -121,7 +134,7 @@ def test_interval_leaderboards_stream(spark, data_dir, tmp_path):
     sliced = records.withColumn("slice", F.col("offset") % 3)
     for i in range(3):
         sliced.filter(F.col("slice") == i).drop("slice").coalesce(1).write.parquet(os.path.join(staged, f"step={i}"))
-    stream = table_stream(spark, staged, "count_records", "*.parquet", recursiveFileLookup="true")
+    stream = table_stream(spark, staged, "count_records", "*.parquet", files_per_batch=1, recursiveFileLookup="true")
     job = leaderboards.run(spark, stream, str(tmp_path / "run"))
     assert rows_of(job.leaderboards()) == rows_of(periodic_leaderboard(spark, tables))
 
@@ -135,7 +148,7 @@ def test_one_message_per_batch_late_data(spark, tmp_path):
     for i, (seconds, text) in enumerate(messages):
         topic_frame(spark, feed_rows([(0, i, seconds, text)])).coalesce(1).write.parquet(
             os.path.join(staged, f"step={i}"))
-    stream = table_stream(spark, staged, "feed_messages", "*.parquet", recursiveFileLookup="true")
+    stream = table_stream(spark, staged, "feed_messages", "*.parquet", files_per_batch=1, recursiveFileLookup="true")
     job = trending.run(spark, stream, str(tmp_path / "run"), flush=False)
     closed = spark.read.parquet(str(tmp_path / "run" / "windows")).filter("closed").collect()
     by_batch = {}
@@ -176,14 +189,14 @@ def test_latest_count_table_with_deletes(spark, tmp_path):
     staged = str(tmp_path / "in")
     for i, rows in enumerate(batches):
         topic_frame(spark, count_rows(rows)).coalesce(1).write.parquet(os.path.join(staged, f"step={i}"))
-    stream = table_stream(spark, staged, "count_records", "*.parquet", recursiveFileLookup="true")
+    stream = table_stream(spark, staged, "count_records", "*.parquet", files_per_batch=1, recursiveFileLookup="true")
     table = upsert_latest_counts(spark, stream, str(tmp_path / "run"))
     assert sorted((r.word, r.cnt) for r in table.current().collect()) == [("c", 5)]
 
 
 def test_live_trigger_then_stop(spark, tmp_path, replay):
     staged = stage(spark, feed_rows(made_up_feed()), str(tmp_path / "in"), 3)
-    stream = table_stream(spark, staged, "feed_messages", "*.parquet", recursiveFileLookup="true")
+    stream = table_stream(spark, staged, "feed_messages", "*.parquet", files_per_batch=1, recursiveFileLookup="true")
     job = trending.run(spark, stream, str(tmp_path / "run"), every="1 second")
     job.query.processAllAvailable()
     job.query.stop()

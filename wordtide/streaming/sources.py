@@ -21,7 +21,7 @@ def table_stream(
     folder: str,
     name: str,
     pattern: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     **options: str,
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder``.
@@ -29,9 +29,13 @@ def table_stream(
     The table is ``<folder>/<name>.parquet``, either one file or a folder of
     part files; ``pattern`` instead selects files of ``folder`` by name (for
     example ``*.parquet`` with ``recursiveFileLookup``).  The schema is taken
-    from the table, so the stream has a fixed schema.  ``files_per_batch``
-    bounds each micro-batch; ``options`` go to the reader.
+    from the table, so the stream has a fixed schema.  A micro-batch takes all
+    files that are there, so records of one topic partition may lie in any of
+    them; ``files_per_batch`` bounds it where each file continues the one
+    before.  ``options`` go to the reader.
     """
+    if files_per_batch is not None:
+        options = options | {"maxFilesPerTrigger": str(files_per_batch)}
     if pattern is None:
         table = os.path.join(folder, f"{name}.parquet")
         found = spark.read.options(**options).parquet(table)
@@ -42,7 +46,6 @@ def table_stream(
             return (
                 spark.readStream.schema(found.schema)
                 .options(**options)
-                .option("maxFilesPerTrigger", files_per_batch)
                 .parquet(table)
             )
         pattern = f"{name}.parquet"
@@ -51,7 +54,6 @@ def table_stream(
         spark.readStream.schema(schema)
         .options(**options)
         .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
 
