@@ -18,7 +18,7 @@ import os
 import re
 import tempfile
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -145,6 +145,7 @@ class Vocabulary:
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.tokens = {number: token for token, number in [*self.ids.items(), *self.special.items()]}
         self.symbols = _byte_symbols()
+        self.merged: dict[str, list[int]] = {}
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, special tokens included."""
@@ -162,18 +163,28 @@ class Vocabulary:
             # each character is lower-cased on its own, without regard to its place in the word
             word = "".join(map(str.lower, unicodedata.normalize("NFC", word)))
         pieces = [word] if word.isascii() and word.isalpha() else self.pieces.findall(word)
-        return [i for piece in pieces for i in self._merge([self.symbols[b] for b in piece.encode()])]
+        ids: list[int] = []
+        for piece in pieces:
+            # words that differ in case or punctuation share their pieces
+            if piece not in self.merged:
+                if len(self.merged) > CACHED_WORDS:
+                    self.merged.clear()
+                self.merged[piece] = self._merge([self.symbols[b] for b in piece.encode()])
+            ids += self.merged[piece]
+        return ids
 
-    def _merge(self, parts: list[str]) -> Iterable[int]:
+    def _merge(self, parts: list[str]) -> list[int]:
         parts[-1] += self.suffix
-        rank_of, none = self.ranks.get, repeat(len(self.ranks))
-        while len(parts) > 1:
-            ranks = list(map(rank_of, zip(parts, parts[1:], strict=False), none))
-            best = min(ranks)
-            if best == len(self.ranks):
-                break
+        rank_of, none = self.ranks.get, len(self.ranks)
+        ranks = list(map(rank_of, zip(parts, parts[1:], strict=False), repeat(none)))
+        while ranks and (best := min(ranks)) < none:
             at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((parts[at - 1], parts[at]), none)
+            if at < len(ranks):
+                ranks[at] = rank_of((parts[at], parts[at + 1]), none)
         return [self.ids[part] for part in parts]
 
     def decode(self, ids: np.ndarray) -> str:
