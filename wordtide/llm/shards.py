@@ -29,8 +29,10 @@ def balanced_shards(df: DataFrame, size: str, group: str, tie: str, shards: int
     one shard if it is at most ``WHOLE_GROUP_SHARE`` of a shard; a larger one
     is cut, because shards of near equal size matter more.  Rows that are equal
     in all columns take neighbouring slots.  An empty table stays empty.
-    Columns whose names start with ``_shard_`` are reserved.
+    Columns named ``shard`` or ``slot`` are replaced; names that start with
+    ``_shard_`` are reserved.
     """
+    df = df.drop("shard", "slot")
     ranged = written(
         df.repartitionByRange(parallelism(df.sparkSession), group, tie).withColumn("_shard_part", F.spark_partition_id()),
         "shards",
