@@ -38,7 +38,10 @@ SKETCH = 64
 SHARED_SHARE = 36 / 64
 MIN_ESTIMATE = 0.6
 LONG_LIST = 48
-LIST_BLOCK = 4096
+LIST_BLOCK = 1024
+# four standard deviations below 0.8 for a sketch of this size
+FINE_SKETCH = 256
+FINE_ESTIMATE = 0.7
 
 
 def shingle_sets(chunk: Chunk, words: int) -> Iterator[np.ndarray]:
@@ -54,7 +57,7 @@ def shingle_sets(chunk: Chunk, words: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def sketch_documents(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
+def sketch_documents(df: DataFrame, key: str, text: str, words: int, size: int = SKETCH) -> DataFrame:
     """For each document: ``id``, ``n_shingles``, ``digest`` of the full set and ``sketch``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +67,7 @@ def sketch_documents(df: DataFrame, key: str, text: str, words: int) -> DataFram
                 for values in shingle_sets(chunk, words):
                     sizes.append(len(values))
                     digests.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest())
-                    sketches.append(values[:SKETCH].view(np.int64))
+                    sketches.append(values[:size].view(np.int64))
             columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "n_shingles", "digest", "sketch"])
 
@@ -124,31 +127,52 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: int
     return written(sides.mapInArrow(compare, sides.select("a", "b").schema), "near-duplicates")
 
 
-def _stray_pairs(strays: DataFrame, crowded: DataFrame, sketches: DataFrame) -> DataFrame:
+def _stray_pairs(strays: DataFrame, crowded: DataFrame, starred: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """Likely pairs of a stray and any member of a long list that it stands in.
 
     Lists are cut into blocks, and every stray is held against each block of
-    its lists.  Sketches are compared inside the task, so only likely pairs become rows.
+    its lists.  The task compares longer sketches, which hold most sets whole; these pairs are
+    exact, and one for each group of members that match the same typical member is enough.
     """
     blocks = F.ceil(F.col("documents") / LIST_BLOCK)
-    side = sketches.select("id", "sketch")
+    members = crowded.join(strays.select("value").distinct(), "value", "left_semi")
+    needed = texts.join(members.select("id").distinct(), "id", "left_semi")
+    side = written(sketch_documents(needed, "id", "text", words, FINE_SKETCH).select("id", "sketch"), "near-duplicates")
+    groups = starred.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("leader"))
     asked = strays.join(side, "id").select("value", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"), "id", "sketch")
-    members = crowded.join(strays.select("value").distinct(), "value", "left_semi").join(side, "id")
-    members = members.select("value", F.pmod(F.xxhash64("id"), blocks), "id", "sketch").toDF("list", "part", "member", "values")
+    members = members.join(side, "id").join(groups, "id", "left")
+    members = members.select("value", F.pmod(F.xxhash64("id"), blocks), "id", F.coalesce("leader", "id"), "sketch").toDF(
+        "list", "part", "member", "leader", "values"
+    )
 
     def compare(asked: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
         if len(asked) and len(members):
-            ids, sizes = members["member"].to_numpy(), members["values"].map(len).to_numpy()
-            values, begins = np.concatenate(members["values"].to_list()), np.cumsum(sizes) - sizes
-            for one, sketch in zip(asked["id"], asked["sketch"], strict=True):
-                both = np.add.reduceat(np.isin(values, sketch), begins, dtype=np.int64)
-                likely = ids[both >= MIN_ESTIMATE * np.minimum(SKETCH, sizes + len(sketch) - both)]
-                found.append(pd.DataFrame({"a": np.minimum(one, likely), "b": np.maximum(one, likely)}))
+            ids, leaders = members["member"].to_numpy(), members["leader"].to_numpy()
+            sizes, values = members["values"].map(len).to_numpy(), np.concatenate(members["values"].to_list())
+            rows = np.repeat(np.arange(len(ids)), sizes)
+            for start in range(0, len(asked), 64):
+                part = asked.iloc[start : start + 64]
+                lengths = part["sketch"].map(len).to_numpy()
+                known, place = np.unique(np.concatenate(part["sketch"].to_list()), return_inverse=True)
+                ours = np.zeros((len(part), len(known)), np.float32)
+                ours[np.repeat(np.arange(len(part)), lengths), place] = 1
+                at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+                hit = known[at] == values
+                theirs = np.zeros((len(ids), len(known)), np.float32)
+                theirs[rows[hit], at[hit]] = 1
+                both = ours @ theirs.T
+                union = lengths[:, None] + sizes - both
+                whole = (lengths[:, None] < FINE_SKETCH) & (sizes < FINE_SKETCH)
+                likely = np.where(whole, 100 * both >= SIMILAR_PERCENT * union, both >= FINE_ESTIMATE * np.minimum(FINE_SKETCH, union))
+                x, y = np.nonzero(likely & (part["id"].to_numpy()[:, None] != ids))
+                pairs = pd.DataFrame({"one": part["id"].to_numpy()[x], "other": ids[y], "group": np.where(whole[x, y], leaders[y], ids[y])})
+                pairs = pairs.sort_values("other").drop_duplicates(["one", "group"])
+                found.append(pd.DataFrame({"a": pairs[["one", "other"]].min(axis=1), "b": pairs[["one", "other"]].max(axis=1)}))
         return pd.concat(found)
 
     grouped = asked.groupBy("value", "block").cogroup(members.groupBy("list", "part"))
-    return grouped.applyInPandas(compare, "a bigint, b bigint").filter("a != b").distinct()
+    return grouped.applyInPandas(compare, "a bigint, b bigint").distinct()
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -192,7 +216,7 @@ def link_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     starred = _confirm(stars, classes, texts, words)
     settled = starred.select("b").union(typical.select("leader")).distinct().toDF("id")
     strays = crowded.join(settled, "id", "left_anti")
-    links = links.union(starred).union(_confirm(_stray_pairs(strays, crowded, classes), classes, texts, words))
+    links = links.union(starred).union(_confirm(_stray_pairs(strays, crowded, starred, texts, words), classes, texts, words))
 
     groups = connected_components(links)
     named = classes.select("digest", F.col("id").alias("node")).join(groups, "node", "left")
