@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.plans import approx, counts, feed, files, late
+from wordtide.plans import approx, counts, feed, files, insights, late
 from wordtide.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -71,6 +71,13 @@ JOBS: dict[str, Job] = {
     # approximate and pane-based leaderboards
     "approx_cumulative_top_words": approx.approx_cumulative_top_words,
     "approx_trending_keywords": approx.approx_trending_keywords,
+    # explanations of leaderboards, files and requests
+    "leaderboard_movers": insights.leaderboard_movers,
+    "surging_keywords": insights.surging_keywords,
+    "trending_keyword_sources": insights.trending_keyword_sources,
+    "distinctive_file_keywords": insights.distinctive_file_keywords,
+    "keyword_request_latency": insights.keyword_request_latency,
+    "late_count_corrections": insights.late_count_corrections,
     # streaming jobs (run until caught up, then return what they published)
     "trending_keywords_stream": streams.trending_keywords_stream,
     "closed_window_counts_stream": streams.closed_window_counts,
