@@ -132,3 +132,11 @@ def test_document_keywords_are_per_file(spark, scratch_dir):
     assert rows == [("a", 1, "zed", 3), ("b", 1, "zed", 3)]
     reports = {r.path: r.report for r in files.document_reports(spark, tables).collect()}
     assert reports == {"a": "zed ==> 3\n", "b": "zed ==> 3\n", "c": ""}
+
+
+def test_start_offsets_reach_the_scan(spark, scratch_dir):
+    tables = feed_table(spark, scratch_dir, [(p, o, 100.0 + o, "go") for p in range(3) for o in range(4)])
+    rows = feed.read_text_topic(spark, tables, {0: 2, 1: 9})
+    assert sorted((r.partition, r.offset) for r in rows.collect()) == [(0, 2), (0, 3), (2, 0), (2, 1), (2, 2), (2, 3)]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(offset,2)" in plan

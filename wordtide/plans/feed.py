@@ -77,11 +77,10 @@ def read_text_topic(
     """
     feed_table = read_table(spark, tables_dir, "feed_messages")
     if start_offsets:
-        start = F.coalesce(
-            F.element_at(F.create_map(*[F.lit(x) for kv in start_offsets.items() for x in kv]), F.col("partition")),
-            F.lit(None).cast("bigint"),
-        )
-        feed_table = feed_table.filter(start.isNull() | (F.col("offset") >= start))
+        wanted = ~F.col("partition").isin(list(start_offsets))
+        for partition, offset in start_offsets.items():
+            wanted |= (F.col("partition") == partition) & (F.col("offset") >= offset)
+        feed_table = feed_table.filter(wanted)
     return topics.decoded_messages(feed_table).select(*MESSAGE, "ts", "key", "value")
 
 
