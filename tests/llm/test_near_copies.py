@@ -10,22 +10,51 @@ def shingles(text):
     return {tuple(words[i : i + 4]) for i in range(len(words) - 3)}
 
 
+def components_by_brute_force(texts):
+    sets = [shingles(text) for text in texts]
+    component = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and component[i] != component[j]:
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    return dict(enumerate(component))
+
+
+def components(spark, texts):
+    rows = link_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    return {r.doc_id: r.component_id for r in rows}
+
+
 def test_large_group_of_near_copies_matches_brute_force(spark):
     # made-up copies of one text with up to eleven replaced words
     rng = random.Random(5)
     base = [f"w{rng.randrange(5000)}" for _ in range(150)]
-    docs = []
-    for i in range(300):
+    texts = []
+    for _ in range(300):
         words = list(base)
         for _ in range(rng.randrange(12)):
             words[rng.randrange(150)] = f"x{rng.randrange(10**6)}"
-        docs.append((i, " ".join(words)))
-    sets = [shingles(text) for _, text in docs]
-    component = list(range(len(docs)))
-    for i in range(len(docs)):
-        for j in range(i):
-            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and component[i] != component[j]:
-                low, high = sorted((component[i], component[j]))
-                component = [low if c == high else c for c in component]
-    rows = link_near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
-    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(component))
+        texts.append(" ".join(words))
+    assert components(spark, texts) == components_by_brute_force(texts)
+
+
+def test_two_large_groups_joined_by_one_pair_only(spark):
+    # made-up: twelve replaced words part the groups, and two texts between them are the only bridge
+    base = [f"w{i}" for i in range(200)]
+
+    def text(replaced, own=None):
+        words = list(base)
+        for n in range(replaced):
+            words[8 * n + 4] = f"r{n}"
+        if own is not None:
+            words[110 + own] = f"own{own}"
+        return " ".join(words)
+
+    groups = [text(0, i) for i in range(60)] + [text(12, i) for i in range(60)]
+    expected = components_by_brute_force(groups)
+    assert set(expected.values()) == {0, 60}
+    assert components(spark, groups) == expected
+    joined = [*groups, text(4), text(8)]
+    assert set(components_by_brute_force(joined).values()) == {0}
+    assert set(components(spark, joined).values()) == {0}

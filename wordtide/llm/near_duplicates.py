@@ -11,8 +11,8 @@ all shingles, and a sketch keeps the smallest values of a set.
 4. The exact similarity of the full sets confirms a link.
 
 A list that holds very many documents is not expanded into pairs.  Its members
-are compared with its most typical member first, and only those that match
-none of their lists' typical members are compared with all members.
+are compared with its most typical member first.  Those that no chain of links
+joins to the largest component of the list are then compared with all members.
 """
 
 from __future__ import annotations
@@ -127,28 +127,38 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: int
     return written(sides.mapInArrow(compare, sides.select("a", "b").schema), "near-duplicates")
 
 
-def _stray_pairs(strays: DataFrame, crowded: DataFrame, starred: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """Likely pairs of a stray and any member of a long list that it stands in.
+def _strays(placed: DataFrame) -> DataFrame:
+    """Those rows (value, id, documents, component) whose component isn't the largest of their list.
+
+    Of two members in different components at least one is such a stray, so no pair is lost when
+    strays alone are held against their lists.
+    """
+    sizes = placed.groupBy("value", "component").agg(F.count(F.lit(1)).alias("members"))
+    largest = sizes.groupBy("value").agg(F.max_by("component", F.struct("members", "component")).alias("largest"))
+    return placed.join(largest, "value").filter("component != largest").drop("largest")
+
+
+def _stray_pairs(strays: DataFrame, placed: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Likely pairs of a stray and members of its long lists that stand in another component.
 
     Lists are cut into blocks, and every stray is held against each block of
     its lists.  The task compares longer sketches, which hold most sets whole; these pairs are
-    exact, and one for each group of members that match the same typical member is enough.
+    exact, and one for each component is enough.
     """
     blocks = F.ceil(F.col("documents") / LIST_BLOCK)
-    members = crowded.join(strays.select("value").distinct(), "value", "left_semi")
+    members = placed.join(strays.select("value").distinct(), "value", "left_semi")
     needed = texts.join(members.select("id").distinct(), "id", "left_semi")
     side = written(sketch_documents(needed, "id", "text", words, FINE_SKETCH).select("id", "sketch"), "near-duplicates")
-    groups = starred.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("leader"))
-    asked = strays.join(side, "id").select("value", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"), "id", "sketch")
-    members = members.join(side, "id").join(groups, "id", "left")
-    members = members.select("value", F.pmod(F.xxhash64("id"), blocks), "id", F.coalesce("leader", "id"), "sketch").toDF(
-        "list", "part", "member", "leader", "values"
+    block = F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block")
+    asked = strays.join(side, "id").select("value", block, "id", "component", "sketch")
+    members = members.join(side, "id").select("value", F.pmod(F.xxhash64("id"), blocks), "id", "component", "sketch").toDF(
+        "list", "part", "member", "group", "values"
     )
 
     def compare(asked: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
         if len(asked) and len(members):
-            ids, leaders = members["member"].to_numpy(), members["leader"].to_numpy()
+            ids, groups = members["member"].to_numpy(), members["group"].to_numpy()
             sizes, values = members["values"].map(len).to_numpy(), np.concatenate(members["values"].to_list())
             rows = np.repeat(np.arange(len(ids)), sizes)
             for start in range(0, len(asked), 64):
@@ -165,9 +175,9 @@ def _stray_pairs(strays: DataFrame, crowded: DataFrame, starred: DataFrame, text
                 union = lengths[:, None] + sizes - both
                 whole = (lengths[:, None] < FINE_SKETCH) & (sizes < FINE_SKETCH)
                 likely = np.where(whole, 100 * both >= SIMILAR_PERCENT * union, both >= FINE_ESTIMATE * np.minimum(FINE_SKETCH, union))
-                x, y = np.nonzero(likely & (part["id"].to_numpy()[:, None] != ids))
-                pairs = pd.DataFrame({"one": part["id"].to_numpy()[x], "other": ids[y], "group": np.where(whole[x, y], leaders[y], ids[y])})
-                pairs = pairs.sort_values("other").drop_duplicates(["one", "group"])
+                x, y = np.nonzero(likely & (part["component"].to_numpy()[:, None] != groups))
+                pairs = pd.DataFrame({"one": part["id"].to_numpy()[x], "other": ids[y], "group": np.where(whole[x, y], groups[y], ids[y]), "whole": whole[x, y]})
+                pairs = pairs.sort_values("other").drop_duplicates(["one", "group", "whole"])
                 found.append(pd.DataFrame({"a": pairs[["one", "other"]].min(axis=1), "b": pairs[["one", "other"]].max(axis=1)}))
         return pd.concat(found)
 
@@ -214,11 +224,13 @@ def link_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     typical = crowded.join(standing, "id").groupBy("value").agg(F.max_by("id", F.struct("lists", -F.col("id"))).alias("leader"))
     stars = crowded.join(typical, "value").select(F.col("leader").alias("a"), F.col("id").alias("b")).filter("a != b").distinct()
     starred = _confirm(stars, classes, texts, words)
-    settled = starred.select("b").union(typical.select("leader")).distinct().toDF("id")
-    strays = crowded.join(settled, "id", "left_anti")
-    links = links.union(starred).union(_confirm(_stray_pairs(strays, crowded, starred, texts, words), classes, texts, words))
+    linked = connected_components(links.union(starred))
+    placed = crowded.join(linked.withColumnRenamed("node", "id"), "id", "left")
+    placed = written(placed.withColumn("component", F.coalesce("component", "id")), "near-duplicates")
+    strays = written(_strays(placed), "near-duplicates")
+    found = _confirm(_stray_pairs(strays, placed, texts, words), classes, texts, words)
 
-    groups = connected_components(links)
+    groups = connected_components(linked.select(F.col("component").alias("a"), F.col("node").alias("b")).union(found))
     named = classes.select("digest", F.col("id").alias("node")).join(groups, "node", "left")
     named = named.select("digest", F.coalesce("component", "node").alias("component"))
     return sketched.join(named, "digest", "left").select(
