@@ -10,9 +10,11 @@ all shingles, and a sketch keeps the smallest values of a set.
 3. The sketch of the union estimates the similarity and drops clear misses.
 4. The exact similarity of the full sets confirms a link.
 
-A list that holds very many documents is not expanded into pairs.  Its members
-are compared with its most typical member first.  Those that no chain of links
-joins to the largest component of the list are then compared with all members.
+A list that holds very many documents is not expanded into pairs.  Long lists with
+the same most typical member hold much the same documents and form one crowd.
+Its members are compared with the typical member first, then with the closest of some others.
+Those that no chain of links joins to the largest component of the crowd are
+compared with all members.
 """
 
 from __future__ import annotations
@@ -38,7 +40,8 @@ SKETCH = 64
 SHARED_SHARE = 36 / 64
 MIN_ESTIMATE = 0.6
 LONG_LIST = 48
-LIST_BLOCK = 1024
+CROWD_BLOCK = 1024
+MEETINGS = 16
 # four standard deviations below 0.8 for a sketch of this size
 FINE_SKETCH = 256
 FINE_ESTIMATE = 0.7
@@ -106,7 +109,7 @@ def _candidates(lists: DataFrame) -> DataFrame:
 
 def _confirm(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """Those pairs (a, b) whose full sets are similar."""
-    near = written(_likely(pairs, sketches), "near-duplicates")
+    near = written(_likely(pairs, sketches).select("a", "b"), "near-duplicates")
     wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     needed = written(texts.join(wanted, "id"), "near-duplicates")
     sides = near.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
@@ -127,32 +130,55 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: int
     return written(sides.mapInArrow(compare, sides.select("a", "b").schema), "near-duplicates")
 
 
-def _strays(placed: DataFrame) -> DataFrame:
-    """Those rows (value, id, documents, component) whose component isn't the largest of their list.
+def _crowds(lists: DataFrame) -> DataFrame:
+    """Rows (crowd, id, documents): the members of all long lists that share a most typical member.
 
-    Of two members in different components at least one is such a stray, so no pair is lost when
-    strays alone are held against their lists.
+    The typical member of a list is the one that stands in most long lists; it names the crowd.
     """
-    sizes = placed.groupBy("value", "component").agg(F.count(F.lit(1)).alias("members"))
-    largest = sizes.groupBy("value").agg(F.max_by("component", F.struct("members", "component")).alias("largest"))
-    return placed.join(largest, "value").filter("component != largest").drop("largest")
+    long = lists.filter(F.col("documents") > LONG_LIST)
+    standing = long.groupBy("id").agg(F.count(F.lit(1)).alias("lists"))
+    typical = long.join(standing, "id").groupBy("value").agg(F.max_by("id", F.struct("lists", -F.col("id"))).alias("crowd"))
+    members = written(long.join(typical, "value").select("crowd", "id").distinct(), "near-duplicates")
+    return members.join(members.groupBy("crowd").agg(F.count(F.lit(1)).alias("documents")), "crowd")
 
 
-def _stray_pairs(strays: DataFrame, placed: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """Likely pairs of a stray and members of its long lists that stand in another component.
+def _placed(crowds: DataFrame, linked: DataFrame) -> DataFrame:
+    """Members of crowds with their component, and whether they are strays: not in the crowd's largest.
 
-    Lists are cut into blocks, and every stray is held against each block of
-    its lists.  The task compares longer sketches, which hold most sets whole; these pairs are
+    Of two members in different components at least one is a stray, so no pair is lost when strays
+    alone are held against their crowds.
+    """
+    placed = crowds.join(linked.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = written(placed, "near-duplicates")
+    sizes = placed.groupBy("crowd", "component").agg(F.count(F.lit(1)).alias("members"))
+    largest = sizes.groupBy("crowd").agg(F.max_by("component", F.struct("members", "component")).alias("largest"))
+    placed = placed.join(largest, "crowd").withColumn("stray", F.col("component") != F.col("largest")).drop("largest")
+    return written(placed, "near-duplicates")
+
+
+def _closest_met(placed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each stray with the most similar of up to ``MEETINGS`` members of its crowds' largest components."""
+    some = placed.filter("NOT stray").groupBy("crowd", F.pmod(F.xxhash64("id"), F.lit(MEETINGS))).agg(F.max("id").alias("a"))
+    met = placed.filter("stray").join(some, "crowd").select("a", F.col("id").alias("b")).distinct()
+    return _likely(met, sketches).groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b")
+
+
+def _stray_pairs(placed: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Likely pairs of a stray and members of its crowds that stand in another component.
+
+    Crowds are cut into blocks, and every stray is held against each block of
+    its crowds.  The task compares longer sketches, which hold most sets whole; these pairs are
     exact, and one for each component is enough.
     """
-    blocks = F.ceil(F.col("documents") / LIST_BLOCK)
-    members = placed.join(strays.select("value").distinct(), "value", "left_semi")
+    blocks = F.ceil(F.col("documents") / CROWD_BLOCK)
+    strays = placed.filter("stray")
+    members = placed.join(strays.select("crowd").distinct(), "crowd", "left_semi")
     needed = texts.join(members.select("id").distinct(), "id", "left_semi")
     side = written(sketch_documents(needed, "id", "text", words, FINE_SKETCH).select("id", "sketch"), "near-duplicates")
     block = F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block")
-    asked = strays.join(side, "id").select("value", block, "id", "component", "sketch")
-    members = members.join(side, "id").select("value", F.pmod(F.xxhash64("id"), blocks), "id", "component", "sketch").toDF(
-        "list", "part", "member", "group", "values"
+    asked = strays.join(side, "id").select("crowd", block, "id", "component", "sketch")
+    members = members.join(side, "id").select("crowd", F.pmod(F.xxhash64("id"), blocks), "id", "component", "sketch").toDF(
+        "other_crowd", "part", "member", "group", "values"
     )
 
     def compare(asked: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
@@ -181,12 +207,12 @@ def _stray_pairs(strays: DataFrame, placed: DataFrame, texts: DataFrame, words:
                 found.append(pd.DataFrame({"a": pairs[["one", "other"]].min(axis=1), "b": pairs[["one", "other"]].max(axis=1)}))
         return pd.concat(found)
 
-    grouped = asked.groupBy("value", "block").cogroup(members.groupBy("list", "part"))
+    grouped = asked.groupBy("crowd", "block").cogroup(members.groupBy("other_crowd", "part"))
     return grouped.applyInPandas(compare, "a bigint, b bigint").distinct()
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs whose sketches estimate a similarity of at least ``MIN_ESTIMATE``.
+    """Pairs whose sketches estimate a similarity of at least ``MIN_ESTIMATE``, with the estimate.
 
     The smallest values of both sketches together are a sketch of the union;
     the share of them that both sets hold estimates the similarity.
@@ -196,7 +222,7 @@ def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     both = F.size(F.array_intersect("sketch_a", "sketch_b"))
     union = F.least(F.lit(SKETCH), F.size(F.array_union("sketch_a", "sketch_b")))
     fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR_PERCENT
-    return joined.filter(fits & (both >= union * MIN_ESTIMATE)).select("a", "b")
+    return joined.filter(fits & (both >= union * MIN_ESTIMATE)).select("a", "b", (both / union).alias("estimate"))
 
 
 def link_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
@@ -219,18 +245,14 @@ def link_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     lists = written(_rare_postings(classes), "near-duplicates")
     links = _confirm(_candidates(lists), classes, texts, words)
 
-    crowded = lists.filter(F.col("documents") > LONG_LIST)
-    standing = crowded.groupBy("id").agg(F.count(F.lit(1)).alias("lists"))
-    typical = crowded.join(standing, "id").groupBy("value").agg(F.max_by("id", F.struct("lists", -F.col("id"))).alias("leader"))
-    stars = crowded.join(typical, "value").select(F.col("leader").alias("a"), F.col("id").alias("b")).filter("a != b").distinct()
-    starred = _confirm(stars, classes, texts, words)
-    linked = connected_components(links.union(starred))
-    placed = crowded.join(linked.withColumnRenamed("node", "id"), "id", "left")
-    placed = written(placed.withColumn("component", F.coalesce("component", "id")), "near-duplicates")
-    strays = written(_strays(placed), "near-duplicates")
-    found = _confirm(_stray_pairs(strays, placed, texts, words), classes, texts, words)
-
-    groups = connected_components(linked.select(F.col("component").alias("a"), F.col("node").alias("b")).union(found))
+    crowds = written(_crowds(lists), "near-duplicates")
+    typical = crowds.filter("crowd != id").select(F.col("crowd").alias("a"), F.col("id").alias("b"))
+    groups = connected_components(links.union(_confirm(typical, classes, texts, words)))
+    met = _closest_met(_placed(crowds, groups), classes)
+    groups = connected_components(groups.union(_confirm(met, classes, texts, words)), *groups.columns)
+    rest = _stray_pairs(_placed(crowds, groups), texts, words)
+    groups = connected_components(groups.union(_confirm(rest, classes, texts, words)), *groups.columns)
+
     named = classes.select("digest", F.col("id").alias("node")).join(groups, "node", "left")
     named = named.select("digest", F.coalesce("component", "node").alias("component"))
     return sketched.join(named, "digest", "left").select(
