@@ -5,12 +5,16 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.tables import feed_rows, topic_frame, write_table
+from tests.tables import count_rows, feed_rows, topic_frame, write_table
+from wordtide.functions.codec import decode_count
 from wordtide.plans import late
 from wordtide.streaming import trending
+from wordtide.streaming.jobs import running_max_count_stream
 from wordtide.streaming.sources import table_stream
+from wordtide.streaming.state import BatchTables
 from wordtide.streaming.upsert import merge_increments
 
 WORDS = ["spark", "tick", "data", "zed", "the", "i", "flow"]
@@ -176,7 +180,6 @@ def test_processing_time_stamps(spark, data_dir):
 
 
 def test_latest_count_table_with_deletes(spark, tmp_path):
-    from tests.tables import count_rows
     from wordtide.streaming.upsert import upsert_latest_counts
 
     # made-up count records: a delete, an older record after the delete, a
@@ -202,3 +205,50 @@ def test_live_trigger_then_stop(spark, tmp_path, replay):
     job.query.stop()
     job.flush()
     assert rows_of(job.leaderboard()) == replay["board"]
+
+
+def test_missing_state_version_is_an_error(spark, tmp_path):
+    tables = BatchTables(spark, str(tmp_path))
+    assert tables.version("state", -1, "word string").count() == 0
+    with pytest.raises(AnalysisException):
+        tables.version("state", 3, "word string")
+
+
+def test_windows_wait_for_a_partition_that_appears_late(spark, tmp_path, replay):
+    records = topic_frame(spark, feed_rows(made_up_feed()))
+    staged = str(tmp_path / "in")
+    for i in range(3):
+        records.filter(F.col("partition") == i).coalesce(1).write.parquet(os.path.join(staged, f"step={i}"))
+    stream = table_stream(spark, staged, "feed_messages", "*.parquet", files_per_batch=1, recursiveFileLookup="true")
+    job = trending.run(spark, stream, str(tmp_path / "run"), partitions=3)
+    assert rows_of(job.leaderboard()) == replay["board"]
+    assert rows_of(job.closed_windows()) == replay["closed"]
+
+
+def test_resumed_run_forgets_the_earlier_flush(spark, tmp_path, replay):
+    stage(spark, feed_rows(made_up_feed()), str(tmp_path / "all"), 4)
+    staged = tmp_path / "in"
+    staged.mkdir()
+    for part in (range(2), range(2, 4)):
+        for i in part:
+            os.symlink(str(tmp_path / "all" / f"step={i:03d}"), str(staged / f"step={i:03d}"))
+        stream = table_stream(spark, str(staged), "feed_messages", "*.parquet", files_per_batch=1, recursiveFileLookup="true")
+        job = trending.run(spark, stream, str(tmp_path / "run"))
+    assert rows_of(job.leaderboard()) == replay["board"]
+    assert rows_of(job.closed_windows()) == replay["closed"]
+    sent = job.published().select(F.col("key").cast("string"), decode_count(F.col("value")))
+    assert rows_of(sent) == rows_of(job.emitted().select("word", "cnt"))
+
+
+def test_only_risen_maxima_are_published(spark, tmp_path):
+    batches = [[(0, 1, 1.0, "a", 9), (0, 2, 1.0, "b", 2)], [(0, 3, 2.0, "a", 3), (0, 4, 2.0, "b", 5)]]
+    for i, rows in enumerate(batches):
+        topic_frame(spark, count_rows(rows)).coalesce(1).write.parquet(str(tmp_path / f"{i}.parquet"))
+    folder = str(tmp_path)
+    sent = []
+    final = running_max_count_stream(
+        spark, folder, publish_changes=lambda df: sent.append(sorted(tuple(r) for r in df.collect())),
+        pattern="part-*.parquet", files_per_batch=1, recursiveFileLookup="true",
+    )
+    assert sent == [[("a", 9), ("b", 2)], [("b", 5)]]
+    assert rows_of(final) == Counter([("a", 9), ("b", 5)])

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.config import DEFAULTS, KeywordSettings
@@ -80,11 +80,35 @@ def publish_cumulative(
                     out, count_topic, brokers, replace)
 
 
+def publish_changelog(
+    spark: SparkSession,
+    tables_dir: str,
+    out: str,
+    settings: KeywordSettings = DEFAULTS,
+    brokers: str | None = None,
+    count_topic: str = "word-counts",
+    replace: bool = False,
+) -> None:
+    """The count changelog as count-topic records: one (word, count so far)
+    for every occurrence of a keyword."""
+    publish_records(topics.count_topic_records(feed.cumulative_keywords_changelog(spark, tables_dir, settings)),
+                    out, count_topic, brokers, replace)
+
+
+def epoch_hour(time: Column) -> Column:
+    """Hours since the epoch.
+
+    Names the partitions of leaderboards: the text of a local hour would
+    stand for two hours when clocks go back.
+    """
+    return F.floor(F.unix_seconds(time) / 3600)
+
+
 def write_leaderboards(boards: DataFrame, path: str, replace: bool = False) -> None:
     """Per-interval leaderboards partitioned by hour: with ``replace``,
     rewriting an hour replaces its intervals' leaderboards, never duplicates
     them."""
-    hourly = boards.withColumn("hour", F.date_trunc("hour", F.col("interval_start")))
+    hourly = boards.withColumn("hour", epoch_hour(F.col("interval_start")))
     write_table(hourly, path, ["hour"], replace)
 
 

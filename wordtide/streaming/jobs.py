@@ -145,18 +145,24 @@ def running_max_count_stream(
     tables_dir: str,
     run_id: str | None = None,
     publish_changes: Callable[[DataFrame], None] | None = None,
+    pattern: str | None = None,
+    **options: str | int,
 ) -> DataFrame:
     """Largest count per word of the count topic, published when it rises."""
     root = run_folder(spark, "running_max_count_stream", run_id)
     tables = BatchTables(spark, root)
-    records = table_stream(spark, tables_dir, "count_records")
+    records = table_stream(spark, tables_dir, "count_records", pattern, **options)
     valid = records.filter(topics.count_record_problem().isNull()).select(
         decode_utf8(F.col("key")).alias("word"), decode_count(F.col("value")).alias("cnt")
     )
     maxima = valid.groupBy("word").agg(F.max("cnt").alias("max_cnt"))
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        tables.write("changes", changed, batch_id)
+    def publish(touched: DataFrame, batch_id: int) -> None:
+        # the stream hands over every word of the batch, risen or not
+        earlier = tables.before("changes", batch_id, "word string, max_cnt bigint")
+        earlier = earlier.groupBy("word").agg(F.max("max_cnt").alias("earlier"))
+        risen = F.col("earlier").isNull() | (F.col("max_cnt") > F.col("earlier"))
+        tables.write("changes", touched.join(earlier, "word", "left").filter(risen).drop("earlier"), batch_id)
         if publish_changes is not None:
             publish_changes(tables.version("changes", batch_id, "word string, max_cnt bigint"))
 

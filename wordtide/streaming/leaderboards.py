@@ -23,12 +23,12 @@ from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.functions.codec import decode_count
 from wordtide.functions.text import decode_utf8
 from wordtide.operators import ranking, tokens, windows
-from wordtide.plans.publish import write_table
+from wordtide.plans.publish import epoch_hour, write_table
 from wordtide.session import ensure_checkpoint_dir
 from wordtide.sources import topics
 from wordtide.streaming.sources import for_each_batch
 
-PEAKS = "interval_start timestamp, word string, cnt bigint, hour timestamp"
+PEAKS = "interval_start timestamp, word string, cnt bigint, hour bigint"
 BOARDS = "interval_start timestamp, rank bigint, word string, cnt bigint"
 
 
@@ -56,7 +56,7 @@ class IntervalLeaderboards:
             decode_utf8(F.col("key")).alias("word"),
             decode_count(F.col("value")).alias("cnt"),
         )
-        hour = F.date_trunc("hour", F.col("interval_start")).alias("hour")
+        hour = epoch_hour(F.col("interval_start")).alias("hour")
         step = (
             ranking.peak_per_word(tokens.drop_empty_words(valid), ["interval_start"])
             .select("interval_start", "word", "cnt", hour)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,20 +33,26 @@ class BatchTables:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
 
     def version(self, name: str, batch_id: int, schema: StructType | str) -> DataFrame:
-        """The table as written by ``batch_id``; empty before the first batch."""
+        """The table as written by ``batch_id``; empty before the first batch.
+
+        A version that is missing after that is an error: going on with an
+        empty one would silently reset the state.
+        """
         if batch_id < 0:
             return self.spark.createDataFrame([], schema)
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name, batch_id))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name, batch_id))
+
+    def all_batches(self, name: str, schema: StructType | str, where: Column | None = None) -> DataFrame:
+        """Every batch's rows of an output table (without the batch column).
 
-    def all_batches(self, name: str, schema: StructType | str) -> DataFrame:
-        """Every batch's rows of an output table (without the batch column)."""
+        ``where`` selects batches by their id, the column ``batch``.
+        """
         try:
             df = self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
+        if where is not None:
+            df = df.filter(where)
         return df.select(*[f.name for f in self.spark.createDataFrame([], schema).schema.fields])
 
     def before(self, name: str, batch_id: int, schema: StructType | str) -> DataFrame:
@@ -60,15 +66,15 @@ class BatchTables:
         cols = [f.name for f in self.spark.createDataFrame([], schema).schema.fields]
         return df.filter(F.col("batch") < batch_id).select(*cols)
 
-    def last_batch(self, name: str) -> int | None:
-        """Id of the newest batch that wrote ``name`` (one small aggregate)."""
+    def last_batch(self, name: str, where: Column | None = None) -> int | None:
+        """Id of the newest batch, of those that ``where`` selects, that wrote rows of ``name``."""
         try:
             df = self.spark.read.parquet(self.path(name))
         except AnalysisException:
             return None
         if "batch" not in df.columns:
             return None
-        return df.select(F.max("batch")).first()[0]
+        return (df if where is None else df.filter(where)).select(F.max("batch")).first()[0]
 
     def latest(self, name: str, schema: StructType | str) -> DataFrame:
         """The version written by the newest batch of ``name``."""

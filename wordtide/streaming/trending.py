@@ -24,14 +24,16 @@ emits a window once no partition can still add to it: when every partition's
 stream time has passed its end plus the grace period.  It publishes:
 
 closed rows   every emitted (window, word, cnt), once
-kept rows     those with count >= min_count and no stop word: the records
-              for the count topic, handed to ``publish``
+``published`` those with count >= min_count and no stop word, encoded as
+              records of the count topic; ``publish`` receives them too
 ``metrics``   per emitted window: number of kept pairs and largest count
 ``late``      the audit of records that were late for some of their windows
 
 ``flush`` ends a replay: windows that the newest record of the whole input
 has closed are emitted even if some partition never caught up, exactly as a
-table replay defines them.  A live stream never needs it.
+table replay defines them.  A live stream never needs it.  When a flushed run
+is resumed, it goes on from its last batch, and the results of the old flush
+no longer count.
 
 The leaderboard is maintained incrementally: a word's peak only rises, so
 the new top-k is the top-k of the old board and the batch's kept counts.
@@ -43,7 +45,7 @@ import datetime
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,6 +62,8 @@ WINDOWS = OPEN + ", closed boolean"
 BOARD = "rank bigint, word string, cnt bigint"
 METRICS = "window_start timestamp, pairs bigint, max_cnt bigint"
 LATE = "topic string, partition int, offset bigint, timestamp timestamp, stream_time timestamp, missed int"
+COUNT_RECORDS = "key binary, value binary"
+# the flush after batch k is written as batch FLUSH_BATCH + k
 FLUSH_BATCH = 1 << 62
 
 
@@ -73,8 +77,10 @@ class TrendingStream:
         settings: KeywordSettings = DEFAULTS,
         processing_time: bool = False,
         idle_after: int | None = None,
+        partitions: int | None = None,
     ) -> None:
         self.spark = spark
+        self.partitions = partitions
         self.processing_time = processing_time
         self.idle_after = idle_after
         self.settings = settings
@@ -117,6 +123,7 @@ class TrendingStream:
         self.tables.write("windows", flagged, batch_id)
         closed = self.tables.version("windows", batch_id, WINDOWS).filter("closed").drop("closed")
         kept = self._kept(closed)
+        self.tables.write("published", topics.count_topic_records(kept), batch_id)
         if self.publish is not None:
             self.publish(kept)
         metrics = kept.groupBy("window_start").agg(
@@ -168,6 +175,10 @@ class TrendingStream:
                 F.col("max_ts") >= newest - F.make_dt_interval(secs=F.lit(self.idle_after))
             )
         settled = active.select(F.min("max_ts")).scalar()
+        if self.partitions is not None:
+            # a partition that has sent nothing yet may still add to any window
+            seen = progress_next.select(F.count(F.lit(1))).scalar()
+            settled = F.when(seen >= self.partitions, settled)
         merged = (
             open_prev.unionByName(step)
             .groupBy("window_start", "window_end", "word")
@@ -195,25 +206,42 @@ class TrendingStream:
         done = F.lit(True) if drain else F.coalesce(
             F.col("window_end") + F.make_dt_interval(secs=F.lit(self.settings.grace)) <= newest, F.lit(False)
         )
-        self._emit(pending.withColumn("closed", done), self.tables.version("board", last, BOARD), FLUSH_BATCH)
+        self._emit(pending.withColumn("closed", done), self.tables.version("board", last, BOARD), FLUSH_BATCH + last)
 
     # ------------------------------------------------------------ results
+    def _flush_id(self) -> int:
+        """The id that a flush after the newest batch has."""
+        last = self.tables.last_batch("progress")
+        return FLUSH_BATCH + (-1 if last is None else last)
+
+    def _valid(self) -> Column:
+        """Selects all batches and the flush after the newest one."""
+        return (F.col("batch") < FLUSH_BATCH) | (F.col("batch") == self._flush_id())
+
+    def _output(self, name: str, schema: str) -> DataFrame:
+        return self.tables.all_batches(name, schema, self._valid())
+
     def leaderboard(self) -> DataFrame:
-        return self.tables.latest("board", BOARD)
+        newest = self.tables.last_batch("board", self._valid())
+        return self.tables.version("board", -1 if newest is None else newest, BOARD)
 
     def closed_windows(self) -> DataFrame:
-        return self.tables.all_batches("windows", WINDOWS).filter("closed").drop("closed")
+        return self._output("windows", WINDOWS).filter("closed").drop("closed")
+
+    def published(self) -> DataFrame:
+        """The records sent to the count topic."""
+        return self._output("published", COUNT_RECORDS)
 
     def emitted(self) -> DataFrame:
         return self._kept(self.closed_windows())
 
     def all_windows(self) -> DataFrame:
         """Closed windows plus the ones still open after the flush."""
-        still_open = self.tables.version("windows", FLUSH_BATCH, WINDOWS).filter(~F.col("closed")).drop("closed")
+        still_open = self.tables.version("windows", self._flush_id(), WINDOWS).filter(~F.col("closed")).drop("closed")
         return self.closed_windows().unionByName(still_open)
 
     def metrics(self) -> DataFrame:
-        return self.tables.all_batches("metrics", METRICS)
+        return self._output("metrics", METRICS)
 
     def late_records(self) -> DataFrame:
         return self.tables.all_batches("late", LATE)
@@ -229,6 +257,7 @@ def run(
     publish: Callable[[DataFrame], None] | None = None,
     idle_after: int | None = None,
     every: str | None = None,
+    partitions: int | None = None,
 ) -> TrendingStream:
     """Run the keyword stream over ``feed`` (a streaming DataFrame of topic
     records) until it has caught up; with ``flush`` finish it as a replay.
@@ -238,9 +267,11 @@ def run(
     drains every pending window.  ``publish`` receives each batch's emitted
     counts (for example to send them to the count topic).  With ``every``
     (for example "4 seconds") the stream keeps running: the started query is
-    ``job.query`` and no flush happens.
+    ``job.query`` and no flush happens.  ``partitions`` is the number of
+    partitions of the topic, where it is known: no window closes before each
+    of them has sent a record.
     """
-    job = TrendingStream(spark, run_root, settings, processing_time, idle_after)
+    job = TrendingStream(spark, run_root, settings, processing_time, idle_after, partitions)
     job.publish = publish
     job.query = for_each_batch(feed, job.process, run_root, every)
     if every is not None:
