@@ -42,6 +42,40 @@ def test_repeated_passages_are_found_and_cut(documents):
     assert cut[5] is None and len(cut) == 10
 
 
+def test_partial_copies_do_not_hide_a_repeated_passage(spark):
+    # made-up texts: for each passage two full copies, and between them copies of its first and last words
+    texts, expected = [], {}
+    for n in range(40):
+        passage, own = prose(100 + n, 50 + n % 6), [prose(1000 + 10 * n + i, 30) for i in range(8)]
+        parts = [passage, passage[:48], passage[-45:], passage]
+        first = len(texts)
+        texts += [" ".join(own[2 * i] + part + own[2 * i + 1]) for i, part in enumerate(parts)]
+        expected[first + 3] = (30, len(passage), first, 30)
+    found = repeats.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == expected and len(found) == len(expected)
+
+
+def test_repeated_words_match_brute_force(spark):
+    # made-up texts, cut together from a few sources so that many of them share parts of every length
+    rng, sources = random.Random(8), [prose(50 + n, 160) for n in range(3)]
+    texts = []
+    for _ in range(60):
+        cuts = [(rng.choice(sources), rng.randrange(100), rng.randrange(20, 90)) for _ in range(4)]
+        texts.append([word for source, at, n in cuts for word in source[at : at + n]])
+    seen, expected = set(), set()
+    for doc, words in enumerate(texts):
+        for at in range(len(words) - 49):
+            window = tuple(words[at : at + 50])
+            expected |= {(doc, at + i) for i in range(50)} if window in seen else set()
+            seen.add(window)
+    rows = [(doc, " ".join(words)) for doc, words in enumerate(texts)]
+    found = repeats.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.start + i) for r in found for i in range(r.n_words)} == expected
+    for r in found:
+        earlier = texts[r.earlier_doc_id][r.earlier_start : r.earlier_start + r.n_words]
+        assert r.n_words >= 50 and texts[r.doc_id][r.start : r.start + r.n_words] == earlier
+
+
 def test_packing_is_gapless_and_whole(documents):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     rows = packing.pack_documents(documents, ranks).collect()

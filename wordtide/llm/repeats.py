@@ -3,9 +3,10 @@
 A suffix (the rest of a text from some word on) is retained only where the
 hash of its first 35 words is the smallest among 16 neighbours.  Texts that share
 50 words share at least one such position, and nothing but the words themselves decides it.  The
-retained suffixes of all documents are sorted, and each is compared with the
-one before it.  Neighbouring matches on the same pair of texts join into one,
-which is then extended word by word to the left and the right.
+retained suffixes of all documents are sorted, and those that begin like another
+one show where texts may repeat.  Only there, every window of 50 words is sorted in the same
+way and matched with the equal window before it, so a text that shares fewer words never
+hides one that shares 50.  Neighbouring matches on the same pair of texts join into one.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordtide.llm.batches import chunks, run_hashes, schema_with, sliding, split_runs, written
+from wordtide.llm.batches import chunks, run_hashes, sliding, split_runs, written
 from wordtide.session import parallelism, read_table
 
 PASSAGE_WORDS = 50
@@ -55,7 +56,7 @@ def retained_suffixes(df: DataFrame) -> DataFrame:
 
 
 def neighbour_matches(suffixes: DataFrame) -> DataFrame:
-    """Each retained suffix that begins like the one sorted before it, with that one's place.
+    """Each suffix with the same ``prefix`` hash as the one sorted before it, with that one's place.
 
     The sort key ends with the place, so suffixes that begin alike may spread
     over many tasks.  Each task also reports its first and last suffix, which
@@ -102,65 +103,51 @@ def neighbour_matches(suffixes: DataFrame) -> DataFrame:
     return found.filter(F.col("kind") == _MATCH).select("id", "at", "earlier_id", "earlier_at").union(across)
 
 
+def shared_windows(matches: DataFrame, texts: DataFrame) -> DataFrame:
+    """All windows of 50 words around matched suffixes, as suffixes whose ``prefix`` is the hash of 50 words.
+
+    Every window that two texts share is among them for both texts.
+    """
+    own, other = F.struct("id", "at"), F.struct(F.col("earlier_id").alias("id"), F.col("earlier_at").alias("at"))
+    places = matches.select(F.explode(F.array(own, other)).alias("place")).select("place.*")
+    by_text = places.groupBy("id").agg(F.collect_set("at").alias("places"))
+    joined = texts.join(by_text, "id").select("id", "text", "places")
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column(1)):
+                words = split_runs(chunk)
+                hashes = run_hashes(words.hashes, PASSAGE_WORDS)
+                places = batch.column(2).slice(chunk.first_row, chunk.rows)
+                row = np.repeat(np.arange(chunk.rows), places.value_lengths().to_numpy())
+                at = words.first[row] + places.flatten().to_numpy()
+                low = np.maximum(at - NEIGHBOURHOOD + 1, words.first[row])
+                high = np.maximum(np.minimum(at, words.first[row + 1] - PASSAGE_WORDS) + 1, low)
+                n = len(words.hashes) + 1
+                found = np.flatnonzero(np.cumsum(np.bincount(low, minlength=n) - np.bincount(high, minlength=n)))
+                row = words.row_of[found]
+                ids = batch.column(0).take(pa.array(row + chunk.first_row))
+                columns = [pa.array(hashes[found].view(np.int64)), ids, pa.array((found - words.first[row]).astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, names=["prefix", "id", "at"])
+
+    return joined.mapInArrow(windows, "prefix bigint, id bigint, at int")
+
+
 def _joined(matches: DataFrame) -> DataFrame:
-    """Matches of the same two texts at the same distance whose words touch, as one row (start, end)."""
+    """Matched windows of the same two texts at the same distance whose words touch, as one row (start, end)."""
     pair = ["id", "earlier_id", "shift"]
     along = Window.partitionBy(*pair).orderBy("at")
-    fresh = F.coalesce(F.col("at") - F.lag("at").over(along) > SUFFIX_WORDS, F.lit(True))
+    fresh = F.coalesce(F.col("at") - F.lag("at").over(along) > PASSAGE_WORDS, F.lit(True))
     return (
         matches.withColumn("shift", F.col("at") - F.col("earlier_at"))
         .withColumn("fresh", fresh.cast("int"))
         .withColumn("stretch", F.sum("fresh").over(along))
         .groupBy(*pair, "stretch")
-        .agg(F.min("at").alias("start"), (F.max("at") + SUFFIX_WORDS).alias("end"))
+        .agg(F.min("at").alias("start"), (F.max("at") + PASSAGE_WORDS).alias("end"))
         .drop("stretch")
     )
 
 
-def _surroundings(stretches: DataFrame, texts: DataFrame) -> DataFrame:
-    """For each stretch and each of its two texts, the word hashes before its start and after its end.
-
-    Words are listed from the stretch outwards.  A text is the earlier
-    neighbour of at most one suffix for each of its own, so the list of places asked of a text is bounded by its length.
-    """
-    name = F.struct("id", "earlier_id", "shift", "start", "end").alias("stretch")
-    own = F.struct(F.col("id").alias("text_id"), F.lit(0).alias("side"), F.col("start").alias("from"), F.col("end").alias("to"))
-    other = F.struct(
-        F.col("earlier_id").alias("text_id"),
-        F.lit(1).alias("side"),
-        (F.col("start") - F.col("shift")).alias("from"),
-        (F.col("end") - F.col("shift")).alias("to"),
-    )
-    asked = stretches.select(name, F.explode(F.array(own, other)).alias("x")).select("stretch", "x.*")
-    by_text = asked.groupBy("text_id").agg(F.collect_list(F.struct("stretch", "side", "from", "to")).alias("asked"))
-    joined = by_text.join(texts, by_text["text_id"] == texts["id"]).select("asked", "text")
-    wide = NEIGHBOURHOOD - 1
-
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch.column(1)):
-                words = split_runs(chunk)
-                hashes = words.hashes.view(np.int64)
-                asked = batch.column(0).slice(chunk.first_row, chunk.rows)
-                row = np.repeat(np.arange(chunk.rows), asked.value_lengths().to_numpy())
-                requests = asked.flatten()
-                low, high = words.first[row], words.first[row + 1]
-                start = low + requests.field("from").to_numpy()
-                end = low + requests.field("to").to_numpy()
-                before = [hashes[max(a, s - wide) : s][::-1] for a, s in zip(low.tolist(), start.tolist(), strict=True)]
-                after = [hashes[e : min(b, e + wide)] for b, e in zip(high.tolist(), end.tolist(), strict=True)]
-                columns = [requests.field("stretch"), requests.field("side"), *(pa.array(c, pa.list_(pa.int64())) for c in (before, after))]
-                yield pa.RecordBatch.from_arrays(columns, names=["stretch", "side", "before", "after"])
-
-    return joined.mapInArrow(look, schema_with(asked.select("stretch", "side"), before="array<bigint>", after="array<bigint>"))
-
-
-def _common(a: Column, b: Column) -> Column:
-    """Number of equal items at the beginning of two arrays."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False))), False)
-    return F.when(differs > 0, differs - 1).otherwise(F.size(a)).cast("int")
-
-
 def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages of at least 50 words that also stand in an earlier place.
 
@@ -168,23 +155,19 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     place ``earlier_key`` and ``earlier_start`` of an equal passage.  Earlier
     means a smaller key or the same document further up, so the first copy of a
     passage is never the subject of a row.  Words are compared exactly, white space
-    is not.  Passages of one document may overlap.  Null, blank and short texts have none.
+    is not.  Passages of one document may overlap; together they hold every word of it that lies
+    in 50 repeated ones.  Null, blank and short texts have none.
     ``key`` must be an integer without repeats; other columns are ignored.
     """
     texts = df.select(F.col(key).cast("bigint").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    stretches = written(_joined(neighbour_matches(retained_suffixes(texts))), "repeats")
-    sides = _surroundings(stretches, texts).groupBy("stretch")
-    pick = {f"{name}_{side}": F.first(F.when(F.col("side") == side, F.col(name)), True) for name in ("before", "after") for side in (0, 1)}
-    around = sides.agg(*(column.alias(name) for name, column in pick.items()))
-    left, right = _common(F.col("before_0"), F.col("before_1")), _common(F.col("after_0"), F.col("after_1"))
-    start, end = F.col("stretch.start") - left, F.col("stretch.end") + right
-    return around.select(
-        F.col("stretch.id").alias(key),
-        start.alias("start"),
-        (end - start).alias("n_words"),
-        F.col("stretch.earlier_id").alias(f"earlier_{key}"),
-        (start - F.col("stretch.shift")).alias("earlier_start"),
-    ).filter(F.col("n_words") >= PASSAGE_WORDS)
+    stretches = _joined(neighbour_matches(shared_windows(neighbour_matches(retained_suffixes(texts)), texts)))
+    return stretches.select(
+        F.col("id").alias(key),
+        "start",
+        (F.col("end") - F.col("start")).alias("n_words"),
+        F.col("earlier_id").alias(f"earlier_{key}"),
+        (F.col("start") - F.col("shift")).alias("earlier_start"),
+    )
 
 
 def remove_passages(df: DataFrame, passages: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
