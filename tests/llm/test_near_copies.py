@@ -2,6 +2,7 @@
 
 import random
 
+from wordtide.llm import near_duplicates
 from wordtide.llm.near_duplicates import link_near_duplicates
 
 
@@ -58,3 +59,34 @@ def test_two_large_groups_joined_by_one_pair_only(spark):
     joined = [*groups, text(4), text(8)]
     assert set(components_by_brute_force(joined).values()) == {0}
     assert set(components(spark, joined).values()) == {0}
+
+
+def test_documents_that_share_a_template_only_are_not_all_compared(spark, monkeypatch):
+    # made-up: 120 words of template and 60 own ones; the last two texts copy own words of others as well
+    template = [f"t{i}" for i in range(120)]
+    texts = [" ".join(template + [f"own{n}x{i}" for i in range(60)]) for n in range(200)]
+    texts += [texts[7] + " more", texts[90].replace("t50 ", "changed ")]
+    placed, compared = near_duplicates._placed, []
+
+    def recorded(*args):
+        compared.append(placed(*args))
+        return compared[-1]
+
+    monkeypatch.setattr(near_duplicates, "_placed", recorded)
+    assert components(spark, texts) == components_by_brute_force(texts)
+    assert compared[0].filter("stray").count() > 100
+    assert compared[-1].filter("stray").count() == 0
+
+
+def test_strays_of_a_crowd_are_compared_in_blocks(spark, monkeypatch):
+    # made-up: every text replaces its own words in a tenth of a common text, so most pairs are just not similar
+    monkeypatch.setattr(near_duplicates, "CROWD_BLOCK", 16)
+    rng = random.Random(3)
+    texts = []
+    for n in range(150):
+        words, at = [f"w{i}" for i in range(200)], rng.randrange(170)
+        words[at : at + 17 + n % 12] = [f"own{n}x{i}" for i in range(17 + n % 12)]
+        texts.append(" ".join(words))
+    expected = components_by_brute_force(texts)
+    assert len(set(expected.values())) > 20
+    assert components(spark, texts) == expected

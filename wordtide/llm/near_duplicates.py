@@ -13,8 +13,10 @@ all shingles, and a sketch keeps the smallest values of a set.
 A list that holds very many documents is not expanded into pairs.  Long lists with
 the same most typical member hold much the same documents and form one crowd.
 Its members are compared with the typical member first, then with the closest of some others.
-Those that no chain of links joins to the largest component of the crowd are
-compared with all members.
+Those that no chain of links joins to the largest component of the crowd are strays.
+Members of their crowds are listed again under the rarest values of longer sketches, so documents that
+share little more than a common template never meet.  Lists that are long even then
+form crowds again, whose strays are compared with all members, block by block.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.llm.batches import Chunk, chunks, mix, run_hashes, schema_with, split_runs, written
@@ -78,14 +80,16 @@ def sketch_documents(df: DataFrame, key: str, text: str, words: int, size: int =
     return source.mapInArrow(sketch, schema_with(source.select("id"), n_shingles="bigint", digest="binary", sketch="array<bigint>"))
 
 
-def _rare_postings(sketches: DataFrame) -> DataFrame:
+def _rare_postings(sketches: DataFrame, size: int = SKETCH, share: float = SHARED_SHARE) -> DataFrame:
     """Rows (value, id, size of the list) for the rarest retained values of each document.
 
+    Sketches of ``size`` values of similar sets have at least ``share`` of them in common.
+
     Values that one document alone retains can't link anything and are left out after they have
     counted as its rarest.
     """
     # a set this small is retained whole, as is any set similar to it: then the bound is exact
-    needed = F.when(F.col("n_shingles") * 100 <= SKETCH * SIMILAR_PERCENT, SIMILAR_PERCENT / 100).otherwise(SHARED_SHARE)
+    needed = F.when(F.col("n_shingles") * 100 <= size * SIMILAR_PERCENT, SIMILAR_PERCENT / 100).otherwise(share)
     prefix = (F.size("sketch") - F.ceil(F.size("sketch") * needed) + 1).alias("prefix")
     postings = sketches.select("id", F.explode("sketch").alias("value"), F.size("sketch").alias("retained"), prefix)
     counts = postings.groupBy("value").agg(F.count(F.lit(1)).alias("documents")).filter("documents > 1")
@@ -163,22 +167,42 @@ def _closest_met(placed: DataFrame, sketches: DataFrame) -> DataFrame:
     return _likely(met, sketches).groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b")
 
 
-def _stray_pairs(placed: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+def _stray_pairs(placed: DataFrame, linked: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Possible pairs of documents in different components among the crowds that have strays."""
+    members = placed.join(placed.filter("stray").select("crowd").distinct(), "crowd", "left_semi").select("id", "component").distinct()
+    members = written(members, "near-duplicates")
+    needed = texts.join(members, "id", "left_semi")
+    sketches = written(sketch_documents(needed, "id", "text", words, FINE_SKETCH).drop("digest"), "near-duplicates")
+    lists = written(_rare_postings(sketches, FINE_SKETCH, FINE_ESTIMATE), "near-duplicates")
+    groups = lists.join(members, "id").groupBy("value").agg(F.min("component").alias("one"), F.max("component").alias("other"))
+    lists = written(lists.join(groups.filter("one != other"), "value", "left_semi"), "near-duplicates")
+    sides = members.toDF("a", "one"), members.toDF("b", "other")
+    pairs = _candidates(lists).join(sides[0], "a").join(sides[1], "b").filter("one != other").select("a", "b")
+    return pairs.union(_compared_blocks(_placed(_crowds(lists), linked), sketches)).distinct()
+
+
+def _compared_blocks(placed: DataFrame, sketches: DataFrame) -> DataFrame:
     """Likely pairs of a stray and members of its crowds that stand in another component.
 
-    Crowds are cut into blocks, and every stray is held against each block of
-    its crowds.  The task compares longer sketches, which hold most sets whole; these pairs are
+    Strays and members of a crowd are both cut into blocks, and each block of strays is held
+    against each block of members, so a task never has more than two blocks.  It
+    compares longer sketches, which hold most sets whole; these pairs are
     exact, and one for each component is enough.
     """
-    blocks = F.ceil(F.col("documents") / CROWD_BLOCK)
     strays = placed.filter("stray")
-    members = placed.join(strays.select("crowd").distinct(), "crowd", "left_semi")
-    needed = texts.join(members.select("id").distinct(), "id", "left_semi")
-    side = written(sketch_documents(needed, "id", "text", words, FINE_SKETCH).select("id", "sketch"), "near-duplicates")
-    block = F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block")
-    asked = strays.join(side, "id").select("crowd", block, "id", "component", "sketch")
-    members = members.join(side, "id").select("crowd", F.pmod(F.xxhash64("id"), blocks), "id", "component", "sketch").toDF(
-        "other_crowd", "part", "member", "group", "values"
+    blocks = F.ceil(F.col("documents") / CROWD_BLOCK)
+    asking = strays.groupBy("crowd").agg(F.ceil(F.count(F.lit(1)) / CROWD_BLOCK).alias("asking"))
+    cut = placed.join(asking, "crowd").join(sketches.select("id", "sketch"), "id")
+
+    def every(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1))
+
+    def one(n: Column) -> Column:
+        return F.pmod(F.xxhash64("id"), n)
+
+    asked = cut.filter("stray").select("crowd", one(F.col("asking")).alias("part"), every(blocks).alias("block"), "id", "component", "sketch")
+    members = cut.select("crowd", every(F.col("asking")), one(blocks), "id", "component", "sketch").toDF(
+        "other_crowd", "other_part", "other_block", "member", "group", "values"
     )
 
     def compare(asked: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
@@ -207,8 +231,8 @@ def _stray_pairs(placed: DataFrame, texts: DataFrame, words: int) -> DataFrame:
                 found.append(pd.DataFrame({"a": pairs[["one", "other"]].min(axis=1), "b": pairs[["one", "other"]].max(axis=1)}))
         return pd.concat(found)
 
-    grouped = asked.groupBy("crowd", "block").cogroup(members.groupBy("other_crowd", "part"))
-    return grouped.applyInPandas(compare, "a bigint, b bigint").distinct()
+    grouped = asked.groupBy("crowd", "part", "block").cogroup(members.groupBy("other_crowd", "other_part", "other_block"))
+    return grouped.applyInPandas(compare, "a bigint, b bigint")
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -250,7 +274,7 @@ def link_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     groups = connected_components(links.union(_confirm(typical, classes, texts, words)))
     met = _closest_met(_placed(crowds, groups), classes)
     groups = connected_components(groups.union(_confirm(met, classes, texts, words)), *groups.columns)
-    rest = _stray_pairs(_placed(crowds, groups), texts, words)
+    rest = _stray_pairs(_placed(crowds, groups), groups, texts, words)
     groups = connected_components(groups.union(_confirm(rest, classes, texts, words)), *groups.columns)
 
     named = classes.select("digest", F.col("id").alias("node")).join(groups, "node", "left")
