@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from wordtide.llm import language, near_duplicates, neighbours, packing, repeats, shards, urls
+from wordtide.llm import language, near_duplicates, neighbours, packing, quality, repeats, shards, urls
 from wordtide.llm.language import F
 
 
@@ -76,6 +76,23 @@ def test_repeated_words_match_brute_force(spark):
         assert r.n_words >= 50 and texts[r.doc_id][r.start : r.start + r.n_words] == earlier
 
 
+def test_rare_toxic_documents_are_told_by_the_beginnings_of_words(spark):
+    # made-up: toxic texts hold two words with a common beginning and an ending of their own
+    def text(seed: int, toxic: bool) -> str:
+        words = prose(seed, 80)
+        if toxic:
+            words[10], words[50] = (f"zorq{ending}" for ending in prose(seed + 10**6, 2))
+        return " ".join(words)
+
+    rows = [(n, text(n, n % 25 == 0), 1, int(n % 25 == 0)) for n in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, quality int, toxic int")
+    model = quality.train_quality(table.select("doc_id", "text"), table.drop("text"), max_rows=300)
+    new = spark.createDataFrame([(text(10**5 + n, n < 100), n < 100) for n in range(300)], "text string, toxic boolean")
+    judged = quality.judge_quality(new, model).collect()
+    assert sum(r.p_toxic >= quality.MAX_TOXICITY for r in judged if r.toxic) >= 95
+    assert sum(r.p_toxic >= quality.MAX_TOXICITY for r in judged if not r.toxic) <= 4
+
+
 def test_packing_is_gapless_and_whole(documents):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     rows = packing.pack_documents(documents, ranks).collect()

@@ -2,9 +2,9 @@
 
 The surface counts (words, symbols, repeated lines and word windows) reject
 fragments and spun text.  What is left is scored by logistic regression on
-hashed word and character n-grams, once for quality and once for toxicity,
+hashed words, beginnings of words and character n-grams, once for quality and once for toxicity,
 each trained on labelled rows and calibrated so that its score is a
-probability.
+probability, for toxicity among rows as mixed as its sample.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm.batches import NEWLINE, SPACE, Chunk, Runs, chunks, mix, run_hashes, schema_with, split_runs
+from wordtide.llm.batches import LOWER, NEWLINE, SPACE, Chunk, Runs, chunks, mix, run_hashes, schema_with, split_runs
 from wordtide.llm.features import byte_ngrams, row_counts, sample_features, small_chunks
 from wordtide.session import read_table
 
@@ -26,6 +26,8 @@ MAX_REPEATED_PERCENT = 50
 WINDOW_WORDS = 3
 WORD_BUCKETS = 8192
 CHAR_BUCKETS = 2048
+START_BUCKETS = 8192
+START_BYTES = (4, 5, 6)
 TRAINING_ROWS = 3000
 MIN_QUALITY = 0.5
 MAX_TOXICITY = 0.5
@@ -77,17 +79,31 @@ def measure(chunk: Chunk) -> dict[str, np.ndarray]:
     }
 
 
+def word_starts(chunk: Chunk, words: Runs) -> np.ndarray:
+    """Counts of the hashed first 4, 5 and 6 bytes of words, which inflected forms of a word share."""
+    data, rows = LOWER[chunk.data], words.row_of
+    code, counts = np.zeros(len(rows), np.uint64), np.zeros((chunk.rows, START_BUCKETS), np.float32)
+    for i in range(max(START_BYTES)):
+        long = words.ends - words.starts > i
+        code[long] = (code[long] << np.uint64(8)) | data[words.starts[long] + i]
+        if i + 1 in START_BYTES:
+            buckets = (mix(code[long]) % np.uint64(START_BUCKETS)).astype(np.int64)
+            counts += row_counts(rows[long], buckets, chunk.rows, START_BUCKETS)
+    return counts
+
+
 def features(chunk: Chunk) -> np.ndarray:
-    """Counts of hashed words and byte 4-grams, side by side."""
+    """Counts of hashed words, byte 4-grams and beginnings of words, side by side."""
     words: Runs = split_runs(chunk, lower=True)
     buckets = (words.hashes % np.uint64(WORD_BUCKETS)).astype(np.int64)
-    return np.hstack([row_counts(words.row_of, buckets, chunk.rows, WORD_BUCKETS), byte_ngrams(chunk, 4, CHAR_BUCKETS)])
+    whole = row_counts(words.row_of, buckets, chunk.rows, WORD_BUCKETS)
+    return np.hstack([whole, byte_ngrams(chunk, 4, CHAR_BUCKETS), word_starts(chunk, words)])
 
 
 def _scaled(counts: np.ndarray) -> np.ndarray:
     """Damp the counts and scale each kind of n-gram to unit length, in place."""
     np.sqrt(counts, out=counts)
-    for part in (counts[:, :WORD_BUCKETS], counts[:, WORD_BUCKETS:]):
+    for part in np.split(counts, [WORD_BUCKETS, WORD_BUCKETS + CHAR_BUCKETS], axis=1):
         part /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-6)
     return counts
 
@@ -125,8 +141,8 @@ def fit_scorer(scaled: np.ndarray, products: np.ndarray, target: np.ndarray, rou
     weight /= weight.sum()
     factors = ahead = np.zeros(len(y), np.float32)
     momentum = 1.0
-    # a constant feature of value 1 serves as the bias; squared row lengths are 3 with it
-    step = 4 / 3
+    # a constant feature of value 1 serves as the bias; squared row lengths are 4 with it
+    step = 1
     for _ in range(rounds):
         error = weight * (_sigmoid(products @ ahead + ahead.sum()) - y)
         new = ahead - step * (error + penalty * ahead)
@@ -162,10 +178,19 @@ def train_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     """
     marks = labels.select(key, "quality", "toxic").dropna().dropDuplicates([key])
     labelled = documents.select(key, "text").dropna().join(marks, key)
-    counts, truth = sample_features(labelled, key, "text", ["quality", "toxic"], features, max_rows)
+    counts, truth = sample_features(labelled, key, "text", ["quality"], features, max_rows)
     scaled = _scaled(counts)
-    products = scaled @ scaled.T
-    return QualityModel(*(fit_scorer(scaled, products, (truth[name] == 1).to_numpy()) for name in ("quality", "toxic")))
+    quality = fit_scorer(scaled, scaled @ scaled.T, (truth["quality"] == 1).to_numpy())
+    del counts, scaled
+
+    # toxic rows are few, so they fill up to half of a sample of their own
+    sides = [sample_features(labelled.filter(rows), key, "text", ["toxic"], features, max_rows // 2)[0] for rows in ("toxic = 1", "toxic != 1")]
+    toxic = np.repeat([True, False], [len(side) for side in sides])
+    order = np.random.default_rng(0).permutation(len(toxic))
+    scaled = _scaled(np.concatenate(sides)[order])
+    del sides
+    toxicity = fit_scorer(scaled, scaled @ scaled.T, toxic[order])
+    return QualityModel(quality, toxicity)
 
 
 def judge_quality(df: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
