@@ -36,8 +36,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    kept = link_near_duplicates(docs).filter("kept").select("doc_id")
+    """Keep one document of each group of near-duplicates, compared by runs of five words."""
+    kept = link_near_duplicates(docs, words=5).filter("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 

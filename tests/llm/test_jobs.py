@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from wordtide.llm import language, near_duplicates, neighbours, packing, quality, repeats, shards, urls
 from wordtide.llm.language import F
 
@@ -34,6 +35,13 @@ def test_near_duplicates(documents):
     assert got == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5, 6: 6, 7: 7, 8: 7, 9: 9}
 
 
+def test_documents_with_one_changed_word_in_forty_are_kept(spark):
+    base = prose(9, 400)
+    changed = [word if i % 40 != 20 else f"new{i}" for i, word in enumerate(base)]
+    docs = spark.createDataFrame([(n, " ".join(words)) for n, words in enumerate((base, changed, base))], "doc_id bigint, text string")
+    assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {0, 1}
+
+
 def test_repeated_passages_are_found_and_cut(documents):
     found = repeats.repeated_passages(documents.filter("doc_id in (3, 4, 5, 6, 9)"))
     assert [tuple(r) for r in found.collect()] == [(4, 30, 60, 3, 40)]
