@@ -15,6 +15,8 @@ def empty_tables(spark, tmp_path_factory):
                 folder, "text_files")
     write_table(spark.createDataFrame([], "request_id bigint, received_at timestamp, file_name string"),
                 folder, "keyword_requests")
+    write_table(spark.createDataFrame([], "arrival_id bigint, arrived_at timestamp, path string"),
+                folder, "file_arrivals")
     return folder
 
 
