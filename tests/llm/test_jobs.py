@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -151,3 +152,33 @@ def test_empty_table(documents):
     empty = documents.filter("doc_id < 0")
     assert near_duplicates.link_near_duplicates(empty).count() == 0
     assert repeats.repeated_passages(empty).count() == 0
+
+
+def test_index_finds_most_neighbours_with_part_of_the_vectors(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(3000, 16)) + rng.normal(size=(40, 16))[rng.integers(40, size=3000)] * 2
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    index = neighbours.MultiIndex(vectors)
+    sizes = np.bincount(index.cells(vectors), minlength=len(index.sizes))
+    index.count(dict(enumerate(sizes.tolist())))
+    compared = [sum(sizes[c] for cells in index.visit(q, 1650).values() for c in cells) for q in vectors[::20]]
+    assert np.mean(compared) < 0.6 * len(vectors)
+    got = neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0).collect()
+    found = {}
+    for r in got:
+        found.setdefault(r.query_id, []).append((r.rank, r.vec_id))
+        assert r.score == pytest.approx(vectors[r.query_id] @ vectors[r.vec_id])
+    hits = 0
+    for q in range(0, 3000, 20):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & {v for _, v in found[q]})
+        assert [rank for rank, _ in sorted(found[q])] == list(range(1, 21))
+    assert hits >= 0.9 * 20 * 150
+
+
+def test_missing_labels_leave_the_verdict_to_the_surface_counts(spark):
+    docs = spark.createDataFrame([(0, " ".join(prose(1, 60))), (1, "too short"), (2, None), (3, "")], "doc_id bigint, text string")
+    for labels in ([], [(0, 0, 1)], [(0, None, None)]):
+        model = quality.train_quality(docs, spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int"))
+        assert {r.doc_id: r.kept for r in quality.judge_quality(docs, model).collect()} == {0: True, 1: False, 2: False, 3: False}

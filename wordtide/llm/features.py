@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.batches import LOWER, Chunk, chunks, mix
@@ -46,24 +47,52 @@ def small_chunks(texts: pa.Array) -> Iterator[Chunk]:
             yield Chunk(start + chunk.first_row, chunk.data, chunk.offsets)
 
 
-def sample_features(
-    labelled: DataFrame, key: str, text: str, labels: list[str], featurizer: Featurizer, max_rows: int
-) -> tuple[np.ndarray, pd.DataFrame]:
-    """Features of about ``max_rows`` labelled rows, on the calling machine.
+@dataclass
+class SparseRows:
+    """Rows of hashed counts that are mostly zero: the place and value of every other entry."""
+
+    n_rows: int
+    width: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def block(self, start: int, end: int) -> np.ndarray:
+        """The columns from ``start`` to ``end`` as a dense matrix."""
+        own = (self.columns >= start) & (self.columns < end)
+        matrix = np.zeros((self.n_rows, end - start), np.float32)
+        matrix[self.rows[own], self.columns[own] - start] = self.values[own]
+        return matrix
+
+    def blocks(self, columns: int = 1024) -> Iterator[tuple[slice, np.ndarray]]:
+        for start in range(0, self.width, columns):
+            end = min(start + columns, self.width)
+            yield slice(start, end), self.block(start, end)
+
+    def take(self, wanted: np.ndarray) -> SparseRows:
+        """The rows ``wanted``, in that order."""
+        place = np.full(self.n_rows, -1)
+        place[wanted] = np.arange(len(wanted))
+        own = place[self.rows] >= 0
+        return SparseRows(len(wanted), self.width, place[self.rows[own]], self.columns[own], self.values[own])
+
 
-    Rows are picked by a hash of ``key``, so the same table gives the same
-    sample.  Only bucket counts are moved, never texts, so the memory needed is
-    bounded by ``max_rows`` and the number of buckets.  Returns the matrix and the labels.
+def about(key: str, max_rows: int, total: int) -> Column:
+    """Selects about ``max_rows`` of ``total`` rows by a hash of ``key``, the same ones each time."""
+    bound = int(2**31 * min(1.0, max_rows / max(total, 1)))
+    return F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(2**31)) < bound
+
+
+def text_features(df: DataFrame, text: str, labels: list[str], featurizer: Featurizer) -> tuple[SparseRows, pd.DataFrame]:
+    """Features and labels of all rows of a small table, on the calling machine.
+
+    Only bucket counts are moved, never texts, so the memory needed is bounded by the
+    number of rows and buckets.
     """
-    total = labelled.count()
-    picked = labelled
-    if total > max_rows:
-        bound = int(2**31 * max_rows / total)
-        picked = labelled.filter(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(2**31)) < bound)
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, columns, values = [], [], []
+            columns, values = [], []
             for chunk in small_chunks(batch.column(batch.schema.get_field_index("_text"))):
                 counts = featurizer(chunk)
                 for i in range(chunk.rows):
@@ -76,14 +105,24 @@ def sample_features(
                 names=[*labels, "_columns", "_values"],
             )
 
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in labelled.select(*labels).dtypes)
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in df.select(*labels).dtypes)
     found = (
-        picked.select(*labels, F.col(text).alias("_text"))
+        df.select(*labels, F.col(text).alias("_text"))
         .mapInArrow(featurize, f"{schema}, _columns array<int>, _values array<float>")
         .toArrow()
     )
     width = featurizer(Chunk(0, np.zeros(0, np.uint8), np.zeros(2, np.int64))).shape[1]
-    matrix = np.zeros((found.num_rows, width), np.float32)
-    for i, (columns, values) in enumerate(zip(found["_columns"], found["_values"], strict=True)):
-        matrix[i, columns.values.to_numpy()] = values.values.to_numpy()
-    return matrix, found.select(labels).to_pandas()
+    columns = found["_columns"].combine_chunks()
+    lengths = columns.value_lengths().to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(found.num_rows), lengths)
+    values = found["_values"].combine_chunks().flatten().to_numpy()
+    return SparseRows(found.num_rows, width, rows, columns.flatten().to_numpy(), values), found.select(labels).to_pandas()
+
+
+def sample_features(
+    labelled: DataFrame, key: str, text: str, labels: list[str], featurizer: Featurizer, max_rows: int
+) -> tuple[np.ndarray, pd.DataFrame]:
+    """Features of about ``max_rows`` labelled rows as a dense matrix, and their labels."""
+    picked = labelled.filter(about(key, max_rows, labelled.count()))
+    counts, found = text_features(picked, text, labels, featurizer)
+    return counts.block(0, counts.width), found

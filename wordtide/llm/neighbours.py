@@ -3,8 +3,9 @@
 Vectors are cut in two halves and each half is quantised with its own
 codebook, so a pair of centroids names a cell.  A query visits cells in order
 of the summed inner products of its halves with the two centroids, taken from a heap,
-until the cells hold a fixed share of all vectors; what the cells' pages hold
-is then ranked by the exact inner product.
+until the cells hold a fixed share of all vectors; the vectors of these cells
+are then ranked by the exact inner product.  Neighbouring cells lie together on
+pages, so that a task compares many queries with many vectors at once.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ NEIGHBOURS = 20
 CODEBOOK = 32
 TRAINING_VECTORS = 10_000
 PROBE_SHARE = 0.55
-PAGE_VECTORS = 2048
+PAGE_VECTORS = 32_768
 QUERIES_AT_ONCE = 16_384
+QUERIES_AT_ONCE_IN_PAGE = 128
 
 
 def usable(vector: str) -> F.Column:
@@ -66,18 +68,20 @@ class MultiIndex:
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         return _nearest(vectors[:, : self.half], self.first) * len(self.second) + _nearest(vectors[:, self.half :], self.second)
 
-    def visit(self, query: np.ndarray, wanted: int) -> set[int]:
-        """Pages of the cells nearest to ``query`` that together hold at least ``wanted`` vectors."""
+    def visit(self, query: np.ndarray, wanted: int) -> dict[int, list[int]]:
+        """The cells nearest to ``query`` that together hold at least ``wanted`` vectors, by page."""
         left, right = self.first @ query[: self.half], self.second @ query[self.half :]
         rows, columns = np.argsort(-left), np.argsort(-right)
-        heap, pages, seen = [(-left[rows[0]] - right[columns[0]], 0, 0)], set(), 0
+        heap, seen = [(-left[rows[0]] - right[columns[0]], 0, 0)], 0
+        pages: dict[int, list[int]] = {}
         before = self.before
         while heap and seen < wanted:
             _, i, j = heapq.heappop(heap)
-            cell = rows[i] * len(columns) + columns[j]
+            cell = int(rows[i] * len(columns) + columns[j])
             if size := int(self.sizes[cell]):
                 seen += size
-                pages.update(range(before[cell] // PAGE_VECTORS, (before[cell] + size - 1) // PAGE_VECTORS + 1))
+                for page in range(before[cell] // PAGE_VECTORS, (before[cell] + size - 1) // PAGE_VECTORS + 1):
+                    pages.setdefault(page, []).append(cell)
             # every pair is pushed once: along the row, and down only from the first column
             if j + 1 < len(columns):
                 heapq.heappush(heap, (-left[rows[i]] - right[columns[j + 1]], i, j + 1))
@@ -134,14 +138,15 @@ def nearest_neighbours(
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                pages = [sorted(index.visit(q, wanted)) for q in _matrix(batch.column(1))]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pages, pa.list_(pa.int64()))], names=["query_id", "q", "pages"])
+                pages = [list(index.visit(q, wanted).items()) for q in _matrix(batch.column(1))]
+                kind = pa.map_(pa.int64(), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pages, kind)], names=["query_id", "q", "pages"])
 
     asked = clean.filter("asks").select(F.col("id").alias("query_id"), F.col("v").alias("q"))
     routed = (
         asked.repartition(vectors.sparkSession.sparkContext.defaultParallelism, "query_id")
-        .mapInArrow(route, schema_with(asked, pages="array<bigint>"))
-        .select("query_id", "q", F.explode("pages").alias("page"), F.pmod(F.xxhash64("query_id"), F.lit(max(parts, 1))).alias("part"))
+        .mapInArrow(route, schema_with(asked, pages="map<bigint,array<int>>"))
+        .select("query_id", "q", F.explode("pages").alias("page", "cells"), F.pmod(F.xxhash64("query_id"), F.lit(max(parts, 1))).alias("part"))
     )
     cells = vectors.sparkSession.createDataFrame(
         [(c, int(s), int(b)) for c, (s, b) in enumerate(zip(index.sizes, index.before, strict=True)) if s], "cell bigint, size bigint, before bigint"
@@ -149,16 +154,19 @@ def nearest_neighbours(
     # a large cell is spread over several pages by a hash of the key
     page = F.floor((F.col("before") + F.pmod(F.xxhash64("id"), F.col("size"))) / PAGE_VECTORS)
     paged = placed.join(F.broadcast(cells), "cell").select(
-        "id", "v", page.alias("page"), F.explode(F.array([F.lit(n).cast("bigint") for n in range(max(parts, 1))])).alias("part")
+        "id", "v", "cell", page.alias("page"), F.explode(F.array([F.lit(n).cast("bigint") for n in range(max(parts, 1))])).alias("part")
     )
 
     def rank(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         parts = [pd.DataFrame({"query_id": [], key: [], "score": []}).astype({"query_id": "int64", key: "int64"})]
         if len(queries) and len(found):
-            v, ids = _matrix(found["v"]), found["id"].to_numpy()
-            for start in range(0, len(queries), 512):
-                part = queries.iloc[start : start + 512]
-                parts.append(_best(_matrix(part["q"]), part["query_id"].to_numpy(), v, ids, k).rename(columns={"id": key}))
+            found = found.sort_values("cell", kind="stable")
+            v, ids, cells = _matrix(found["v"]), found["id"].to_numpy(), found["cell"].to_numpy()
+            for start in range(0, len(queries), QUERIES_AT_ONCE_IN_PAGE):
+                part = queries.iloc[start : start + QUERIES_AT_ONCE_IN_PAGE]
+                q = _matrix(part["q"])
+                rough = _visited_products(q, part["cells"].tolist(), v, cells)
+                parts.append(_best(q, part["query_id"].to_numpy(), v, ids, rough, k).rename(columns={"id": key}))
         return pd.concat(parts)
 
     ranked = (
@@ -170,9 +178,25 @@ def nearest_neighbours(
     return ranked.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", key, "score")
 
 
-def _best(q: np.ndarray, query_ids: np.ndarray, v: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
+def _visited_products(q: np.ndarray, visits: list[np.ndarray], v: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Inner products of each query with the vectors of the cells it visits, minus infinity for all others.
+
+    ``v`` is sorted by ``cells``.  Vectors of cells that a query doesn't visit are not compared with it.
+    """
+    asking = np.repeat(np.arange(len(q)), [len(found) for found in visits])
+    visited = np.concatenate(visits)
+    order = np.argsort(visited, kind="stable")
+    asking, visited = asking[order], visited[order]
+    products = np.full((len(q), len(v)), -np.inf)
+    present, starts = np.unique(cells, return_index=True)
+    for cell, start, end in zip(present, starts, [*starts[1:], len(v)], strict=True):
+        rows = asking[np.searchsorted(visited, cell) : np.searchsorted(visited, cell, side="right")]
+        products[rows, start:end] = q[rows] @ v[start:end].T
+    return products
+
+
+def _best(q: np.ndarray, query_ids: np.ndarray, v: np.ndarray, ids: np.ndarray, rough: np.ndarray, k: int) -> pd.DataFrame:
     """The k best rows of one page for each query; sums run in one fixed order, so equal vectors score equally."""
-    rough = q @ v.T
     rough[query_ids[:, None] == ids[None, :]] = -np.inf
     cut = np.partition(rough, -k, axis=1)[:, -k] if len(v) > k else np.full(len(q), -np.inf)
     row, column = np.nonzero((rough >= cut[:, None] - 1e-9 * (1 + np.abs(np.nan_to_num(cut, neginf=0)))[:, None]) & (rough > -np.inf))

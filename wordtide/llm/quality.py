@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm.batches import LOWER, NEWLINE, SPACE, Chunk, Runs, chunks, mix, run_hashes, schema_with, split_runs
-from wordtide.llm.features import byte_ngrams, row_counts, sample_features, small_chunks
+from wordtide.llm.features import SparseRows, about, byte_ngrams, row_counts, small_chunks, text_features
 from wordtide.session import read_table
 
 MIN_WORDS = 50
@@ -124,16 +124,28 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def fit_scorer(scaled: np.ndarray, products: np.ndarray, target: np.ndarray, rounds: int = 400, penalty: float = 1e-4) -> Scorer:
+def _scale_sample(counts: SparseRows) -> SparseRows:
+    """``_scaled`` for the sparse rows of a sample."""
+    values = np.sqrt(counts.values)
+    part = 3 * counts.rows + np.searchsorted([WORD_BUCKETS, WORD_BUCKETS + CHAR_BUCKETS], counts.columns, side="right")
+    lengths = np.sqrt(np.bincount(part, values**2, minlength=3 * counts.n_rows))
+    scaled = (values / np.maximum(lengths, 1e-6)[part]).astype(np.float32)
+    return SparseRows(counts.n_rows, counts.width, counts.rows, counts.columns, scaled)
+
+
+def fit_scorer(scaled: SparseRows, target: np.ndarray, without: float, rounds: int = 400, penalty: float = 1e-4) -> Scorer:
     """Fit on four fifths of the rows and calibrate on the rest; both classes weigh the same in fitting.
 
-    ``products`` holds the inner products of all rows.  The weights are a sum
-    of training rows, so the accelerated descent works on one factor for each
-    row instead of one for each bucket.  With rows of one class only, the model
-    always answers with that class.
+    The weights are a sum of training rows, so the accelerated descent works on
+    one factor for each row instead of one for each bucket; all it needs are the
+    inner products of the rows, added up over blocks of buckets.  Rows of one class
+    only teach nothing: the model then always answers with the probability ``without``.
     """
     if not len(target) or target.min() == target.max():
-        return Scorer(np.zeros(scaled.shape[1], np.float32), 1.0, 20.0 if len(target) and target[0] else -20.0)
+        return Scorer(np.zeros(scaled.width, np.float32), 1.0, 50.0 if without else -50.0)
+    products = np.zeros((scaled.n_rows, scaled.n_rows), np.float32)
+    for _, block in scaled.blocks():
+        products += block @ block.T
     fold = np.arange(len(target)) % 5 == 4
     y = target.astype(np.float32)
     weight = np.where(target, 0.5 / y.mean(), 0.5 / (1 - y.mean())).astype(np.float32)
@@ -150,7 +162,10 @@ def fit_scorer(scaled: np.ndarray, products: np.ndarray, target: np.ndarray, rou
         ahead, factors, momentum = new + np.float32((momentum - 1) / grown) * (new - factors), new, grown
     bias = float(factors.sum())
     slope, offset = _calibrate((products @ factors + bias)[fold], target[fold].astype(float))
-    return Scorer(factors @ scaled, slope, slope * bias + offset)
+    weights = np.zeros(scaled.width, np.float32)
+    for columns, block in scaled.blocks():
+        weights[columns] = factors @ block
+    return Scorer(weights, slope, slope * bias + offset)
 
 
 def _calibrate(margin: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
@@ -172,25 +187,29 @@ class QualityModel:
 
 
 def train_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id", max_rows: int = TRAINING_ROWS) -> QualityModel:
-    """Fit both scorers on about ``max_rows`` documents that have labels ``quality`` and ``toxic`` (0 or 1).
+    """Fit both scorers on documents that have labels ``quality`` and ``toxic`` (0 or 1).
 
-    Rows with a null text or label are left out.
+    About ``max_rows`` labels are picked for quality.  Toxic rows are few, so
+    they fill up to half of a sample of their own.  The labels are picked first, so
+    a single pass over the texts finds the few that are needed.  Rows with a null
+    text or label are left out.  Without labels of both kinds there is no verdict of that
+    kind: every text then counts as good, or as harmless, and the surface counts decide alone.
     """
     marks = labels.select(key, "quality", "toxic").dropna().dropDuplicates([key])
-    labelled = documents.select(key, "text").dropna().join(marks, key)
-    counts, truth = sample_features(labelled, key, "text", ["quality"], features, max_rows)
-    scaled = _scaled(counts)
-    quality = fit_scorer(scaled, scaled @ scaled.T, (truth["quality"] == 1).to_numpy())
-    del counts, scaled
-
-    # toxic rows are few, so they fill up to half of a sample of their own
-    sides = [sample_features(labelled.filter(rows), key, "text", ["toxic"], features, max_rows // 2)[0] for rows in ("toxic = 1", "toxic != 1")]
-    toxic = np.repeat([True, False], [len(side) for side in sides])
-    order = np.random.default_rng(0).permutation(len(toxic))
-    scaled = _scaled(np.concatenate(sides)[order])
-    del sides
-    toxicity = fit_scorer(scaled, scaled @ scaled.T, toxic[order])
-    return QualityModel(quality, toxicity)
+    toxic = F.col("toxic") == 1
+    sizes = marks.agg(F.count(F.lit(1)).alias("all"), F.count_if(toxic).alias("toxic")).first()
+    of_toxic = F.when(toxic, about(key, max_rows // 2, sizes.toxic)).otherwise(about(key, max_rows // 2, sizes.all - sizes.toxic))
+    picked = marks.withColumns({"_quality": about(key, max_rows, sizes.all), "_toxicity": of_toxic}).filter("_quality or _toxicity")
+    # at most about 2 * max_rows labels, however many there are
+    labelled = documents.select(key, "text").dropna().join(F.broadcast(picked), key)
+    counts, truth = text_features(labelled, "text", ["quality", "toxic", "_quality", "_toxicity"], features)
+    scaled = _scale_sample(counts)
+
+    def fit(sample: str, target: str, without: float) -> Scorer:
+        rows = np.random.default_rng(0).permutation(np.flatnonzero(truth[sample].to_numpy(bool)))
+        return fit_scorer(scaled.take(rows), (truth[target] == 1).to_numpy()[rows], without)
+
+    return QualityModel(fit("_quality", "quality", 1.0), fit("_toxicity", "toxic", 0.0))
 
 
 def judge_quality(df: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
