@@ -12,9 +12,15 @@ from tests.tables import count_rows, feed_rows, topic_frame, write_table
 from wordtide.functions.codec import decode_count
 from wordtide.plans import late
 from wordtide.streaming import trending
-from wordtide.streaming.jobs import running_max_count_stream
+from wordtide.plans.feed import word_count_changelog
+from wordtide.streaming.jobs import (
+    cumulative_keywords_stream,
+    keyword_stream,
+    running_max_count_stream,
+    word_count_changelog_stream,
+)
 from wordtide.streaming.sources import table_stream
-from wordtide.streaming.state import BatchTables
+from wordtide.streaming.outputs import BatchTables
 from wordtide.streaming.upsert import merge_increments
 
 WORDS = ["spark", "tick", "data", "zed", "the", "i", "flow"]
@@ -94,6 +100,21 @@ def test_stream_reads_any_file_layout(spark, tmp_path, replay, layout):
     assert rows_of(job.late_records()) == replay["late"]
 
 
+@pytest.mark.parametrize("starts_known", [False, True])
+def test_files_land_in_any_order_with_a_restart_between(spark, tmp_path, replay, starts_known):
+    """Odd offsets land first and are processed; the even ones follow in a second run."""
+    records = topic_frame(spark, feed_rows(made_up_feed()))
+    first_offsets = {p: 100 for p in range(3)} if starts_known else None
+    for odd in (1, 0):
+        part = records.filter(F.col("offset") % 2 == odd).repartition(2)
+        part.write.mode("append").parquet(str(tmp_path / "feed_messages.parquet"))
+        job = keyword_stream(spark, str(tmp_path), run_id=tmp_path.name + str(starts_known), first_offsets=first_offsets)
+    assert rows_of(job.leaderboard()) == replay["board"]
+    assert rows_of(job.closed_windows()) == replay["closed"]
+    assert rows_of(job.all_windows()) == replay["all"]
+    assert rows_of(job.late_records()) == replay["late"]
+
+
 def test_stream_resumes_without_loss_or_repeats(spark, tmp_path, replay):
     rows = feed_rows(made_up_feed())
     staged = str(tmp_path / "in")
@@ -252,3 +273,29 @@ def test_only_risen_maxima_are_published(spark, tmp_path):
     )
     assert sent == [[("a", 9), ("b", 2)], [("b", 5)]]
     assert rows_of(final) == Counter([("a", 9), ("b", 5)])
+
+
+def test_changelog_stream_continues_over_batches(spark, tmp_path):
+    """Batches that follow each other in time give the changelog of the whole feed."""
+    messages = [(n % 2, 100 + n, 1000.0 + n, f"the spark {WORDS[n % 7]} the") for n in range(30)]
+    for i in range(3):
+        part = topic_frame(spark, feed_rows(messages[10 * i : 10 * i + 11]))  # one record is delivered twice
+        part.coalesce(1).write.parquet(str(tmp_path / "in" / f"step={i}"))
+    folder = write_table(topic_frame(spark, feed_rows(messages)), str(tmp_path / "table"), "feed_messages")
+    got = word_count_changelog_stream(spark, str(tmp_path / "in"), pattern="*.parquet", files_per_batch=1, recursiveFileLookup="true")
+    assert rows_of(got) == rows_of(word_count_changelog(spark, folder).select(*got.columns))
+
+
+def test_changed_counts_are_sent_as_count_records(spark, tmp_path):
+    """Made-up messages in two deliveries: only changed counts are sent, each with its new value."""
+    sent = []
+
+    def keep(records):
+        sent.append({(r.key.decode(), int.from_bytes(r.value, "big")) for r in records.collect()})
+
+    for offset, text in ((1, "kafka stream kafka the"), (2, "stream data stream")):
+        rows = topic_frame(spark, feed_rows([(0, offset, 1000.0 + offset, text)]))
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "feed_messages.parquet"))
+        final = cumulative_keywords_stream(spark, str(tmp_path), run_id=tmp_path.name + "-sent", publish_changes=keep)
+    assert sent == [{("kafka", 2), ("stream", 1)}, {("stream", 3), ("data", 1)}]
+    assert rows_of(final) == Counter([("kafka", 2), ("stream", 3), ("data", 1)])

@@ -26,9 +26,11 @@ from wordtide.sources import files as file_source
 from wordtide.sources import topics
 from wordtide.streaming import leaderboards, trending, upsert
 from wordtide.streaming.sources import for_each_batch, run_until_caught_up, table_stream
-from wordtide.streaming.state import BatchTables
+from wordtide.streaming.outputs import BatchTables
 
 RECORD = topics.RECORD_KEY
+COUNT_RECORDS = trending.COUNT_RECORDS
+CHANGELOG = "topic string, partition int, offset bigint, pos int, word string, cnt bigint"
 
 
 # ----------------------------------------------------------- keyword stream
@@ -39,31 +41,50 @@ def keyword_stream(
     run_id: str | None = None,
     pattern: str | None = None,
     processing_time: bool = False,
+    first_offsets: dict[int, int] | None = None,
 ) -> trending.TrendingStream:
-    """Run the trending-keyword stream over ``feed_messages`` of ``tables_dir``."""
+    """Run the trending-keyword stream over ``feed_messages`` of ``tables_dir``.
+
+    The table's files may land in any order, also between two runs with the same
+    ``run_id``.  Pass ``first_offsets`` (see :func:`first_landed_offsets`) if nothing
+    below the landed offsets is still to come: windows are then emitted as they close.
+    """
     root = run_folder(spark, "keyword_stream", run_id)
     feed = table_stream(spark, tables_dir, "feed_messages", pattern)
-    return trending.run(spark, feed, root, settings, processing_time=processing_time)
+    return trending.run(
+        spark, feed, root, settings, processing_time=processing_time, ordered=processing_time, first_offsets=first_offsets
+    )
+
+
+def first_landed_offsets(spark: SparkSession, tables_dir: str) -> dict[int, int]:
+    """The lowest offset of each partition of a feed that has landed from its beginning."""
+    feed = read_table(spark, tables_dir, "feed_messages")
+    # one row for each topic partition
+    return {r.partition: r.first for r in feed.groupBy("partition").agg(F.min("offset").alias("first")).collect()}
+
+
+def _landed_feed(spark: SparkSession, tables_dir: str, settings: KeywordSettings) -> trending.TrendingStream:
+    return keyword_stream(spark, tables_dir, settings, first_offsets=first_landed_offsets(spark, tables_dir))
 
 
 def trending_keywords_stream(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
     """Leaderboard of the stream: peaks of closed, on-time window counts."""
-    return keyword_stream(spark, tables_dir, settings).leaderboard()
+    return _landed_feed(spark, tables_dir, settings).leaderboard()
 
 
 def closed_window_counts(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
     """Every window count the stream emitted, once, at close."""
-    return keyword_stream(spark, tables_dir, settings).closed_windows()
+    return _landed_feed(spark, tables_dir, settings).closed_windows()
 
 
 def tap_metrics(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
     """Per-window metrics recorded by the tap on the emitted pairs."""
-    return keyword_stream(spark, tables_dir, settings).metrics()
+    return _landed_feed(spark, tables_dir, settings).metrics()
 
 
 def late_record_audit(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
     """The stream's side output of records late for some of their windows."""
-    return keyword_stream(spark, tables_dir, settings).late_records()
+    return _landed_feed(spark, tables_dir, settings).late_records()
 
 
 def trending_keywords_live(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
@@ -117,8 +138,11 @@ def cumulative_keywords_stream(
     publish_changes: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Cumulative keyword counts kept in checkpointed state; each batch
-    publishes the counts that changed (to ``publish_changes`` too, for
-    example the count topic)."""
+    lands the counts that changed as records of the count topic.
+
+    ``publish_changes`` receives the records as well (columns ``key`` and
+    ``value``), for example to send them to a broker.
+    """
     root = run_folder(spark, "cumulative_keywords_stream", run_id)
     tables = BatchTables(spark, root)
     feed = table_stream(spark, tables_dir, "feed_messages")
@@ -130,14 +154,16 @@ def cumulative_keywords_stream(
     )
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        tables.write("changes", changed, batch_id)
+        tables.write("published", topics.count_topic_records(changed), batch_id)
         if publish_changes is not None:
-            publish_changes(tables.version("changes", batch_id, "word string, cnt bigint"))
+            publish_changes(tables.version("published", batch_id, COUNT_RECORDS))
 
     run_until_caught_up(
         counts.writeStream.outputMode("update").foreachBatch(publish), os.path.join(root, "_checkpoint")
     )
-    return _changes_to_final(tables, "changes", "word string, cnt bigint", "word", "cnt")
+    sent = tables.all_batches("published", COUNT_RECORDS)
+    # a word's count never falls, so its last record has the largest one
+    return sent.groupBy(decode_utf8(F.col("key")).alias("word")).agg(F.max(decode_count(F.col("value"))).alias("cnt"))
 
 
 def running_max_count_stream(
@@ -172,41 +198,37 @@ def running_max_count_stream(
     return _changes_to_final(tables, "changes", "word string, max_cnt bigint", "word", "max_cnt")
 
 
-def word_count_changelog_stream(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+def word_count_changelog_stream(
+    spark: SparkSession, tables_dir: str, run_id: str | None = None, pattern: str | None = None, **options: str | int
+) -> DataFrame:
     """One row per occurrence with its word's count so far, batch by batch.
 
-    Redelivered copies are dropped by the streaming de-duplication; within a
-    batch the running count is the balanced scan, and the totals of earlier
-    batches come from the per-word ``counts`` state version.
+    Redelivered copies are dropped by the streaming de-duplication.  Every batch
+    publishes how often it saw each word; the next batch starts its running
+    counts with one row for each word that carries the sum of these, so a hot word is
+    neither joined nor counted by a single task.
     """
     root = run_folder(spark, "word_count_changelog_stream", run_id)
     tables = BatchTables(spark, root)
-    feed = table_stream(spark, tables_dir, "feed_messages")
+    feed = table_stream(spark, tables_dir, "feed_messages", pattern, **options)
     records = feed.dropDuplicates(RECORD).select(
         *RECORD, F.col("timestamp").alias("ts"), decode_utf8(F.col("value")).alias("value")
     )
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        before = tables.version("counts", batch_id - 1, "word string, cnt bigint")
-        occurrences = tokens.tokenize(batch)
-        order = ["ts", "topic", "partition", "offset", "pos"]
-        counted = running_aggregate(occurrences, ["word"], order, F.lit(1), "local", op="sum")
-        carried = counted.join(before.withColumnRenamed("cnt", "earlier"), "word", "left")
-        rows = carried.select(
-            *RECORD, "pos", "word", (F.col("local") + F.coalesce("earlier", F.lit(0))).cast("bigint").alias("cnt")
-        )
-        tables.write("changelog", rows, batch_id)
-        totals = occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-        tables.write(
-            "counts",
-            before.unionByName(totals).groupBy("word").agg(F.sum("cnt").alias("cnt")),
-            batch_id,
-        )
+        before = tables.all_batches("totals", "word string, cnt bigint", F.col("batch") < batch_id)
+        carried = before.groupBy("word").agg(F.sum("cnt").alias("n"))
+        occurrences = tokens.tokenize(batch).withColumn("n", F.lit(1).cast("bigint"))
+        order = ["ts", *RECORD, "pos"]
+        # nulls sort first, and so do the carried rows
+        both = occurrences.unionByName(carried, allowMissingColumns=True)
+        counted = running_aggregate(both, ["word"], order, "n", "cnt", op="sum").filter(F.col("pos").isNotNull())
+        tables.write("changelog", counted.select(*RECORD, "pos", "word", "cnt"), batch_id)
+        written = tables.version("changelog", batch_id, CHANGELOG)
+        tables.write("totals", written.groupBy("word").agg(F.count(F.lit(1)).alias("cnt")), batch_id)
 
     for_each_batch(records, body, root)
-    return tables.all_batches(
-        "changelog", "topic string, partition int, offset bigint, pos int, word string, cnt bigint"
-    )
+    return tables.all_batches("changelog", CHANGELOG)
 
 
 # ----------------------------------------------------------- file streams

@@ -1,11 +1,11 @@
-"""Per-batch tables of a streaming job, written idempotently.
+"""Output tables of a streaming job, written idempotently.
 
-``foreachBatch`` bodies write their outputs and their state under
+``foreachBatch`` bodies write what a batch adds under
 ``<run folder>/<table>/batch=<id>``.  Writing a batch again (a replay after
 a restart: Spark re-runs the last uncommitted batch with the same id)
-overwrites the same folder, so a replay changes nothing.  State for batch
-``k`` is read from version ``k - 1``.  Reading a table across all batches
-gives the published output.
+overwrites the same folder, so a replay changes nothing.  Reading a table
+across all batches gives the published output.  What a query has to remember
+lies in Spark's own state store.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 
 class BatchTables:
-    """Outputs and state versions of one streaming run below ``root``."""
+    """Outputs of one streaming run below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -33,10 +33,9 @@ class BatchTables:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
 
     def version(self, name: str, batch_id: int, schema: StructType | str) -> DataFrame:
-        """The table as written by ``batch_id``; empty before the first batch.
+        """What ``batch_id`` wrote; empty before the first batch.
 
-        A version that is missing after that is an error: going on with an
-        empty one would silently reset the state.
+        A batch that is missing after that is an error.
         """
         if batch_id < 0:
             return self.spark.createDataFrame([], schema)
@@ -75,8 +74,3 @@ class BatchTables:
         if "batch" not in df.columns:
             return None
         return (df if where is None else df.filter(where)).select(F.max("batch")).first()[0]
-
-    def latest(self, name: str, schema: StructType | str) -> DataFrame:
-        """The version written by the newest batch of ``name``."""
-        last = self.last_batch(name)
-        return self.version(name, last, schema) if last is not None else self.spark.createDataFrame([], schema)

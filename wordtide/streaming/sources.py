@@ -81,15 +81,25 @@ def for_each_batch(
     body: Callable[[DataFrame, int], None],
     run_root: str,
     every: str | None = None,
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Run ``body(batch, batch_id)`` over every micro-batch.
 
     Without ``every`` the query processes what is available and stops; with
     ``every`` (for example "4 seconds") it keeps running and the caller stops
-    it.
+    it.  ``settings`` are session settings for this query alone.
     """
     writer = stream.writeStream.foreachBatch(body)
     checkpoint = os.path.join(run_root, "_checkpoint")
-    if every is None:
-        return run_until_caught_up(writer, checkpoint)
-    return start_live(writer, checkpoint, every)
+    conf, settings = stream.sparkSession.conf, settings or {}
+    own = {name: conf.get(name) for name in settings}
+    try:
+        # a query keeps the settings it was started with
+        for name, value in settings.items():
+            conf.set(name, value)
+        if every is None:
+            return run_until_caught_up(writer, checkpoint)
+        return start_live(writer, checkpoint, every)
+    finally:
+        for name, value in own.items():
+            conf.set(name, value)

@@ -1,47 +1,37 @@
 """The trending-keyword stream: hopping-window counts with a grace period,
 final results only, and a peak leaderboard, restartable and exact.
 
-Each topic partition is read in offset order.  A record's stream time is the
-largest timestamp of the lower-offset records of its partition; a record is
-late for a window once that stream time reaches the window end plus the
-grace period, and then adds nothing to that window (but still counts in its
-other windows).  Spark's own watermark is one global value per micro-batch,
-so with it the counts would depend on how records fall into batches.  This
-job therefore keeps its own state in per-batch tables (see
-:class:`~wordtide.streaming.state.BatchTables`):
-
-``progress``  per topic partition: the largest offset and timestamp seen
-``windows``   per (window, word) still open before the batch or counted in
-              it: the on-time count, with ``closed`` set on the rows the
-              batch emits; the other rows are the open state the next
-              batch continues from
-``board``     the current leaderboard (at most top-k rows)
-
-Every micro-batch drops already-seen records (redelivered copies), computes
-each record's stream time with the balanced running maximum (a hot partition
-is split across tasks), adds the on-time occurrences to the open windows and
-emits a window once no partition can still add to it: when every partition's
-stream time has passed its end plus the grace period.  It publishes:
-
-closed rows   every emitted (window, word, cnt), once
-``published`` those with count >= min_count and no stop word, encoded as
+A record's stream time is the largest timestamp of the lower-offset records
+of its topic partition.  The record is late for a window once that time reaches
+the window end plus the grace period, and then adds nothing to that window (but
+still counts in its other windows).  Spark's watermark is one value for
+all partitions, so with it the counts would depend on how records fall into
+batches.  Here every partition has a clock of its own in the state of the
+streaming query (:class:`~wordtide.streaming.order.PartitionOrder`).
+
+Every micro-batch adds to output tables (see
+:class:`~wordtide.streaming.outputs.BatchTables`):
+
+``counts``    on-time occurrences of the batch's records per (window, word)
+``windows``   every emitted (window, word, cnt), once: a window is emitted when
+              all partitions have passed its end plus the grace period, and then
+              takes its parts from the ``counts`` of all batches
+``published`` emitted counts with count >= min_count and no stop word, encoded as
               records of the count topic; ``publish`` receives them too
 ``metrics``   per emitted window: number of kept pairs and largest count
 ``late``      the audit of records that were late for some of their windows
+``closings``  up to which time windows have been emitted, and the newest record
 
 ``flush`` ends a replay: windows that the newest record of the whole input
-has closed are emitted even if some partition never caught up, exactly as a
+has closed are emitted even if some partition never caught up, and records that
+still wait for a missing offset count as well, exactly as a
 table replay defines them.  A live stream never needs it.  When a flushed run
 is resumed, it goes on from its last batch, and the results of the old flush
 no longer count.
-
-The leaderboard is maintained incrementally: a word's peak only rises, so
-the new top-k is the top-k of the old board and the batch's kept counts.
 """
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -53,35 +43,43 @@ from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.operators import lateness, ranking, tokens, windows
 from wordtide.session import ensure_checkpoint_dir
 from wordtide.sources import topics
+from wordtide.streaming.order import TIMES, PartitionOrder
 from wordtide.streaming.sources import for_each_batch
-from wordtide.streaming.state import BatchTables
+from wordtide.streaming.outputs import BatchTables
 
-PROGRESS = "topic string, partition int, max_offset bigint, max_ts timestamp"
-OPEN = "window_start timestamp, window_end timestamp, word string, cnt bigint"
-WINDOWS = OPEN + ", closed boolean"
+COUNTS = "window_start timestamp, window_end timestamp, word string, cnt bigint"
+WINDOWS = COUNTS + ", closed boolean"
 BOARD = "rank bigint, word string, cnt bigint"
 METRICS = "window_start timestamp, pairs bigint, max_cnt bigint"
 LATE = "topic string, partition int, offset bigint, timestamp timestamp, stream_time timestamp, missed int"
+RECORDS = "topic string, partition int, offset bigint, ts timestamp, value binary"
+RELEASED = "topic string, partition int, offset bigint"
+CLOSINGS = "until bigint, newest bigint"
 COUNT_RECORDS = "key binary, value binary"
 # the flush after batch k is written as batch FLUSH_BATCH + k
 FLUSH_BATCH = 1 << 62
+SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # the timers only accompany records; batches without any would follow each other for ever
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 class TrendingStream:
-    """State, outputs and batch logic of one run of the keyword stream."""
+    """Outputs and batch logic of one run of the keyword stream."""
 
     def __init__(
         self,
         spark: SparkSession,
         run_root: str,
         settings: KeywordSettings = DEFAULTS,
-        processing_time: bool = False,
+        ordered: bool = True,
         idle_after: int | None = None,
         partitions: int | None = None,
     ) -> None:
         self.spark = spark
         self.partitions = partitions
-        self.processing_time = processing_time
+        self.ordered = ordered
         self.idle_after = idle_after
         self.settings = settings
         self.tables = BatchTables(spark, run_root)
@@ -91,35 +89,11 @@ class TrendingStream:
         ensure_checkpoint_dir(spark)
 
     # ------------------------------------------------------------ one batch
-    def _fresh_records(self, batch: DataFrame, progress: DataFrame) -> DataFrame:
-        """Distinct records of the batch not seen in earlier batches."""
-        records = topics.distinct_records(batch, ["timestamp", "value"])
-        seen = F.broadcast(progress.select("topic", "partition", "max_offset", "max_ts"))
-        fresh = records.join(seen, ["topic", "partition"], "left").filter(
-            F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))
-        )
-        return fresh.select(*topics.RECORD_KEY, F.col("timestamp").alias("ts"), "value", "max_ts")
-
-    def _timed(self, fresh: DataFrame) -> DataFrame:
-        """Stream time of each record: earlier batches and lower offsets."""
-        within = lateness.with_stream_time(fresh, out="batch_time")
-        return within.withColumn("stream_time", F.greatest("batch_time", "max_ts")).drop("batch_time", "max_ts")
-
-    def _next_progress(self, progress: DataFrame, timed: DataFrame) -> DataFrame:
-        step = timed.groupBy("topic", "partition").agg(
-            F.max("offset").alias("max_offset"), F.max("ts").alias("max_ts")
-        )
-        return (
-            progress.unionByName(step)
-            .groupBy("topic", "partition")
-            .agg(F.max("max_offset").alias("max_offset"), F.max("max_ts").alias("max_ts"))
-        )
-
     def _kept(self, rows: DataFrame) -> DataFrame:
         return tokens.drop_stop_words(windows.min_count_filter(rows, self.settings), self.settings)
 
-    def _emit(self, flagged: DataFrame, board: DataFrame, batch_id: int) -> None:
-        """Write the batch's windows (closed ones flagged) and what they emit."""
+    def _emit(self, flagged: DataFrame, batch_id: int) -> None:
+        """Write the windows that a batch emits and what follows from them."""
         self.tables.write("windows", flagged, batch_id)
         closed = self.tables.version("windows", batch_id, WINDOWS).filter("closed").drop("closed")
         kept = self._kept(closed)
@@ -130,65 +104,77 @@ class TrendingStream:
             F.count(F.lit(1)).alias("pairs"), F.max("cnt").alias("max_cnt")
         )
         self.tables.write("metrics", metrics, batch_id)
-        candidates = board.select("word", "cnt").unionByName(kept.select("word", "cnt"))
-        self.tables.write("board", ranking.top_k(ranking.peak_per_word(candidates), self.settings), batch_id)
-
-    def _open(self, batch_id: int) -> DataFrame:
-        """Windows left open by ``batch_id``."""
-        return self.tables.version("windows", batch_id, WINDOWS).filter(~F.col("closed")).drop("closed")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Body of ``foreachBatch``: idempotent for a given ``batch_id``."""
-        s = self.settings
-        if self.processing_time:
-            # the wall-clock time the batch is read, fixed once for all its rows
-            read_at = datetime.datetime.now(datetime.timezone.utc)
-            batch = batch.withColumn("timestamp", F.lit(read_at).cast("timestamp"))
-        progress = self.tables.version("progress", batch_id - 1, PROGRESS)
-        open_prev = self._open(batch_id - 1)
-        board = self.tables.version("board", batch_id - 1, BOARD)
-
-        fresh = self._fresh_records(batch, progress).persist(StorageLevel.MEMORY_AND_DISK)
-        timed = self._timed(fresh)
-        step = lateness.on_time_window_counts(timed, s)
-        progress_next = self._next_progress(progress, timed)
-        self.tables.write("progress", progress_next, batch_id)
-        progress_next = self.tables.version("progress", batch_id, PROGRESS)
 
+    def _count(self, timed: DataFrame, batch_id: int) -> None:
+        """Write the on-time counts and the late records of some records with their stream times."""
+        timed = timed.persist(StorageLevel.MEMORY_AND_DISK)
+        self.tables.write("counts", lateness.on_time_window_counts(timed, self.settings), batch_id)
         audit = timed.filter(F.col("value").isNotNull()).select(
             *topics.RECORD_KEY,
             F.col("ts").alias("timestamp"),
             "stream_time",
-            lateness.missed_windows(F.col("ts"), F.col("stream_time"), s).alias("missed"),
+            lateness.missed_windows(F.col("ts"), F.col("stream_time"), self.settings).alias("missed"),
         )
         self.tables.write("late", audit.filter(F.col("missed") > 0), batch_id)
+        timed.unpersist()
 
-        # every partition has passed this time: no record can add to a window
-        # that ends (plus grace) at or before it.  With ``idle_after``,
-        # partitions lagging the newest record by more than that many seconds
-        # count as idle and do not hold windows open (their later records may
-        # then miss windows already emitted).
-        active = progress_next
-        if self.idle_after is not None:
-            newest = progress_next.select(F.max("max_ts")).scalar()
-            active = progress_next.filter(
-                F.col("max_ts") >= newest - F.make_dt_interval(secs=F.lit(self.idle_after))
-            )
-        settled = active.select(F.min("max_ts")).scalar()
-        if self.partitions is not None:
+    def _settled(self, clocks: list[int], before: int | None) -> int | None:
+        """The time that every partition has passed, less the grace period, in microseconds.
+
+        With ``idle_after``, partitions that lag the newest record by more than that
+        many seconds don't hold windows open; their later records may then miss
+        windows already emitted.
+        """
+        if self.partitions is not None and len(clocks) < self.partitions:
             # a partition that has sent nothing yet may still add to any window
-            seen = progress_next.select(F.count(F.lit(1))).scalar()
-            settled = F.when(seen >= self.partitions, settled)
-        merged = (
-            open_prev.unionByName(step)
-            .groupBy("window_start", "window_end", "word")
-            .agg(F.sum("cnt").alias("cnt"))
-        )
-        done = F.coalesce(
-            F.col("window_end") + F.make_dt_interval(secs=F.lit(s.grace)) <= settled, F.lit(False)
-        )
-        self._emit(merged.withColumn("closed", done), board, batch_id)
-        fresh.unpersist()
+            return before
+        if self.idle_after is not None and clocks:
+            clocks = [c for c in clocks if c >= max(clocks) - self.idle_after * lateness.MICROS]
+        found = [min(clocks) - self.settings.grace * lateness.MICROS] if clocks else []
+        return max([*found, *([] if before is None else [before])], default=None)
+
+    def _closing(self, before_batch: int) -> tuple[int | None, int | None]:
+        """Up to which window end earlier batches have emitted, and their newest timestamp."""
+        log = self.tables.all_batches("closings", CLOSINGS, F.col("batch") < before_batch)
+        return tuple(log.agg(F.max("until"), F.max("newest")).first())
+
+    def _parts(self, after: int | None, last_batch: int) -> DataFrame:
+        """Counts of all batches for windows that end after ``after``."""
+        counts = self.tables.all_batches("counts", COUNTS, F.col("batch") <= last_batch)
+        return counts if after is None else counts.filter(F.col("window_end") > F.timestamp_micros(F.lit(after)))
+
+    @staticmethod
+    def _summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start", "window_end", "word").agg(F.sum("cnt").alias("cnt"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Body of ``foreachBatch``: idempotent for a given ``batch_id``."""
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        records = batch.filter("is_record").select(*topics.RECORD_KEY, "ts", "value").distinct()
+        times = batch.filter("not is_record and clock is null").select(*topics.RECORD_KEY, "stream_time")
+        clocks = batch.filter("clock is not null").groupBy("topic", "partition").agg(F.max("clock").alias("clock"))
+        # one row for each topic partition
+        clocks = [row.clock for row in clocks.collect()]
+        if not self.ordered:
+            # records released now may have come with an earlier batch
+            self.tables.write("records", records, batch_id)
+            self.tables.write("released", times.drop("stream_time"), batch_id)
+            span = times.agg(F.min("offset"), F.max("offset")).first()
+            landed = self.tables.all_batches("records", RECORDS, F.col("batch") <= batch_id)
+            records = landed.filter(F.col("offset").between(*span)).distinct()
+        seen = times.withColumn("stream_time", F.timestamp_micros("stream_time"))
+        self._count(lateness.join_stream_times(records, seen), batch_id)
+
+        before, newest = self._closing(batch_id)
+        until = self._settled(clocks, before)
+        newest = max([c for c in (*clocks, newest) if c is not None], default=None)
+        if until is None:
+            closing = self._parts(None, -1)
+        else:
+            closing = self._parts(before, batch_id).filter(F.col("window_end") <= F.timestamp_micros(F.lit(until)))
+        self._emit(self._summed(closing).withColumn("closed", F.lit(True)), batch_id)
+        self.tables.write("closings", self.spark.createDataFrame([(until, newest)], CLOSINGS), batch_id)
+        batch.unpersist()
 
     # ------------------------------------------------------------ end of replay
     def flush(self, drain: bool = False) -> None:
@@ -197,21 +183,29 @@ class TrendingStream:
         With ``drain`` every pending window is emitted, as a live service
         does when it shuts down.
         """
-        last = self.tables.last_batch("progress")
+        last = self.tables.last_batch("closings")
         if last is None:
             return
-        progress = self.tables.version("progress", last, PROGRESS)
-        newest = progress.select(F.max("max_ts")).scalar()
-        pending = self._open(last)
-        done = F.lit(True) if drain else F.coalesce(
-            F.col("window_end") + F.make_dt_interval(secs=F.lit(self.settings.grace)) <= newest, F.lit(False)
-        )
-        self._emit(pending.withColumn("closed", done), self.tables.version("board", last, BOARD), FLUSH_BATCH + last)
+        flush_id = FLUSH_BATCH + last
+        until, newest = self._closing(last + 1)
+        pending = self._parts(until, last)
+        if not self.ordered:
+            landed = self.tables.all_batches("records", RECORDS, F.col("batch") <= last).distinct()
+            released = self.tables.all_batches("released", RELEASED, F.col("batch") <= last)
+            waiting = landed.join(released, topics.RECORD_KEY, "left_anti")
+            self._count(lateness.join_stream_times(waiting, lateness.stream_times(landed)), flush_id)
+            pending = pending.unionByName(self.tables.version("counts", flush_id, COUNTS))
+            latest = landed.agg(F.max(F.unix_micros("ts"))).first()[0]
+            newest = max([t for t in (latest, newest) if t is not None], default=None)
+        end = F.unix_micros("window_end") + self.settings.grace * lateness.MICROS
+        done = F.lit(True) if drain else F.coalesce(end <= F.lit(newest), F.lit(False))
+        self._emit(self._summed(pending).withColumn("closed", done), flush_id)
+        self.tables.write("board", ranking.top_k(ranking.peak_per_word(self.emitted()), self.settings), flush_id)
 
     # ------------------------------------------------------------ results
     def _flush_id(self) -> int:
         """The id that a flush after the newest batch has."""
-        last = self.tables.last_batch("progress")
+        last = self.tables.last_batch("closings")
         return FLUSH_BATCH + (-1 if last is None else last)
 
     def _valid(self) -> Column:
@@ -222,8 +216,10 @@ class TrendingStream:
         return self.tables.all_batches(name, schema, self._valid())
 
     def leaderboard(self) -> DataFrame:
-        newest = self.tables.last_batch("board", self._valid())
-        return self.tables.version("board", -1 if newest is None else newest, BOARD)
+        """The table written by the flush; while the stream runs, the peaks emitted so far."""
+        if self.tables.last_batch("board") == self._flush_id():
+            return self.tables.version("board", self._flush_id(), BOARD)
+        return ranking.top_k(ranking.peak_per_word(self.emitted()), self.settings)
 
     def closed_windows(self) -> DataFrame:
         return self._output("windows", WINDOWS).filter("closed").drop("closed")
@@ -237,14 +233,25 @@ class TrendingStream:
 
     def all_windows(self) -> DataFrame:
         """Closed windows plus the ones still open after the flush."""
-        still_open = self.tables.version("windows", self._flush_id(), WINDOWS).filter(~F.col("closed")).drop("closed")
-        return self.closed_windows().unionByName(still_open)
+        return self._output("windows", WINDOWS).drop("closed")
 
     def metrics(self) -> DataFrame:
         return self._output("metrics", METRICS)
 
     def late_records(self) -> DataFrame:
-        return self.tables.all_batches("late", LATE)
+        return self._output("late", LATE)
+
+
+def with_order(feed: DataFrame, ordered: bool, first_offsets: dict[int, int]) -> DataFrame:
+    """The records of a streaming topic read, and beside them the stream times of those released."""
+    records = feed.select(*topics.RECORD_KEY, F.col("timestamp").alias("ts"), "value", F.lit(True).alias("is_record"))
+    times = (
+        feed.select(*topics.RECORD_KEY, F.unix_micros("timestamp").alias("ts"))
+        .groupBy("topic", "partition")
+        .transformWithStateInPandas(PartitionOrder(ordered, first_offsets), TIMES, "append", "processingTime")
+        .withColumn("is_record", F.lit(False))
+    )
+    return records.unionByName(times, allowMissingColumns=True)
 
 
 def run(
@@ -258,6 +265,8 @@ def run(
     idle_after: int | None = None,
     every: str | None = None,
     partitions: int | None = None,
+    ordered: bool = True,
+    first_offsets: dict[int, int] | None = None,
 ) -> TrendingStream:
     """Run the keyword stream over ``feed`` (a streaming DataFrame of topic
     records) until it has caught up; with ``flush`` finish it as a replay.
@@ -270,10 +279,19 @@ def run(
     ``job.query`` and no flush happens.  ``partitions`` is the number of
     partitions of the topic, where it is known: no window closes before each
     of them has sent a record.
+
+    A broker's feed is ``ordered``: each batch continues the offsets of the one before.
+    Files of a landed topic may appear in any order; without ``ordered`` the
+    result is the same for each of them.  ``first_offsets`` then tells where each
+    partition begins; records of a partition that it doesn't list count when the run ends.
     """
-    job = TrendingStream(spark, run_root, settings, processing_time, idle_after, partitions)
+    job = TrendingStream(spark, run_root, settings, ordered, idle_after, partitions)
     job.publish = publish
-    job.query = for_each_batch(feed, job.process, run_root, every)
+    if processing_time:
+        # the wall-clock time the batch is read, one value for all its rows
+        feed = feed.withColumn("timestamp", F.current_timestamp())
+    stream = with_order(feed, ordered, first_offsets or {})
+    job.query = for_each_batch(stream, job.process, run_root, every, settings=SETTINGS)
     if every is not None:
         return job
     if flush:
