@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from wordtide.llm import bpe, packing, pages, quality
@@ -75,3 +76,30 @@ def test_main_text_of_a_page():
     )
     assert pages.main_text(page, model) == "Tea & milk\n\nFirst line goes on.\n\nSecond one."
     assert pages.main_text("", model) == ""
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        # made-up pages; lists, tables and quotations belong to an article
+        ("<nav><ul><li><a href=/>Home</a></ul></nav><article><h1>Tea</h1><p>You need:</p><ul><li>Water<li>Leaves</ul><p>Wait.</p></article>",
+         "Tea|You need:|Water|Leaves|Wait."),
+        ("<article><h1>Cups</h1><table><tr><td>Small<td>Two</table><blockquote>Nice.</blockquote><ol><li>One<li>Two</ol></article>",
+         "Cups|Small|Two|Nice.|One|Two"),
+        ("<article><h1>Tea</h1><p>It is hot.</p></article><section id=\"comments\"><h2>Comments</h2><p>I like it very much, thank you.</p></section>",
+         "Tea|It is hot."),
+        ("<article><h1>Tea</h1><p class=\"a\"\">First one.</p><p>Second one.</p></article>", "Tea|First one.|Second one."),
+        ("<article><h1>Tea</h1><p title=it's>First one.</p><p>It's the second.</p><p>Third's here.</p></article>", "Tea|First one.|It's the second.|Third's here."),
+        ("<article><h1 title='a > b'>Tea</h1><p data-x = \"<p>\">One.</p><p title=\"open>Two.</p></article>", "Tea|One."),
+    ],
+)
+def test_clauses_of_main_text(page, text):
+    model = pages.train_pages(pages.labelled_pages())
+    assert pages.main_text(f"<html><body>{page}<footer>All rights reserved.</footer></body></html>", model).split("\n\n") == text.split("|")
+
+
+def test_long_tags_are_read_in_linear_time():
+    model = pages.train_pages(pages.labelled_pages())
+    # made-up junk: thousands of quotes and tags that never end
+    for junk in ("<p " + "a='" * 50_000, "<p a=\"" * 20_000, "<" * 200_000, "<p " + "'" * 100_000 + "<p>x"):
+        pages.main_text(junk, model)

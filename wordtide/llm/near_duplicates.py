@@ -111,9 +111,29 @@ def _candidates(lists: DataFrame) -> DataFrame:
     return first.select("a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("b")).distinct()
 
 
+def _connecting(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Enough of the similar pairs (a, b) to connect all documents that such pairs connect.
+
+    Each document is compared with its most similar partner first; of the other pairs only
+    those are left whose sides are not connected by then, so few texts are moved.
+    """
+    near = written(_likely(pairs, sketches), "near-duplicates")
+    closest = written(near.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b"), "near-duplicates")
+    links = _compared(closest, texts, words)
+    groups = written(connected_components(links), "near-duplicates")
+    apart = near.join(groups.toDF("a", "one"), "a", "left").join(groups.toDF("b", "other"), "b", "left")
+    apart = apart.filter(F.coalesce("one", "a") != F.coalesce("other", "b")).select("a", "b")
+    # the closest pairs that turned out not to be similar need no second look
+    return links.union(_compared(written(apart.join(closest, ["a", "b"], "left_anti"), "near-duplicates"), texts, words))
+
+
 def _confirm(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """Those pairs (a, b) whose full sets are similar."""
-    near = written(_likely(pairs, sketches).select("a", "b"), "near-duplicates")
+    return _compared(written(_likely(pairs, sketches).select("a", "b"), "near-duplicates"), texts, words)
+
+
+def _compared(near: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Those pairs (a, b) whose full sets are similar."""
     wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     needed = written(texts.join(wanted, "id"), "near-duplicates")
     sides = near.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
@@ -267,7 +287,7 @@ def link_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     )
     classes = written(classes, "near-duplicates")
     lists = written(_rare_postings(classes), "near-duplicates")
-    links = _confirm(_candidates(lists), classes, texts, words)
+    links = _connecting(_candidates(lists), classes, texts, words)
 
     crowds = written(_crowds(lists), "near-duplicates")
     typical = crowds.filter("crowd != id").select(F.col("crowd").alias("a"), F.col("id").alias("b"))
