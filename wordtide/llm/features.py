@@ -71,7 +71,7 @@ class SparseRows:
 
     def take(self, wanted: np.ndarray) -> SparseRows:
         """The rows ``wanted``, in that order."""
-        place = np.full(self.n_rows, -1)
+        place = np.full(self.n_rows, -1, np.int32)
         place[wanted] = np.arange(len(wanted))
         own = place[self.rows] >= 0
         return SparseRows(len(wanted), self.width, place[self.rows[own]], self.columns[own], self.values[own])
@@ -114,7 +114,7 @@ def text_features(df: DataFrame, text: str, labels: list[str], featurizer: Featu
     width = featurizer(Chunk(0, np.zeros(0, np.uint8), np.zeros(2, np.int64))).shape[1]
     columns = found["_columns"].combine_chunks()
     lengths = columns.value_lengths().to_numpy(zero_copy_only=False)
-    rows = np.repeat(np.arange(found.num_rows), lengths)
+    rows = np.repeat(np.arange(found.num_rows, dtype=np.int32), lengths)
     values = found["_values"].combine_chunks().flatten().to_numpy()
     return SparseRows(found.num_rows, width, rows, columns.flatten().to_numpy(), values), found.select(labels).to_pandas()
 

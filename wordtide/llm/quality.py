@@ -124,15 +124,6 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def _scale_sample(counts: SparseRows) -> SparseRows:
-    """``_scaled`` for the sparse rows of a sample."""
-    values = np.sqrt(counts.values)
-    part = 3 * counts.rows + np.searchsorted([WORD_BUCKETS, WORD_BUCKETS + CHAR_BUCKETS], counts.columns, side="right")
-    lengths = np.sqrt(np.bincount(part, values**2, minlength=3 * counts.n_rows))
-    scaled = (values / np.maximum(lengths, 1e-6)[part]).astype(np.float32)
-    return SparseRows(counts.n_rows, counts.width, counts.rows, counts.columns, scaled)
-
-
 def fit_scorer(scaled: SparseRows, target: np.ndarray, without: float, rounds: int = 400, penalty: float = 1e-4) -> Scorer:
     """Fit on four fifths of the rows and calibrate on the rest; both classes weigh the same in fitting.
 
@@ -202,8 +193,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     picked = marks.withColumns({"_quality": about(key, max_rows, sizes.all), "_toxicity": of_toxic}).filter("_quality or _toxicity")
     # at most about 2 * max_rows labels, however many there are
     labelled = documents.select(key, "text").dropna().join(F.broadcast(picked), key)
-    counts, truth = text_features(labelled, "text", ["quality", "toxic", "_quality", "_toxicity"], features)
-    scaled = _scale_sample(counts)
+    scaled, truth = text_features(labelled, "text", ["quality", "toxic", "_quality", "_toxicity"], lambda chunk: _scaled(features(chunk)))
 
     def fit(sample: str, target: str, without: float) -> Scorer:
         rows = np.random.default_rng(0).permutation(np.flatnonzero(truth[sample].to_numpy(bool)))
