@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.plans import approx, counts, feed, files, insights, late
+from wordtide.plans import approx, counts, feed, files, insights, late, usage
 from wordtide.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -78,6 +78,11 @@ JOBS: dict[str, Job] = {
     "distinctive_file_keywords": insights.distinctive_file_keywords,
     "keyword_request_latency": insights.keyword_request_latency,
     "late_count_corrections": insights.late_count_corrections,
+    # who uses which words, and how requests fare
+    "keyword_reach": usage.keyword_reach,
+    "session_keywords": usage.session_keywords,
+    "key_phrases": usage.key_phrases,
+    "request_wait_report": usage.request_wait_report,
     # streaming jobs (run until caught up, then return what they published)
     "trending_keywords_stream": streams.trending_keywords_stream,
     "closed_window_counts_stream": streams.closed_window_counts,

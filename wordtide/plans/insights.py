@@ -114,11 +114,8 @@ def distinctive_file_keywords(spark: SparkSession, tables_dir: str, settings: Ke
     return scored.select("path", F.row_number().over(order).cast("bigint").alias("rank"), "word", "cnt", "files", "score")
 
 
-def keyword_request_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Milliseconds from each request to the first arrival of its file; 0 if it was there.
-
-    The wait is null where the request fails or no arrival of the file is logged.
-    """
+def request_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every request and its wait for the file, with the time it was received."""
     files = read_table(spark, tables_dir, "text_files").select("path", F.col("content").isNull().alias("unreadable"))
     first = read_table(spark, tables_dir, "file_arrivals").groupBy("path").agg(F.min("arrived_at").alias("available_at"))
     known = files.join(first, "path", "left").withColumnRenamed("path", "file_name")
@@ -126,7 +123,15 @@ def keyword_request_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     status = F.when(F.col("unreadable").isNull(), "missing").when(F.col("unreadable"), "unreadable").otherwise("ok")
     wait = F.floor((F.unix_micros("available_at") - F.unix_micros("received_at")) / 1000)
     wait = F.when((status == "ok") & F.col("available_at").isNotNull(), F.greatest(wait, F.lit(0).cast("bigint")))
-    return asked.select("request_id", status.alias("status"), wait.alias("wait_ms"))
+    return asked.select("request_id", "received_at", status.alias("status"), wait.alias("wait_ms"))
+
+
+def keyword_request_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Milliseconds from each request to the first arrival of its file; 0 if it was there.
+
+    The wait is null where the request fails or no arrival of the file is logged.
+    """
+    return request_waits(spark, tables_dir).drop("received_at")
 
 
 def late_count_corrections(
