@@ -14,8 +14,8 @@ A list that holds very many documents is not expanded into pairs.  Long lists wi
 the same most typical member hold much the same documents and form one crowd.
 Its members are compared with the typical member first, then with the closest of some others.
 Those that no chain of links joins to the largest component of the crowd are strays.
-Members of their crowds are listed again under the rarest values of longer sketches, so documents that
-share little more than a common template never meet.  Lists that are long even then
+Members of their crowds are listed again under the rarest values of longer sketches, those of the typical
+member last, so documents that share little more than a common template never meet.  Lists that are long even then
 form crowds again, whose strays are compared with all members, block by block.
 """
 
@@ -80,16 +80,14 @@ def sketch_documents(df: DataFrame, key: str, text: str, words: int, size: int =
     return source.mapInArrow(sketch, schema_with(source.select("id"), n_shingles="bigint", digest="binary", sketch="array<bigint>"))
 
 
-def _rare_postings(sketches: DataFrame, size: int = SKETCH, share: float = SHARED_SHARE) -> DataFrame:
+def _rare_postings(sketches: DataFrame) -> DataFrame:
     """Rows (value, id, size of the list) for the rarest retained values of each document.
 
-    Sketches of ``size`` values of similar sets have at least ``share`` of them in common.
-
     Values that one document alone retains can't link anything and are left out after they have
     counted as its rarest.
     """
     # a set this small is retained whole, as is any set similar to it: then the bound is exact
-    needed = F.when(F.col("n_shingles") * 100 <= size * SIMILAR_PERCENT, SIMILAR_PERCENT / 100).otherwise(share)
+    needed = F.when(F.col("n_shingles") * 100 <= SKETCH * SIMILAR_PERCENT, SIMILAR_PERCENT / 100).otherwise(SHARED_SHARE)
     prefix = (F.size("sketch") - F.ceil(F.size("sketch") * needed) + 1).alias("prefix")
     postings = sketches.select("id", F.explode("sketch").alias("value"), F.size("sketch").alias("retained"), prefix)
     counts = postings.groupBy("value").agg(F.count(F.lit(1)).alias("documents")).filter("documents > 1")
@@ -187,13 +185,49 @@ def _closest_met(placed: DataFrame, sketches: DataFrame) -> DataFrame:
     return _likely(met, sketches).groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b")
 
 
+def _own_postings(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Rows (value, id, size of the list) for the values that tell the members of each crowd apart.
+
+    Within a crowd, values of its typical member rank behind all others, so of a near copy
+    only the few values of its own are listed, and as many common ones as its rarest values need.
+    A ``value`` stands for one value in one crowd.
+    """
+    side = sketches.select("id", "sketch", "n_shingles")
+    typical = side.select(F.col("id").alias("crowd"), F.col("sketch").alias("common"))
+    needed = F.when(F.col("n_shingles") * 100 <= FINE_SKETCH * SIMILAR_PERCENT, SIMILAR_PERCENT / 100).otherwise(FINE_ESTIMATE)
+    held = members.join(side, "id").join(typical, "crowd").select(
+        "crowd",
+        "id",
+        F.array_except("sketch", "common").alias("own"),
+        F.array_intersect("sketch", "common").alias("common"),
+        (F.size("sketch") - F.ceil(F.size("sketch") * needed) + 1).cast("int").alias("prefix"),
+    )
+    # both parts keep the order of the sketches, so similar documents fill up with the same common values
+    filling = F.slice("common", F.lit(1), F.greatest(F.col("prefix") - F.size("own"), F.lit(0)))
+    held = written(held.withColumn("common", filling), "near-duplicates")
+
+    def listed(values: str) -> DataFrame:
+        rows = held.select("crowd", "id", "prefix", F.size("own").alias("retained"), F.explode(values).alias("value"))
+        return rows.withColumn("value", F.xxhash64("crowd", "value"))
+
+    def shared(rows: DataFrame) -> DataFrame:
+        return rows.join(rows.groupBy("value").agg(F.count(F.lit(1)).alias("documents")).filter("documents > 1"), "value")
+
+    member = Window.partitionBy("crowd", "id")
+    alone = F.col("retained") - F.count(F.lit(1)).over(member)
+    own = shared(listed("own")).withColumns({"alone": alone, "nth": F.row_number().over(member.orderBy("documents", "value"))})
+    own = own.filter(F.col("nth") + F.col("alone") <= F.col("prefix"))
+    return own.select("value", "id", "documents").union(shared(listed("common")).select("value", "id", "documents"))
+
+
 def _stray_pairs(placed: DataFrame, linked: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """Possible pairs of documents in different components among the crowds that have strays."""
-    members = placed.join(placed.filter("stray").select("crowd").distinct(), "crowd", "left_semi").select("id", "component").distinct()
-    members = written(members, "near-duplicates")
+    places = placed.join(placed.filter("stray").select("crowd").distinct(), "crowd", "left_semi").select("crowd", "id", "component")
+    places = written(places, "near-duplicates")
+    members = written(places.select("id", "component").distinct(), "near-duplicates")
     needed = texts.join(members, "id", "left_semi")
     sketches = written(sketch_documents(needed, "id", "text", words, FINE_SKETCH).drop("digest"), "near-duplicates")
-    lists = written(_rare_postings(sketches, FINE_SKETCH, FINE_ESTIMATE), "near-duplicates")
+    lists = written(_own_postings(places.select("crowd", "id"), sketches), "near-duplicates")
     groups = lists.join(members, "id").groupBy("value").agg(F.min("component").alias("one"), F.max("component").alias("other"))
     lists = written(lists.join(groups.filter("one != other"), "value", "left_semi"), "near-duplicates")
     sides = members.toDF("a", "one"), members.toDF("b", "other")
