@@ -83,6 +83,7 @@ JOBS: dict[str, Job] = {
     "session_keywords": usage.session_keywords,
     "key_phrases": usage.key_phrases,
     "request_wait_report": usage.request_wait_report,
+    "missing_file_suggestions": usage.missing_file_suggestions,
     # streaming jobs (run until caught up, then return what they published)
     "trending_keywords_stream": streams.trending_keywords_stream,
     "closed_window_counts_stream": streams.closed_window_counts,

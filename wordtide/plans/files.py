@@ -8,16 +8,21 @@ Requests are answered with the report of the file they name exactly.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.config import DEFAULTS, KeywordSettings
-from wordtide.functions.text import normalize, words
+from wordtide.functions.text import normalize, ordered_concat, report_line, words
 from wordtide.operators import ranking, tokens
 from wordtide.session import read_table
 from wordtide.sources import files as file_source
 from wordtide.sources import topics
 
+# more than any word's count
+MARK_COUNT = 2**63 - 1
+
 
 def text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_files")
@@ -59,12 +64,7 @@ def keywords_of_files(files: DataFrame, settings: KeywordSettings = DEFAULTS) ->
 
 def reports_of_files(files: DataFrame, settings: KeywordSettings = DEFAULTS) -> DataFrame:
     """One report per file with non-null content ("" when it has no keywords)."""
-    boards = keywords_of_files(files, settings)
-    reports = ranking.render_reports(boards, ["path"])
-    readable = files.filter(F.col("content").isNotNull()).select("path")
-    return readable.join(reports, "path", "left").select(
-        "path", F.coalesce(F.col("report"), F.lit("")).alias("report")
-    )
+    return file_answers(files, settings).filter("NOT unreadable").select("path", "report")
 
 
 def document_keywords(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
@@ -92,9 +92,21 @@ def file_corpus_keywords(spark: SparkSession, tables_dir: str, settings: Keyword
 
 
 def file_answers(files: DataFrame, settings: KeywordSettings = DEFAULTS) -> DataFrame:
-    """Per file: whether it is unreadable, and its report (null if unreadable)."""
-    reports = reports_of_files(files, settings)
-    return files.select("path", F.col("content").isNull().alias("unreadable")).join(reports, "path", "left")
+    """Per file: whether it is unreadable, and its report (null if unreadable).
+
+    Each file also yields one empty word that ranks before all others, so files without
+    keywords stay in the result and the texts are read only once.
+    """
+    found = F.coalesce(words(normalize(F.col("content"))), F.array().cast("array<string>"))
+    texts = file_source.spread(files.select("path", "content"))
+    marked = texts.select("path", F.col("content").isNull().alias("unreadable"), F.explode(F.concat(F.array(F.lit("")), found)).alias("word"))
+    counts = tokens.drop_stop_words(marked, settings).groupBy("path", "unreadable", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    mark = F.col("word") == ""
+    kept = counts.filter(mark | (F.col("cnt") >= settings.min_count)).withColumn("cnt", F.when(mark, MARK_COUNT).otherwise(F.col("cnt")))
+    boards = ranking.top_k_per_group(kept, ["path", "unreadable"], replace(settings, top_k=settings.top_k + 1))
+    line = F.when(mark, "").otherwise(report_line(F.col("word"), F.col("cnt")))
+    reports = boards.groupBy("path", "unreadable").agg(ordered_concat(F.col("rank"), line).alias("report"))
+    return reports.withColumn("report", F.when(~F.col("unreadable"), F.col("report")))
 
 
 def reply(requests: DataFrame, answers: DataFrame) -> DataFrame:

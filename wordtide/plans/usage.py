@@ -3,7 +3,8 @@
 - ``keyword_reach``: how many different producers use a word;
 - ``session_keywords``: keywords of what a producer sends in quick succession;
 - ``key_phrases``: words that follow each other more often than chance predicts;
-- ``request_wait_report``: number, failures and waits of keyword requests.
+- ``request_wait_report``: number, failures and waits of keyword requests;
+- ``missing_file_suggestions``: files with nearly the name that a request asked for.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.functions.text import decode_utf8, normalize, words
 from wordtide.operators import lateness, tokens, windows
+from wordtide.operators.near_names import nearest_names
 from wordtide.operators.scan import running_aggregate
 from wordtide.plans import feed as feed_jobs
 from wordtide.plans import insights
@@ -126,3 +128,16 @@ def request_wait_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     percentiles = [F.get("waits", i).alias(name) for i, name in enumerate(("p50_ms", "p95_ms", "p99_ms"))]
     return report.select("period", "period_start", "requests", "failed", *percentiles)
+
+
+def missing_file_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable files with the nearest names, for requests that name no existing file.
+
+    Each missing name is looked up once, however many requests ask for it.
+    """
+    files = read_table(spark, tables_dir, "text_files")
+    requests = read_table(spark, tables_dir, "keyword_requests").select("request_id", F.col("file_name").alias("name"))
+    missing = requests.filter(F.col("name").isNotNull()).join(files.select(F.col("path").alias("name")), "name", "left_anti")
+    readable = files.filter(F.col("content").isNotNull()).select(F.col("path").alias("name")).distinct()
+    nearest = nearest_names(missing.select("name").distinct(), readable)
+    return missing.join(nearest, "name").select("request_id", F.col("nearest").alias("path"), "distance")
