@@ -66,6 +66,26 @@ def test_languages_of_odd_texts(spark, data_dir):
     assert {r.lang_pred for r in language.identify_languages(table, untaught).collect()} == {"und"}
 
 
+def test_long_texts_in_unknown_languages_are_rejected(spark, data_dir):
+    docs = read_table(spark, os.path.join(data_dir, "sf0.01"), "documents")
+    model = language.train_languages(docs.filter(~language.held_out()), "doc_id")
+    rng = random.Random(1)
+    # well-known sentences in languages that the documents don't hold, and made-up junk
+    strange = [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto, ja heidän "
+        "on toimittava toisiaan kohtaan veljeyden hengessä. Jokaisella on oikeus elämään, vapauteen ja henkilökohtaiseen turvallisuuteen.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem i powinni "
+        "postępować wobec innych w duchu braterstwa. Każdy człowiek ma prawo do życia, wolności i bezpieczeństwa swej osoby, bez wyjątku.",
+        " ".join(f"{rng.getrandbits(32):08x}" for _ in range(60)),
+        "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(400)),
+    ]
+    table = spark.createDataFrame([(text,) for text in strange], "text string")
+    assert all(len(text.encode()) >= language.LONG_TEXT for text in strange)
+    assert [r.lang_rejected for r in language.identify_languages(table, model).collect()] == [True] * 4
+    held = language.identify_languages(docs.filter(language.held_out() & docs.text.rlike("[a-z]")), model)
+    assert held.filter("lang_rejected").count() <= 0.005 * held.count()
+
+
 def test_pipeline_keeps_one_copy_and_every_token(spark, data_dir, scratch_dir):
     # every given document once more under a new id, and documents that every stage has to bear
     tables = os.path.join(data_dir, "sf0.001")

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,11 @@ UNKNOWN = "und"
 BUCKETS = 8192
 TRAINING_ROWS = 2000
 CLUSTERS = 4
-MIN_COSINE = 0.05
+# texts of LONG_TEXT bytes or more score 0.16 or more in a known language, and 0.1 or less in
+# other languages or as random characters; shorter texts share too few n-grams to tell
+MIN_COSINE = 0.13
+LONG_TEXT = 256
+MIN_SHORT_COSINE = 0.05
 
 # digits and ASCII punctuation say nothing about a language: all count as a space
 _LETTERS = LOWER.copy()
@@ -98,8 +103,8 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text",
     """Add ``lang_pred``, ``score`` (cosine, 0 to 1) and ``lang_rejected`` to every row.
 
     A null text and one without a letter get ``und`` and score 0.  A text whose
-    cosine lies below ``min_cosine`` keeps its nearest language but is marked
-    as rejected, as is every ``und``.  Columns of ``df`` that carry one of the
+    cosine lies below ``min_cosine`` (below ``MIN_SHORT_COSINE``, if that is less, for one of fewer than
+    ``LONG_TEXT`` bytes) keeps its nearest language but is marked as rejected, as is every ``und``.  Columns of ``df`` that carry one of the
     three names are replaced.
     """
     kept = df.drop("lang_pred", "score", "lang_rejected")
@@ -116,7 +121,9 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text",
                 best[rows], score[rows] = shared.value.nearest(chunk)
             lettered = np.fromiter((t.is_valid and any(map(str.isalpha, t.as_py())) for t in texts), bool, len(texts))
             best[~lettered], score[~lettered] = len(names) - 1, 0
-            rejected = (score < min_cosine) | (best == len(names) - 1)
+            long = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False) >= LONG_TEXT
+            least = np.where(long, min_cosine, min(min_cosine, MIN_SHORT_COSINE))
+            rejected = (score < least) | (best == len(names) - 1)
             new = [pa.array(names[best], pa.string()), pa.array(score, pa.float64()), pa.array(rejected)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=columns)
 
