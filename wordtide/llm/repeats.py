@@ -154,8 +154,8 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     Returns a row for each passage: ``key``, ``start`` (words before it), ``n_words``, and the
     place ``earlier_key`` and ``earlier_start`` of an equal passage.  Earlier
     means a smaller key or the same document further up, so the first copy of a
-    passage is never the subject of a row.  Words are compared exactly, white space
-    is not.  Passages of one document may overlap; together they hold every word of it that lies
+    passage is never the subject of a row.  Words are compared by 64-bit hashes of 50
+    words, white space is ignored.  Passages of one document may overlap; together they hold every word of it that lies
     in 50 repeated ones.  Null, blank and short texts have none.
     ``key`` must be an integer without repeats; other columns are ignored.
     """
