@@ -1,10 +1,9 @@
 """Approximate and pane-based variants of the keyword leaderboards.
 
 ``approx_cumulative_top_words`` keeps a bounded summary per task instead of a
-counter per distinct word, so its shuffle is at most ``k`` rows per task
-whatever the vocabulary; counts are within ``0.0005 N`` of the truth (``N``
-= words counted), which is enough for a top-100 whose boundary errors stay
-within ``0.002 N``.
+counter per distinct word, so its shuffle is one summary per task whatever the
+vocabulary.  With 10,000 tracked words a count is off by less than ``0.0005 N``
+(``N`` = words counted).
 
 ``approx_trending_keywords`` uses the pane method of
 :func:`~wordtide.operators.windows.peak_window_counts`, the same one the
@@ -19,25 +18,19 @@ from pyspark.sql import functions as F
 
 from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.operators import ranking, tokens, windows
-from wordtide.operators.sketch import frequent_words
 from wordtide.plans.feed import feed_tokens
 
 TOP_WORDS = 100
-WORD_ERROR = 0.0005
+TRACKED_WORDS = 10_000
 
 
 def approx_cumulative_top_words(
     spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS
 ) -> DataFrame:
-    """Approximate top 100 non-stop words by cumulative count.
-
-    Words are first counted per message, which needs no shuffle (rows are
-    clustered by record after de-duplication), so the summaries receive
-    weighted (word, count) rows instead of every occurrence.
-    """
+    """Approximate top 100 non-stop words by cumulative count."""
     occurrences = tokens.drop_stop_words(feed_tokens(spark, tables_dir), settings)
-    per_message = occurrences.groupBy("topic", "partition", "offset", "word").agg(F.count(F.lit(1)).alias("cnt"))
-    estimates = frequent_words(per_message, WORD_ERROR, weight="cnt")
+    top = occurrences.agg(F.expr(f"approx_top_k(word, {TOP_WORDS}, {TRACKED_WORDS})").alias("top"))
+    estimates = top.select(F.explode("top").alias("x")).select(F.col("x.item").alias("word"), F.col("x.count").alias("cnt"))
     return ranking.top_k(estimates, KeywordSettings(top_k=TOP_WORDS))
 
 
