@@ -56,6 +56,15 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return os.path.join(checkpoint_root(spark), "wordtide", job, run_id or uuid.uuid4().hex)
 
 
+def text_partitions(table: DataFrame) -> int:
+    """Number of partitions for work that turns every text of ``table`` into many rows.
+
+    A task that counts the words of its texts needs some 60 times the memory of the packed
+    texts, so it takes a sixteenth of what a task reads from the table's files.
+    """
+    return 16 * table.rdd.getNumPartitions()
+
+
 def parallelism(spark: SparkSession) -> int:
     """Number of partitions to spread narrow inputs over."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.codec import decode_count, encode_count, encode_word
 from wordtide.functions.text import decode_utf8
+from wordtide.session import text_partitions
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -33,11 +34,11 @@ def distinct_records(records: DataFrame, columns: list[str] | None = None) -> Da
     de-duplication, spreads a hot topic partition evenly before the heavy
     text work, and leaves the rows clustered by record for any later
     per-message aggregation, which then needs no shuffle of its own.  The
-    number of partitions is left to the session (``spark.sql.shuffle.partitions``
-    and adaptive execution), so it follows the size of the input.
+    number of partitions follows the size of the input
+    (:func:`~wordtide.session.text_partitions`), so the memory of a task doesn't.
     """
     cols = list(dict.fromkeys(RECORD_KEY + (columns or [c for c in records.columns])))
-    return records.select(*cols).repartition(*RECORD_KEY).distinct()
+    return records.select(*cols).repartition(text_partitions(records), *RECORD_KEY).distinct()
 
 
 def decoded_messages(feed: DataFrame, with_key: bool = True) -> DataFrame:
