@@ -52,3 +52,10 @@ def diff(got: list[tuple], want: list[tuple], limit: int = 5) -> str:
     extra = list((g - w).elements())[:limit]
     missing = list((w - g).elements())[:limit]
     return f"{len(got)} rows vs {len(want)} expected; extra {extra}; missing {missing}"
+
+
+def plan_of(df, capsys) -> str:
+    """The physical plan as text."""
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out

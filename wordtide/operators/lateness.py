@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.functions.text import normalize, words
 from wordtide.operators.scan import running_aggregate
-from wordtide.operators.windows import aligned_window_starts, window_starts
+from wordtide.operators.windows import count_spans, hops, window_starts
 from wordtide.sources.topics import RECORD_KEY
 
 MICROS = 1_000_000
@@ -81,32 +81,27 @@ def missed_windows(ts: Column, stream_time: Column, settings: KeywordSettings =
 
 
 def on_time_window_counts(
-    timed: DataFrame, settings: KeywordSettings = DEFAULTS, ts: str = "ts", value: str = "value"
+    timed: DataFrame, settings: KeywordSettings = DEFAULTS, ts: str = "ts", value: str = "value",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Per (window, word) counts of occurrences that were not late.
 
     ``timed`` holds one row per record with ``ts``, ``stream_time`` and the
-    text ``value``.  Each occurrence is expanded into its windows (as in
-    :func:`~wordtide.operators.windows.window_counts`); the lateness test is
-    a filter on each window's end, applied before the pre-aggregated count.
+    text ``value``.  A record is late for the oldest of its windows first, so it
+    counts in windows in a row, as in :func:`~wordtide.operators.windows.window_counts`,
+    which also explains ``partitions``.
     """
+    record = [c for c in RECORD_KEY if c in timed.columns]
     occurrences = timed.select(
-        ts, "stream_time", F.explode(words(normalize(F.col(value)))).alias("word")
+        *record, ts, "stream_time", F.explode(words(normalize(F.col(value)))).alias("word")
     )
     size, hop = settings.window_size, settings.window_hop
     if size % hop == 0:
-        expanded = occurrences.select(
-            F.explode(aligned_window_starts(F.col(ts), size, hop)).alias("_start"), "word", "stream_time"
-        )
-        late_from = (F.col("_start") + (size + settings.grace)) * MICROS
-        on_time = expanded.filter(F.col("stream_time").isNull() | (F.unix_micros("stream_time") < late_from))
-        counts = on_time.groupBy("_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
-        return counts.select(
-            F.timestamp_seconds("_start").alias("window_start"),
-            F.timestamp_seconds(F.col("_start") + size).alias("window_end"),
-            "word",
-            "cnt",
-        )
+        last = hops(F.unix_micros(F.col(ts)), hop)
+        # the first window that the stream time has not closed; null, and so ignored, without a stream time
+        still_open = hops(F.unix_micros("stream_time") - (size + settings.grace) * MICROS, hop) + 1
+        first = F.greatest(last - (size // hop - 1), still_open)
+        return count_spans(occurrences.select(*record, "word", first.alias("first"), last.alias("last")), size, hop, partitions)
     win = F.window(F.col(ts), f"{size} seconds", f"{hop} seconds")
     expanded = occurrences.select(win.alias("w"), "word", "stream_time")
     grace = F.make_dt_interval(secs=F.lit(settings.grace))

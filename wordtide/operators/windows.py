@@ -3,12 +3,10 @@
 Windows are epoch-aligned ``[start, end)`` intervals of whole seconds.  With
 the defaults (4 s hopping by 1 s) an occurrence at time ``t`` counts in the
 four windows whose start ``s`` satisfies ``t - 4 s < s <= t``.  When the
-size is a multiple of the hop, the window starts are the ``size / hop``
-hop-aligned seconds ending at ``t``: an ``explode(sequence(...))`` of plain
-epoch seconds, which the hash aggregate groups on faster than Spark's
-``window`` struct (timestamps are rebuilt after the count).  Otherwise
-Spark's ``window`` expression assigns them.  The count is a hash aggregate
-with map-side combining, so a hot word is pre-aggregated before the shuffle.
+size is a multiple of the hop, these are the windows of ``size / hop`` hops in a
+row.  A word's occurrences in a record are then counted first and shuffled
+once, not once for every window, to the task that has the word's windows of that time
+(:func:`count_spans`).  Otherwise Spark's ``window`` expression assigns the windows.
 """
 
 from __future__ import annotations
@@ -17,16 +15,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.config import DEFAULTS, KeywordSettings
+from wordtide.sources.topics import RECORD_KEY
+
+# window starts of a word that one task counts together
+STRETCH = 64
 
 
 def _seconds(n: int) -> str:
     return f"{n} seconds"
 
 
-def aligned_window_starts(ts: Column, size: int, hop: int) -> Column:
-    """Starts (epoch seconds) of the windows holding ``ts``; ``size % hop == 0``."""
-    newest = F.floor(F.unix_micros(ts) / (hop * 1_000_000)) * hop
-    return F.sequence(newest - (size - hop), newest, F.lit(hop).cast("bigint"))
+def hops(micros: Column, hop: int) -> Column:
+    """Whole hops since the epoch."""
+    return F.floor(micros / (hop * 1_000_000))
+
+
+def count_spans(occurrences: DataFrame, size: int, hop: int, partitions: int | None = None) -> DataFrame:
+    """Occurrences per (window, word), where each row counts in several windows in a row.
+
+    ``first`` and ``last`` are the starts of a row's first and last window, in hops since
+    the epoch.  Rows with the columns of a record key are counted per record
+    first, which needs no shuffle if they are dealt out by that key.
+    """
+    record = [c for c in RECORD_KEY if c in occurrences.columns]
+    counted = occurrences.groupBy(*record, "first", "last", "word").agg(F.count(F.lit(1)).alias("n"))
+    stretches = F.sequence(F.floor(F.col("first") / STRETCH), F.floor(F.col("last") / STRETCH))
+    placed = counted.filter("first <= last").select("first", "last", "word", "n", F.explode(stretches).alias("stretch"))
+    begin = F.col("stretch") * STRETCH
+    placed = placed.select(
+        "stretch",
+        "word",
+        # small numbers, so the shuffled rows pack well
+        F.greatest(F.col("first") - begin, F.lit(0)).cast("int").alias("first"),
+        F.least(F.col("last") - begin, F.lit(STRETCH - 1)).cast("int").alias("last"),
+        "n",
+    )
+    dealt = placed.repartition(*([partitions] if partitions else []), "stretch", "word")
+    starts = dealt.select("stretch", "word", "n", F.explode(F.sequence("first", "last")).alias("at"))
+    counts = starts.groupBy("stretch", "word", "at").agg(F.sum("n").alias("cnt"))
+    start = (begin + F.col("at")) * hop
+    return counts.select(
+        F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(start + size).alias("window_end"), "word", "cnt"
+    )
 
 
 def window_counts(
@@ -34,23 +64,20 @@ def window_counts(
     settings: KeywordSettings = DEFAULTS,
     ts: str = "ts",
     hop: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Occurrences per (window, word): window_start, window_end, word, cnt.
 
     ``hop`` defaults to the settings' hop; ``hop == window_size`` gives
-    tumbling windows.
+    tumbling windows.  ``partitions`` is the number of tasks that count, by default the session's.
     """
     hop = settings.window_hop if hop is None else hop
     size = settings.window_size
     if size % hop == 0:
-        starts = tokens.select(F.explode(aligned_window_starts(F.col(ts), size, hop)).alias("_start"), "word")
-        counted = starts.groupBy("_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
-        return counted.select(
-            F.timestamp_seconds("_start").alias("window_start"),
-            F.timestamp_seconds(F.col("_start") + size).alias("window_end"),
-            "word",
-            "cnt",
-        )
+        record = [c for c in RECORD_KEY if c in tokens.columns]
+        last = hops(F.unix_micros(F.col(ts)), hop)
+        spans = tokens.select(*record, "word", (last - (size // hop - 1)).alias("first"), last.alias("last"))
+        return count_spans(spans, size, hop, partitions)
     win = F.window(F.col(ts), _seconds(size), _seconds(hop))
     return (
         tokens.groupBy(win.alias("w"), "word")
@@ -110,9 +137,11 @@ def peak_window_counts(
     return kept.groupBy("word").agg(F.max("cnt").alias("cnt"))
 
 
-def tumbling_counts(tokens: DataFrame, settings: KeywordSettings = DEFAULTS, ts: str = "ts") -> DataFrame:
+def tumbling_counts(
+    tokens: DataFrame, settings: KeywordSettings = DEFAULTS, ts: str = "ts", partitions: int | None = None
+) -> DataFrame:
     """Occurrences per non-overlapping window of the configured size."""
-    return window_counts(tokens, settings, ts, hop=settings.window_size)
+    return window_counts(tokens, settings, ts, hop=settings.window_size, partitions=partitions)
 
 
 def drop_window(counts: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.functions.text import normalize, ordered_concat, report_line
 from wordtide.operators import ranking, tokens, windows
 from wordtide.operators.scan import running_aggregate
-from wordtide.session import read_table
+from wordtide.session import read_table, text_partitions
 from wordtide.sources import topics
 
 MESSAGE = topics.RECORD_KEY
@@ -44,8 +44,12 @@ def feed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.tokenize(texts(spark, tables_dir))
 
 
+def _partitions(spark: SparkSession, tables_dir: str) -> int:
+    return text_partitions(read_table(spark, tables_dir, "feed_messages"))
+
+
 def feed_window_counts(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
-    return windows.window_counts(feed_tokens(spark, tables_dir), settings)
+    return windows.window_counts(feed_tokens(spark, tables_dir), settings, partitions=_partitions(spark, tables_dir))
 
 
 def kept_window_counts(
@@ -53,11 +57,12 @@ def kept_window_counts(
 ) -> DataFrame:
     """Window counts that pass the minimum count and the stop list.
 
-    The stop list is applied to the occurrences, before the window expansion
-    and the shuffle; the minimum count applies per window after counting.
+    The stop list is applied to the occurrences, before the shuffle and the
+    window expansion; the minimum count applies per window after counting.
     """
     occurrences = tokens.drop_stop_words(feed_tokens(spark, tables_dir), settings)
-    return windows.min_count_filter(windows.window_counts(occurrences, settings), settings)
+    counts = windows.window_counts(occurrences, settings, partitions=_partitions(spark, tables_dir))
+    return windows.min_count_filter(counts, settings)
 
 
 def keyword_peaks(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
@@ -134,7 +139,7 @@ def hopping_word_count(spark: SparkSession, tables_dir: str, settings: KeywordSe
 
 def tumbling_word_count(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
     """Occurrences per word in non-overlapping windows of the window size."""
-    return windows.tumbling_counts(feed_tokens(spark, tables_dir), settings)
+    return windows.tumbling_counts(feed_tokens(spark, tables_dir), settings, partitions=_partitions(spark, tables_dir))
 
 
 def drop_window(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:

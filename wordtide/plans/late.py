@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.operators import lateness, ranking, tokens, windows
-from wordtide.session import read_table
+from wordtide.session import read_table, text_partitions
 from wordtide.sources import topics
 
 
@@ -45,7 +45,8 @@ def newest_timestamp(spark: SparkSession, tables_dir: str):
 
 def late_data_grace(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
     """Hopping-window counts without occurrences late for their window."""
-    return lateness.on_time_window_counts(timed_records(spark, tables_dir), settings)
+    partitions = text_partitions(read_table(spark, tables_dir, "feed_messages"))
+    return lateness.on_time_window_counts(timed_records(spark, tables_dir), settings, partitions=partitions)
 
 
 def closed_window_counts(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
