@@ -30,7 +30,8 @@ class BatchTables:
         return base if batch_id is None else os.path.join(base, f"batch={batch_id}")
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, batch_id))
+        # counts of many windows pack far better than with the default
+        df.write.mode("overwrite").option("compression", "zstd").parquet(self.path(name, batch_id))
 
     def version(self, name: str, batch_id: int, schema: StructType | str) -> DataFrame:
         """What ``batch_id`` wrote; empty before the first batch.

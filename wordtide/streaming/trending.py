@@ -41,7 +41,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.operators import lateness, ranking, tokens, windows
-from wordtide.session import ensure_checkpoint_dir
+from wordtide.session import ensure_checkpoint_dir, parallelism
 from wordtide.sources import topics
 from wordtide.streaming.order import TIMES, PartitionOrder
 from wordtide.streaming.sources import for_each_batch
@@ -58,6 +58,8 @@ CLOSINGS = "until bigint, newest bigint"
 COUNT_RECORDS = "key binary, value binary"
 # the flush after batch k is written as batch FLUSH_BATCH + k
 FLUSH_BATCH = 1 << 62
+# text whose words one task counts
+TEXT_BYTES = 12_000_000
 SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # the timers only accompany records; batches without any would follow each other for ever
@@ -108,7 +110,9 @@ class TrendingStream:
     def _count(self, timed: DataFrame, batch_id: int) -> None:
         """Write the on-time counts and the late records of some records with their stream times."""
         timed = timed.persist(StorageLevel.MEMORY_AND_DISK)
-        self.tables.write("counts", lateness.on_time_window_counts(timed, self.settings), batch_id)
+        size = timed.agg(F.sum(F.octet_length("value"))).first()[0] or 0
+        partitions = max(parallelism(self.spark), size // TEXT_BYTES)
+        self.tables.write("counts", lateness.on_time_window_counts(timed, self.settings, partitions=partitions), batch_id)
         audit = timed.filter(F.col("value").isNotNull()).select(
             *topics.RECORD_KEY,
             F.col("ts").alias("timestamp"),
@@ -138,19 +142,22 @@ class TrendingStream:
         log = self.tables.all_batches("closings", CLOSINGS, F.col("batch") < before_batch)
         return tuple(log.agg(F.max("until"), F.max("newest")).first())
 
-    def _parts(self, after: int | None, last_batch: int) -> DataFrame:
-        """Counts of all batches for windows that end after ``after``."""
-        counts = self.tables.all_batches("counts", COUNTS, F.col("batch") <= last_batch)
-        return counts if after is None else counts.filter(F.col("window_end") > F.timestamp_micros(F.lit(after)))
-
-    @staticmethod
-    def _summed(counts: DataFrame) -> DataFrame:
+    def _window_counts(self, batches: Column, after: int | None, until: int | None = None) -> DataFrame:
+        """Counts of the selected batches for windows that end after ``after``, up to ``until``."""
+        if after is not None:
+            batches &= F.col("window_end") > F.timestamp_micros(F.lit(after))
+        if until is not None:
+            batches &= F.col("window_end") <= F.timestamp_micros(F.lit(until))
+        counts = self.tables.all_batches("counts", f"{COUNTS}, batch bigint", batches)
+        # a batch has one row for each window and word: only those of several batches need a sum
+        if len(counts.select("batch").distinct().take(2)) < 2:
+            return counts.drop("batch")
         return counts.groupBy("window_start", "window_end", "word").agg(F.sum("cnt").alias("cnt"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Body of ``foreachBatch``: idempotent for a given ``batch_id``."""
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        records = batch.filter("is_record").select(*topics.RECORD_KEY, "ts", "value").distinct()
+        records = batch.filter("is_record").select(*topics.RECORD_KEY, "ts", "value")
         times = batch.filter("not is_record and clock is null").select(*topics.RECORD_KEY, "stream_time")
         clocks = batch.filter("clock is not null").groupBy("topic", "partition").agg(F.max("clock").alias("clock"))
         # one row for each topic partition
@@ -161,18 +168,18 @@ class TrendingStream:
             self.tables.write("released", times.drop("stream_time"), batch_id)
             span = times.agg(F.min("offset"), F.max("offset")).first()
             landed = self.tables.all_batches("records", RECORDS, F.col("batch") <= batch_id)
-            records = landed.filter(F.col("offset").between(*span)).distinct()
+            records = landed.filter(F.col("offset").between(*span))
+        # dealt out by record key, as the join with the stream times needs it
+        records = records.repartition(*topics.RECORD_KEY).distinct()
         seen = times.withColumn("stream_time", F.timestamp_micros("stream_time"))
         self._count(lateness.join_stream_times(records, seen), batch_id)
 
         before, newest = self._closing(batch_id)
         until = self._settled(clocks, before)
         newest = max([c for c in (*clocks, newest) if c is not None], default=None)
-        if until is None:
-            closing = self._parts(None, -1)
-        else:
-            closing = self._parts(before, batch_id).filter(F.col("window_end") <= F.timestamp_micros(F.lit(until)))
-        self._emit(self._summed(closing).withColumn("closed", F.lit(True)), batch_id)
+        # nothing closes before all partitions have sent something
+        batches = F.lit(False) if until is None else F.col("batch") <= batch_id
+        self._emit(self._window_counts(batches, before, until).withColumn("closed", F.lit(True)), batch_id)
         self.tables.write("closings", self.spark.createDataFrame([(until, newest)], CLOSINGS), batch_id)
         batch.unpersist()
 
@@ -188,18 +195,20 @@ class TrendingStream:
             return
         flush_id = FLUSH_BATCH + last
         until, newest = self._closing(last + 1)
-        pending = self._parts(until, last)
+        batches = F.col("batch") <= last
         if not self.ordered:
-            landed = self.tables.all_batches("records", RECORDS, F.col("batch") <= last).distinct()
+            landed = self.tables.all_batches("records", RECORDS, F.col("batch") <= last)
             released = self.tables.all_batches("released", RELEASED, F.col("batch") <= last)
-            waiting = landed.join(released, topics.RECORD_KEY, "left_anti")
-            self._count(lateness.join_stream_times(waiting, lateness.stream_times(landed)), flush_id)
-            pending = pending.unionByName(self.tables.version("counts", flush_id, COUNTS))
+            # texts are only moved if some record still waits
+            if landed.select(*topics.RECORD_KEY).join(released, topics.RECORD_KEY, "left_anti").take(1):
+                waiting = landed.repartition(*topics.RECORD_KEY).distinct().join(released, topics.RECORD_KEY, "left_anti")
+                self._count(lateness.join_stream_times(waiting, lateness.stream_times(landed)), flush_id)
+            batches |= F.col("batch") == flush_id
             latest = landed.agg(F.max(F.unix_micros("ts"))).first()[0]
             newest = max([t for t in (latest, newest) if t is not None], default=None)
         end = F.unix_micros("window_end") + self.settings.grace * lateness.MICROS
         done = F.lit(True) if drain else F.coalesce(end <= F.lit(newest), F.lit(False))
-        self._emit(self._summed(pending).withColumn("closed", done), flush_id)
+        self._emit(self._window_counts(batches, until).withColumn("closed", done), flush_id)
         self.tables.write("board", ranking.top_k(ranking.peak_per_word(self.emitted()), self.settings), flush_id)
 
     # ------------------------------------------------------------ results
