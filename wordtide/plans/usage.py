@@ -77,11 +77,13 @@ def session_keywords(spark: SparkSession, tables_dir: str, settings: KeywordSett
     )
 
 
-def _phrases(text: Column, length: int) -> Column:
-    """All runs of ``length`` words, as arrays."""
+def _phrases(text: Column, length: int, stops: list[str]) -> Column:
+    """All runs of ``length`` words that neither begin nor end with a stop word, joined by spaces."""
+    word = lambda at, i: F.element_at(text, at + i)
     starts = F.sequence(F.lit(1), F.size(text) - length + 1)
-    runs = F.transform(starts, lambda at: F.array(*(F.element_at(text, at + i) for i in range(length))))
-    return F.when(F.size(text) >= length, runs).otherwise(F.array().cast("array<array<string>>"))
+    kept = F.filter(starts, lambda at: ~word(at, 0).isin(stops) & ~word(at, length - 1).isin(stops))
+    runs = F.transform(kept, lambda at: F.concat_ws(" ", *(word(at, i) for i in range(length))))
+    return F.when(F.size(text) >= length, runs).otherwise(F.array().cast("array<string>"))
 
 
 def key_phrases(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
@@ -90,22 +92,21 @@ def key_phrases(spark: SparkSession, tables_dir: str, settings: KeywordSettings
     The score is count times ln(count / expected).  Counts are compared as exact decimals.
     """
     texts = feed_jobs.texts(spark, tables_dir).select(words(normalize(F.col("value"))).alias("text"))
-    runs = texts.select(F.explode(F.concat(_phrases(F.col("text"), 2), _phrases(F.col("text"), 3))).alias("phrase"))
     stops = settings.stop_list()
-    outer = ~F.element_at("phrase", 1).isin(stops) & ~F.element_at("phrase", -1).isin(stops)
-    phrases = runs.filter(outer).groupBy("phrase").agg(F.count(F.lit(1)).alias("cnt"))
+    runs = texts.select(F.explode(F.concat(*(_phrases(F.col("text"), n, stops) for n in (2, 3)))).alias("phrase"))
+    phrases = runs.groupBy("phrase").agg(F.count(F.lit(1)).alias("cnt"))
     totals = feed_jobs.cumulative_word_count(spark, tables_dir).withColumnRenamed("cnt", "total")
     every = totals.select(F.sum("total").cast(COUNT)).scalar()
 
     # the counts of a phrase's words meet again under the phrase, at most three of them
-    parts = windows.min_count_filter(phrases, settings).select("phrase", "cnt", F.explode("phrase").alias("word"))
+    parts = windows.min_count_filter(phrases, settings).select("phrase", "cnt", F.explode(F.split("phrase", " ")).alias("word"))
     met = parts.join(totals, "word").groupBy("phrase", "cnt").agg(F.collect_list(F.col("total").cast(COUNT)).alias("totals"))
     chance = F.aggregate("totals", F.lit(1).cast(PRODUCT), lambda a, b: (a * b).cast(PRODUCT))
     seen = F.col("cnt").cast(COUNT) * every
-    seen = F.when(F.size("phrase") == 2, seen.cast(PRODUCT)).otherwise((seen * every).cast(PRODUCT))
+    seen = F.when(F.size("totals") == 2, seen.cast(PRODUCT)).otherwise((seen * every).cast(PRODUCT))
     scored = met.select("phrase", "cnt", seen.alias("seen"), chance.alias("chance")).filter("seen > chance")
     score = F.col("cnt") * F.log(F.col("seen").cast("double") / F.col("chance").cast("double"))
-    return scored.select(F.array_join("phrase", " ").alias("phrase"), "cnt", score.alias("score"))
+    return scored.select("phrase", "cnt", score.alias("score"))
 
 
 def request_wait_report(spark: SparkSession, tables_dir: str) -> DataFrame:
