@@ -3,8 +3,11 @@
 import math
 import os
 
+import pytest
+
 from tests.tables import at, feed_rows, topic_frame, write_table
 from tests.test_jobs_small import feed_table, secs
+from wordtide.config import KeywordSettings
 from wordtide.plans import feed, insights, late
 
 
@@ -66,3 +69,15 @@ def test_corrections_complete_the_published_counts(spark, tmp_path):
     full = {(r.window_start, r.word): r.cnt for r in feed.trending_window_counts(spark, tables).collect()}
     assert fixes and counts | fixes == full
     assert spark.read.parquet(os.path.join(out, "word-counts")).count() == len(fixes)
+
+
+@pytest.mark.parametrize("hop", [1, 3])
+def test_full_and_on_time_counts_come_from_one_pass(spark, tmp_path, hop):
+    messages = [(0, 1, 100.5, "tide tide"), (0, 2, 106.2, "ebb"), (0, 3, 100.6, "tide ebb"), (0, 4, 103.9, "ebb"), (1, 1, 63.9, "tide"), (1, 2, 64.1, "tide")]
+    tables = write_table(topic_frame(spark, feed_rows(messages)), str(tmp_path), "feed_messages")
+    settings = KeywordSettings(window_hop=hop)
+    both = late.late_data_grace(spark, tables, settings, with_late=True).collect()
+    full = {(r.window_start, r.word): r.cnt for r in feed.hopping_word_count(spark, tables, settings).collect()}
+    on_time = {(r.window_start, r.word): r.cnt for r in late.late_data_grace(spark, tables, settings).collect()}
+    assert {(r.window_start, r.word): r.cnt for r in both} == full != on_time
+    assert {(r.window_start, r.word): r.on_time_cnt for r in both if r.on_time_cnt} == on_time

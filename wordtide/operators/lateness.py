@@ -82,7 +82,7 @@ def missed_windows(ts: Column, stream_time: Column, settings: KeywordSettings =
 
 def on_time_window_counts(
     timed: DataFrame, settings: KeywordSettings = DEFAULTS, ts: str = "ts", value: str = "value",
-    partitions: int | None = None,
+    partitions: int | None = None, with_late: bool = False,
 ) -> DataFrame:
     """Per (window, word) counts of occurrences that were not late.
 
@@ -90,6 +90,8 @@ def on_time_window_counts(
     text ``value``.  A record is late for the oldest of its windows first, so it
     counts in windows in a row, as in :func:`~wordtide.operators.windows.window_counts`,
     which also explains ``partitions``.
+
+    ``with_late`` counts all occurrences as ``cnt`` and those on time as ``on_time_cnt`` beside it, in one pass.
     """
     record = [c for c in RECORD_KEY if c in timed.columns]
     occurrences = timed.select(
@@ -100,16 +102,17 @@ def on_time_window_counts(
         last = hops(F.unix_micros(F.col(ts)), hop)
         # the first window that the stream time has not closed; null, and so ignored, without a stream time
         still_open = hops(F.unix_micros("stream_time") - (size + settings.grace) * MICROS, hop) + 1
-        first = F.greatest(last - (size // hop - 1), still_open)
-        return count_spans(occurrences.select(*record, "word", first.alias("first"), last.alias("last")), size, hop, partitions)
+        oldest = last - (size // hop - 1)
+        first = F.greatest(oldest, still_open)
+        spans = [oldest.alias("first"), first.alias("open")] if with_late else [first.alias("first")]
+        return count_spans(occurrences.select(*record, "word", *spans, last.alias("last")), size, hop, partitions)
     win = F.window(F.col(ts), f"{size} seconds", f"{hop} seconds")
     expanded = occurrences.select(win.alias("w"), "word", "stream_time")
     grace = F.make_dt_interval(secs=F.lit(settings.grace))
-    on_time = expanded.filter(F.col("stream_time").isNull() | (F.col("stream_time") < F.col("w.end") + grace))
-    counts = on_time.groupBy("w", "word").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "cnt"
-    )
+    on_time = F.col("stream_time").isNull() | (F.col("stream_time") < F.col("w.end") + grace)
+    counted = [F.count(F.lit(1)).alias("cnt"), *([F.count_if(on_time).alias("on_time_cnt")] if with_late else [])]
+    counts = (expanded if with_late else expanded.filter(on_time)).groupBy("w", "word").agg(*counted)
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *counts.columns[1:])
 
 
 def closed_only(window_rows: DataFrame, newest: Column, settings: KeywordSettings = DEFAULTS) -> DataFrame:

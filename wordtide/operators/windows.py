@@ -36,11 +36,15 @@ def count_spans(occurrences: DataFrame, size: int, hop: int, partitions: int | N
     ``first`` and ``last`` are the starts of a row's first and last window, in hops since
     the epoch.  Rows with the columns of a record key are counted per record
     first, which needs no shuffle if they are dealt out by that key.
+
+    If there is a column ``open``, the start of the first window that a row isn't late for, ``on_time_cnt``
+    counts the occurrences that are not late (0 if all are).
     """
     record = [c for c in RECORD_KEY if c in occurrences.columns]
-    counted = occurrences.groupBy(*record, "first", "last", "word").agg(F.count(F.lit(1)).alias("n"))
+    late = [c for c in ["open"] if c in occurrences.columns]
+    counted = occurrences.groupBy(*record, "first", *late, "last", "word").agg(F.count(F.lit(1)).alias("n"))
     stretches = F.sequence(F.floor(F.col("first") / STRETCH), F.floor(F.col("last") / STRETCH))
-    placed = counted.filter("first <= last").select("first", "last", "word", "n", F.explode(stretches).alias("stretch"))
+    placed = counted.filter("first <= last").select("first", *late, "last", "word", "n", F.explode(stretches).alias("stretch"))
     begin = F.col("stretch") * STRETCH
     placed = placed.select(
         "stretch",
@@ -49,13 +53,19 @@ def count_spans(occurrences: DataFrame, size: int, hop: int, partitions: int | N
         F.greatest(F.col("first") - begin, F.lit(0)).cast("int").alias("first"),
         F.least(F.col("last") - begin, F.lit(STRETCH - 1)).cast("int").alias("last"),
         "n",
+        *[F.least(F.greatest(F.col(c) - begin, F.lit(0)), F.lit(STRETCH)).cast("int").alias(c) for c in late],
     )
     dealt = placed.repartition(*([partitions] if partitions else []), "stretch", "word")
-    starts = dealt.select("stretch", "word", "n", F.explode(F.sequence("first", "last")).alias("at"))
-    counts = starts.groupBy("stretch", "word", "at").agg(F.sum("n").alias("cnt"))
+    starts = dealt.select("stretch", "word", "n", *late, F.explode(F.sequence("first", "last")).alias("at"))
+    on_time = [F.sum(F.when(F.col("at") >= F.col(c), F.col("n")).otherwise(0)).alias("on_time_cnt") for c in late]
+    counts = starts.groupBy("stretch", "word", "at").agg(F.sum("n").alias("cnt"), *on_time)
     start = (begin + F.col("at")) * hop
     return counts.select(
-        F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(start + size).alias("window_end"), "word", "cnt"
+        F.timestamp_seconds(start).alias("window_start"),
+        F.timestamp_seconds(start + size).alias("window_end"),
+        "word",
+        "cnt",
+        *["on_time_cnt" for _ in late],
     )
 
 

@@ -139,14 +139,14 @@ def late_count_corrections(
 ) -> DataFrame:
     """Closed windows' counts that late records make higher than published.
 
-    The corrected counts go to the count topic of ``brokers``, or are landed
-    as its records below ``out`` (by default a new run folder).
+    Full and published counts come from one pass over the texts.  The corrected counts go
+    to the count topic of ``brokers``, or are landed as its records below ``out`` (by
+    default a new run folder).
     """
     out = out or run_folder(spark, "late_count_corrections")
-    full = feed.kept_window_counts(spark, tables_dir, settings)
-    closed = F.col("window_end") + F.make_dt_interval(secs=F.lit(settings.grace)) <= late.newest_timestamp(spark, tables_dir)
-    published = late.emitted_pairs(spark, tables_dir, settings).select("window_start", "word", F.col("cnt").alias("published_cnt"))
-    compared = full.filter(closed).join(published, ["window_start", "word"], "left")
+    # a count below the minimum was never published
+    published = F.when(F.col("on_time_cnt") >= settings.min_count, F.col("on_time_cnt"))
+    compared = late.emitted_pairs(spark, tables_dir, settings, with_late=True).withColumn("published_cnt", published)
     differing = compared.filter(~F.col("cnt").eqNullSafe(F.col("published_cnt")))
     publish.write_table(differing.select("window_start", "word", "published_cnt", "cnt", "window_end"), f"{out}/corrections")
     corrections = spark.read.parquet(f"{out}/corrections")

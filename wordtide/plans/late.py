@@ -43,15 +43,23 @@ def newest_timestamp(spark: SparkSession, tables_dir: str):
     return read_table(spark, tables_dir, "feed_messages").select(F.max("timestamp")).scalar()
 
 
-def late_data_grace(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
-    """Hopping-window counts without occurrences late for their window."""
+def late_data_grace(
+    spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS, with_late: bool = False
+) -> DataFrame:
+    """Hopping-window counts without occurrences late for their window.
+
+    With ``with_late``, ``cnt`` includes late occurrences and ``on_time_cnt`` doesn't; so in the jobs below.
+    """
     partitions = text_partitions(read_table(spark, tables_dir, "feed_messages"))
-    return lateness.on_time_window_counts(timed_records(spark, tables_dir), settings, partitions=partitions)
+    timed = timed_records(spark, tables_dir)
+    return lateness.on_time_window_counts(timed, settings, partitions=partitions, with_late=with_late)
 
 
-def closed_window_counts(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
+def closed_window_counts(
+    spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS, with_late: bool = False
+) -> DataFrame:
     """Final window counts: only windows the newest record has closed."""
-    counts = late_data_grace(spark, tables_dir, settings)
+    counts = late_data_grace(spark, tables_dir, settings, with_late)
     return lateness.closed_only(counts, newest_timestamp(spark, tables_dir), settings)
 
 
@@ -67,9 +75,11 @@ def late_record_audit(spark: SparkSession, tables_dir: str, settings: KeywordSet
     return audited.filter(F.col("missed") > 0)
 
 
-def emitted_pairs(spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS) -> DataFrame:
+def emitted_pairs(
+    spark: SparkSession, tables_dir: str, settings: KeywordSettings = DEFAULTS, with_late: bool = False
+) -> DataFrame:
     """Closed window counts that pass the minimum count and the stop list."""
-    closed = closed_window_counts(spark, tables_dir, settings)
+    closed = closed_window_counts(spark, tables_dir, settings, with_late)
     return tokens.drop_stop_words(windows.min_count_filter(closed, settings), settings)
 
 
