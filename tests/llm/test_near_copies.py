@@ -2,6 +2,7 @@
 
 import random
 
+from tests.compare import plan_of
 from wordtide.llm import near_duplicates
 from wordtide.llm.near_duplicates import link_near_duplicates
 
@@ -90,3 +91,17 @@ def test_strays_of_a_crowd_are_compared_in_blocks(spark, monkeypatch):
     expected = components_by_brute_force(texts)
     assert len(set(expected.values())) > 20
     assert components(spark, texts) == expected
+
+
+def test_texts_outside_the_pairs_are_not_moved(spark, capsys):
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(9)], "id bigint, text string")
+    pairs = spark.createDataFrame([(1, 2), (1, 5)], "a bigint, b bigint")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = near_duplicates._texts_of(pairs, texts)
+        assert sorted(r.id for r in found.collect()) == [1, 2, 5]
+        assert "hashpartitioning" not in plan_of(found, capsys)
+    finally:
+        spark.conf.set(limit, before)

@@ -47,6 +47,8 @@ MEETINGS = 16
 # four standard deviations below 0.8 for a sketch of this size
 FINE_SKETCH = 256
 FINE_ESTIMATE = 0.7
+# so many ids fit into the memory of every task
+SENT_IDS = 1_000_000
 
 
 def shingle_sets(chunk: Chunk, words: int) -> Iterator[np.ndarray]:
@@ -130,10 +132,19 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: int
     return _compared(written(_likely(pairs, sketches).select("a", "b"), "near-duplicates"), texts, words)
 
 
+def _texts_of(near: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of all documents in the pairs (a, b).
+
+    The ids are written first, because their number decides: unless they are very many,
+    they are sent to the texts, and the other texts aren't moved.
+    """
+    wanted = written(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-duplicates")
+    return texts.join(F.broadcast(wanted) if wanted.count() <= SENT_IDS else wanted, "id")
+
+
 def _compared(near: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """Those pairs (a, b) whose full sets are similar."""
-    wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    needed = written(texts.join(wanted, "id"), "near-duplicates")
+    needed = written(_texts_of(near, texts), "near-duplicates")
     sides = near.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
