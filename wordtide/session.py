@@ -12,6 +12,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# packed texts whose words one task counts
+TEXT_BYTES = 3_000_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,10 +63,16 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 def text_partitions(table: DataFrame) -> int:
     """Number of partitions for work that turns every text of ``table`` into many rows.
 
-    A task that counts the words of its texts needs some 60 times the memory of the packed
-    texts, so it takes a sixteenth of what a task reads from the table's files.
+    A task that counts the words of its texts needs up to a hundred times the memory of the packed
+    texts.  So it takes a sixteenth of what a task reads from the table's files, and at most
+    ``TEXT_BYTES``: on a larger table Spark reads more with each task, which must not make
+    the counting tasks larger.
     """
-    return 16 * table.rdd.getNumPartitions()
+    size = 0
+    if table.inputFiles():
+        files = table.select("_metadata.file_path", "_metadata.file_size").distinct()
+        size = files.agg(F.sum("file_size")).first()[0] or 0
+    return max(16 * table.rdd.getNumPartitions(), size // TEXT_BYTES)
 
 
 def parallelism(spark: SparkSession) -> int:
