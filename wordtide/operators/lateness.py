@@ -82,7 +82,7 @@ def missed_windows(ts: Column, stream_time: Column, settings: KeywordSettings =
 
 def on_time_window_counts(
     timed: DataFrame, settings: KeywordSettings = DEFAULTS, ts: str = "ts", value: str = "value",
-    partitions: int | None = None, with_late: bool = False,
+    partitions: int | None = None, with_late: bool = False, earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Per (window, word) counts of occurrences that were not late.
 
@@ -92,6 +92,7 @@ def on_time_window_counts(
     which also explains ``partitions``.
 
     ``with_late`` counts all occurrences as ``cnt`` and those on time as ``on_time_cnt`` beside it, in one pass.
+    Otherwise the occurrences can be added to ``earlier`` counts.
     """
     record = [c for c in RECORD_KEY if c in timed.columns]
     occurrences = timed.select(
@@ -105,14 +106,18 @@ def on_time_window_counts(
         oldest = last - (size // hop - 1)
         first = F.greatest(oldest, still_open)
         spans = [oldest.alias("first"), first.alias("open")] if with_late else [first.alias("first")]
-        return count_spans(occurrences.select(*record, "word", *spans, last.alias("last")), size, hop, partitions)
+        return count_spans(occurrences.select(*record, "word", *spans, last.alias("last")), size, hop, partitions, earlier)
     win = F.window(F.col(ts), f"{size} seconds", f"{hop} seconds")
     expanded = occurrences.select(win.alias("w"), "word", "stream_time")
     grace = F.make_dt_interval(secs=F.lit(settings.grace))
     on_time = F.col("stream_time").isNull() | (F.col("stream_time") < F.col("w.end") + grace)
     counted = [F.count(F.lit(1)).alias("cnt"), *([F.count_if(on_time).alias("on_time_cnt")] if with_late else [])]
     counts = (expanded if with_late else expanded.filter(on_time)).groupBy("w", "word").agg(*counted)
-    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *counts.columns[1:])
+    counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *counts.columns[1:])
+    if earlier is None:
+        return counts
+    both = counts.unionByName(earlier.select(*counts.columns))
+    return both.groupBy("window_start", "window_end", "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def closed_only(window_rows: DataFrame, newest: Column, settings: KeywordSettings = DEFAULTS) -> DataFrame:

@@ -30,7 +30,9 @@ def hops(micros: Column, hop: int) -> Column:
     return F.floor(micros / (hop * 1_000_000))
 
 
-def count_spans(occurrences: DataFrame, size: int, hop: int, partitions: int | None = None) -> DataFrame:
+def count_spans(
+    occurrences: DataFrame, size: int, hop: int, partitions: int | None = None, earlier: DataFrame | None = None
+) -> DataFrame:
     """Occurrences per (window, word), where each row counts in several windows in a row.
 
     ``first`` and ``last`` are the starts of a row's first and last window, in hops since
@@ -39,6 +41,8 @@ def count_spans(occurrences: DataFrame, size: int, hop: int, partitions: int | N
 
     If there is a column ``open``, the start of the first window that a row isn't late for, ``on_time_cnt``
     counts the occurrences that are not late (0 if all are).
+
+    ``earlier`` holds counts (``window_start``, ``word``, ``cnt``) to which the occurrences are added; not with ``open``.
     """
     record = [c for c in RECORD_KEY if c in occurrences.columns]
     late = [c for c in ["open"] if c in occurrences.columns]
@@ -55,6 +59,11 @@ def count_spans(occurrences: DataFrame, size: int, hop: int, partitions: int | N
         "n",
         *[F.least(F.greatest(F.col(c) - begin, F.lit(0)), F.lit(STRETCH)).cast("int").alias(c) for c in late],
     )
+    if earlier is not None:
+        start = hops(F.unix_micros("window_start"), hop)
+        at = (start - F.floor(start / STRETCH) * STRETCH).cast("int")
+        known = earlier.select(F.floor(start / STRETCH).alias("stretch"), "word", at.alias("first"), at.alias("last"), F.col("cnt").alias("n"))
+        placed = placed.unionByName(known)
     dealt = placed.repartition(*([partitions] if partitions else []), "stretch", "word")
     starts = dealt.select("stretch", "word", "n", *late, F.explode(F.sequence("first", "last")).alias("at"))
     on_time = [F.sum(F.when(F.col("at") >= F.col(c), F.col("n")).otherwise(0)).alias("on_time_cnt") for c in late]

@@ -41,7 +41,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.config import DEFAULTS, KeywordSettings
 from wordtide.operators import lateness, ranking, tokens, windows
-from wordtide.session import ensure_checkpoint_dir, parallelism
+from wordtide.session import TEXT_BYTES, ensure_checkpoint_dir, parallelism
 from wordtide.sources import topics
 from wordtide.streaming.order import TIMES, PartitionOrder
 from wordtide.streaming.sources import for_each_batch
@@ -58,8 +58,6 @@ CLOSINGS = "until bigint, newest bigint"
 COUNT_RECORDS = "key binary, value binary"
 # the flush after batch k is written as batch FLUSH_BATCH + k
 FLUSH_BATCH = 1 << 62
-# text whose words one task counts
-TEXT_BYTES = 12_000_000
 SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # the timers only accompany records; batches without any would follow each other for ever
@@ -107,20 +105,28 @@ class TrendingStream:
         )
         self.tables.write("metrics", metrics, batch_id)
 
-    def _count(self, timed: DataFrame, batch_id: int) -> None:
-        """Write the on-time counts and the late records of some records with their stream times."""
-        timed = timed.persist(StorageLevel.MEMORY_AND_DISK)
-        size = timed.agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    def _timed_counts(self, records: DataFrame, times: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """On-time counts of those ``records`` that have a stream time in ``times``, added to ``earlier`` counts."""
+        # one row for each topic partition; texts outside these offsets needn't be moved
+        spans = F.broadcast(times.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")))
+        texts = records.join(spans, ["topic", "partition"]).filter(F.col("offset").between(F.col("lo"), F.col("hi")))
+        texts = texts.select(*topics.RECORD_KEY, "ts", "value")
+        size = texts.agg(F.sum(F.octet_length("value"))).first()[0] or 0
         partitions = max(parallelism(self.spark), size // TEXT_BYTES)
-        self.tables.write("counts", lateness.on_time_window_counts(timed, self.settings, partitions=partitions), batch_id)
-        audit = timed.filter(F.col("value").isNotNull()).select(
+        # dealt out by record key, as the join with the stream times needs it
+        timed = lateness.join_stream_times(texts.repartition(partitions, *topics.RECORD_KEY).distinct(), times)
+        return lateness.on_time_window_counts(timed, self.settings, partitions=partitions, earlier=earlier)
+
+    def _audit(self, records: DataFrame, times: DataFrame, batch_id: int) -> None:
+        """Write the late ones of those ``records`` that have a stream time in ``times``."""
+        keys = records.filter(F.col("value").isNotNull()).select(*topics.RECORD_KEY, "ts").distinct()
+        audit = lateness.join_stream_times(keys, times).select(
             *topics.RECORD_KEY,
             F.col("ts").alias("timestamp"),
             "stream_time",
             lateness.missed_windows(F.col("ts"), F.col("stream_time"), self.settings).alias("missed"),
         )
         self.tables.write("late", audit.filter(F.col("missed") > 0), batch_id)
-        timed.unpersist()
 
     def _settled(self, clocks: list[int], before: int | None) -> int | None:
         """The time that every partition has passed, less the grace period, in microseconds.
@@ -142,13 +148,17 @@ class TrendingStream:
         log = self.tables.all_batches("closings", CLOSINGS, F.col("batch") < before_batch)
         return tuple(log.agg(F.max("until"), F.max("newest")).first())
 
-    def _window_counts(self, batches: Column, after: int | None, until: int | None = None) -> DataFrame:
-        """Counts of the selected batches for windows that end after ``after``, up to ``until``."""
+    def _batch_counts(self, batches: Column, after: int | None, until: int | None = None) -> DataFrame:
+        """What each selected batch adds to windows that end after ``after``, up to ``until``."""
         if after is not None:
             batches &= F.col("window_end") > F.timestamp_micros(F.lit(after))
         if until is not None:
             batches &= F.col("window_end") <= F.timestamp_micros(F.lit(until))
-        counts = self.tables.all_batches("counts", f"{COUNTS}, batch bigint", batches)
+        return self.tables.all_batches("counts", f"{COUNTS}, batch bigint", batches)
+
+    def _window_counts(self, batches: Column, after: int | None, until: int | None = None) -> DataFrame:
+        """Counts of the selected batches for windows that end after ``after``, up to ``until``."""
+        counts = self._batch_counts(batches, after, until)
         # a batch has one row for each window and word: only those of several batches need a sum
         if len(counts.select("batch").distinct().take(2)) < 2:
             return counts.drop("batch")
@@ -165,14 +175,16 @@ class TrendingStream:
         if not self.ordered:
             # records released now may have come with an earlier batch
             self.tables.write("records", records, batch_id)
-            self.tables.write("released", times.drop("stream_time"), batch_id)
+            self.tables.write("released", times, batch_id)
+            times = self.tables.version("released", batch_id, f"{RELEASED}, stream_time bigint")
+            # what follows reads the tables, so counting has the memory to itself
+            batch.unpersist()
             span = times.agg(F.min("offset"), F.max("offset")).first()
             landed = self.tables.all_batches("records", RECORDS, F.col("batch") <= batch_id)
             records = landed.filter(F.col("offset").between(*span))
-        # dealt out by record key, as the join with the stream times needs it
-        records = records.repartition(*topics.RECORD_KEY).distinct()
-        seen = times.withColumn("stream_time", F.timestamp_micros("stream_time"))
-        self._count(lateness.join_stream_times(records, seen), batch_id)
+        times = times.withColumn("stream_time", F.timestamp_micros("stream_time"))
+        self.tables.write("counts", self._timed_counts(records, times), batch_id)
+        self._audit(records, times, batch_id)
 
         before, newest = self._closing(batch_id)
         until = self._settled(clocks, before)
@@ -196,19 +208,25 @@ class TrendingStream:
         flush_id = FLUSH_BATCH + last
         until, newest = self._closing(last + 1)
         batches = F.col("batch") <= last
+        counts = None
         if not self.ordered:
-            landed = self.tables.all_batches("records", RECORDS, F.col("batch") <= last)
-            released = self.tables.all_batches("released", RELEASED, F.col("batch") <= last)
+            landed = self.tables.all_batches("records", RECORDS, batches)
+            released = self.tables.all_batches("released", RELEASED, batches)
             # texts are only moved if some record still waits
             if landed.select(*topics.RECORD_KEY).join(released, topics.RECORD_KEY, "left_anti").take(1):
-                waiting = landed.repartition(*topics.RECORD_KEY).distinct().join(released, topics.RECORD_KEY, "left_anti")
-                self._count(lateness.join_stream_times(waiting, lateness.stream_times(landed)), flush_id)
-            batches |= F.col("batch") == flush_id
+                waiting = lateness.stream_times(landed).join(released, topics.RECORD_KEY, "left_anti")
+                self._audit(landed, waiting, flush_id)
+                # counted together with what the batches have, so that no second sum has to move all counts
+                counts = self._timed_counts(landed, waiting, self._batch_counts(batches, until))
+                if until is not None:
+                    counts = counts.filter(F.col("window_end") > F.timestamp_micros(F.lit(until)))
             latest = landed.agg(F.max(F.unix_micros("ts"))).first()[0]
             newest = max([t for t in (latest, newest) if t is not None], default=None)
+        if counts is None:
+            counts = self._window_counts(batches, until)
         end = F.unix_micros("window_end") + self.settings.grace * lateness.MICROS
         done = F.lit(True) if drain else F.coalesce(end <= F.lit(newest), F.lit(False))
-        self._emit(self._window_counts(batches, until).withColumn("closed", done), flush_id)
+        self._emit(counts.withColumn("closed", done), flush_id)
         self.tables.write("board", ranking.top_k(ranking.peak_per_word(self.emitted()), self.settings), flush_id)
 
     # ------------------------------------------------------------ results
