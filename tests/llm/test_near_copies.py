@@ -2,8 +2,11 @@
 
 import random
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from tests.compare import plan_of
-from wordtide.llm import near_duplicates
+from wordtide.llm import batches, near_duplicates
 from wordtide.llm.near_duplicates import link_near_duplicates
 
 
@@ -105,3 +108,16 @@ def test_texts_outside_the_pairs_are_not_moved(spark, capsys):
         assert "hashpartitioning" not in plan_of(found, capsys)
     finally:
         spark.conf.set(limit, before)
+
+
+def test_python_functions_get_small_batches_of_long_texts(spark):
+    def sizes(parts):
+        for batch in parts:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("text"), 1 << 18).alias("text"))
+    before = spark.conf.get(batches.BATCH_SETTING)
+    found = [row.size for row in batches.written(texts.mapInArrow(sizes, "size bigint"), "sizes").collect()]
+    assert sum(found) >= 40 << 20
+    assert max(found) < 2 * batches.BATCH_BYTES
+    assert spark.conf.get(batches.BATCH_SETTING) == before

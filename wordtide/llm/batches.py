@@ -20,6 +20,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 from wordtide.session import run_folder
 
 CHUNK_BYTES = 1 << 20
+# Spark and the Python worker of a task each hold a batch several times over
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -159,7 +162,15 @@ def written(df: DataFrame, job: str) -> DataFrame:
     This cuts the lineage with a copy that all executors can reach, so a lost
     executor costs only its own tasks, and later steps that read the table
     several times see the same rows in the same order.
+
+    Python functions in ``df`` get Arrow batches of about ``BATCH_BYTES``, whatever the length of the texts.
     """
-    folder = run_folder(df.sparkSession, job)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = run_folder(spark, job)
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+    return spark.read.schema(df.schema).parquet(folder)
